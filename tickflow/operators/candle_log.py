@@ -115,6 +115,28 @@ def decode_candle_messages(log: DataFrame, keep: list[str] | None = None) -> Dat
     )
 
 
+MESSAGE_SCHEMA = (
+    "symbol string, window_start string, window_end string, vwap double, volume double, "
+    "trade_count bigint, open double, high double, low double, close double"
+)
+
+
+def read_written_candles(messages: DataFrame) -> DataFrame:
+    """Candles back from messages this library wrote (``encode_candles``).
+
+    Unlike ``decode_candle_messages`` this trusts the writer: a ``"NaN"``
+    vwap reads back as NaN instead of rejecting the message.
+    """
+    body = F.from_json(F.col("value").cast("string"), MESSAGE_SCHEMA).alias("m")
+    rows = messages.select(body)
+    return rows.select(
+        F.col("m.symbol").alias("symbol"),
+        parse_utc_datetime(F.col("m.window_start")).alias("window_start"),
+        parse_utc_datetime(F.col("m.window_end")).alias("window_end"),
+        *[F.col(f"m.{c}").alias(c) for c in CANDLE_COLUMNS[3:]],
+    )
+
+
 def accepted_candles(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") == "accepted")
 

@@ -122,15 +122,28 @@ def distinct_frames(frames: DataFrame) -> DataFrame:
 def status_counts(classified: DataFrame) -> DataFrame:
     """Exactly one row per status with its frame count, zero when none.
 
-    The per-status counts come from a partial/final hash aggregate; the
-    three-row status list is a literal table joined to it.
+    One global aggregate counts all three statuses (partial counts per task,
+    one tiny final merge); ``stack`` turns the three columns into rows.
     """
-    spark = classified.sparkSession
-    statuses = spark.createDataFrame([(s,) for s in STATUSES], "status string")
-    counts = classified.groupBy("status").agg(F.count(F.lit(1)).alias("frames"))
-    return statuses.join(F.broadcast(counts), "status", "left").select(
-        "status", F.coalesce("frames", F.lit(0)).cast("long").alias("frames")
+    counts = classified.agg(
+        *[F.count_if(F.col("status") == s).alias(s) for s in STATUSES]
     )
+    pairs = ", ".join(f"'{s}', {s}" for s in STATUSES)
+    return counts.select(F.expr(f"stack({len(STATUSES)}, {pairs}) as (status, frames)"))
+
+
+def status_counts_from(counts: DataFrame) -> DataFrame:
+    """Complete a (status, frames) table with zero rows for missing statuses."""
+    totals = counts.agg(
+        *[
+            F.coalesce(F.sum(F.when(F.col("status") == s, F.col("frames"))), F.lit(0))
+            .cast("long")
+            .alias(s)
+            for s in STATUSES
+        ]
+    )
+    pairs = ", ".join(f"'{s}', {s}" for s in STATUSES)
+    return totals.select(F.expr(f"stack({len(STATUSES)}, {pairs}) as (status, frames)"))
 
 
 def accepted_trades(classified: DataFrame) -> DataFrame:

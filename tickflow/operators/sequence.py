@@ -61,12 +61,15 @@ def scan(
     chunk: Column,
     specs: Sequence[tuple[str, str, Column | str]],
     inclusive: bool = True,
+    dedup: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add one column per ``(name, kind, column)`` spec: an ordered scan per series.
 
     ``keys`` name the series (null key values form their own series), ``order``
     orders rows within a series, and ``chunk`` must be monotone in that
-    order within each series.
+    order within each series.  With ``dedup``, rows equal in the series and
+    those columns are copies and count once; the deduplication reuses the
+    scan's hash exchange on (series, chunk) instead of shuffling again.
     """
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
@@ -75,6 +78,8 @@ def scan(
     series = F.struct(*keys) if keys else F.lit(0)
     staged = df.withColumn("__series", series).withColumn("__chunk", chunk)
     part = ["__series", "__chunk"]
+    if dedup:
+        staged = staged.repartition(*part).dropDuplicates([*part, *dedup])
     w = Window.partitionBy(*part).orderBy(*order_cols)
     w_run = w.rowsBetween(
         Window.unboundedPreceding, Window.currentRow if inclusive else -1
