@@ -8,8 +8,8 @@ Message fields, by number::
     10 buyer_is_market_maker (bool)
 
 The image has no ``spark-protobuf`` package, so the wire format is read and
-written here in plain Python and applied per Arrow batch through pandas
-UDFs: Spark ships only the ``value`` column to the Python worker, keeps the
+written here in plain Python and applied per Arrow batch through Arrow
+UDFs (Arrow-native): Spark ships only the ``value`` column to the Python worker, keeps the
 other columns in the JVM, and partitions the work like any other projection.
 On a cluster that has ``spark-protobuf``, ``from_protobuf`` / ``to_protobuf``
 with a descriptor file does the same in the JVM.
@@ -26,7 +26,7 @@ from __future__ import annotations
 import struct
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -203,11 +203,18 @@ DECODED_TYPE = T.StructType(
     + [T.StructField("corrupt", T.BooleanType())]
 )
 
+_ARROW_TYPES = {
+    T.StringType: pa.string(),
+    T.LongType: pa.int64(),
+    T.DoubleType: pa.float64(),
+    T.BooleanType: pa.bool_(),
+}
+
 
-def _decode_series(values: pd.Series) -> pd.DataFrame:
+def _decode_array(values: pa.Array) -> pa.Array:
     columns: list[list] = [[] for _ in range(len(TRADE_FIELDS) + 1)]
     blank = (None,) * len(TRADE_FIELDS)
-    for buf in values:
+    for buf in values.to_pylist():
         if buf is None:
             row, corrupt = blank, None
         else:
@@ -218,17 +225,16 @@ def _decode_series(values: pd.Series) -> pd.DataFrame:
         for col, v in zip(columns, row):
             col.append(v)
         columns[-1].append(corrupt)
-    frame = {}
-    for (name, dtype), col in zip(TRADE_FIELDS, columns):
-        if isinstance(dtype, (T.LongType, T.BooleanType)):
-            frame[name] = pd.Series(col, dtype="object")
-        else:
-            frame[name] = col
-    frame["corrupt"] = pd.Series(columns[-1], dtype="object")
-    return pd.DataFrame(frame)
+    arrays = [
+        pa.array(col, type=_ARROW_TYPES[type(dtype)])
+        for (_, dtype), col in zip(TRADE_FIELDS, columns)
+    ]
+    arrays.append(pa.array(columns[-1], type=pa.bool_()))
+    return pa.StructArray.from_arrays(arrays, names=[*TRADE_COLUMNS, "corrupt"])
 
 
-_decode_udf = F.pandas_udf(_decode_series, DECODED_TYPE)
+# Arrow-native UDFs: NaN prices stay NaN (a pandas round trip would turn them into nulls).
+_decode_udf = F.arrow_udf(_decode_array, DECODED_TYPE)
 
 
 def decode_trade_column(value: Column | str) -> Column:
@@ -236,17 +242,14 @@ def decode_trade_column(value: Column | str) -> Column:
     return _decode_udf(F.col(value) if isinstance(value, str) else value)
 
 
-def _encode_series(*cols: pd.Series) -> pd.Series:
+def _encode_arrays(*cols: pa.Array) -> pa.Array:
     out = []
-    for row in zip(*cols):
-        if any(v is None for v in row):
-            out.append(None)
-        else:
-            out.append(encode_trade(row))
-    return pd.Series(out, dtype="object")
+    for row in zip(*[c.to_pylist() for c in cols]):
+        out.append(None if any(v is None for v in row) else encode_trade(row))
+    return pa.array(out, type=pa.binary())
 
 
-_encode_udf = F.pandas_udf(_encode_series, T.BinaryType())
+_encode_udf = F.arrow_udf(_encode_arrays, T.BinaryType())
 
 
 def encode_trade_columns(*cols: Column | str) -> Column:
