@@ -249,3 +249,234 @@ def service_counters(spark: SparkSession, root: str) -> DataFrame:
         for part in parts
     ]
     return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -------
+
+FLUSH_ERRORS_BY_REASON_SQL = """
+SELECT sink, error, count(*) AS failures, sum(row_count) AS rows_lost,
+       timezone('UTC', min(ts)) AS first_ts, timezone('UTC', max(ts)) AS last_ts,
+       count(*) FILTER (WHERE duration_s IS NULL) AS untimed
+FROM (SELECT DISTINCT * FROM flush_log) WHERE NOT ok GROUP BY sink, error
+"""
+
+FLUSH_THROUGHPUT_PER_MINUTE_SQL = """
+SELECT sink, minute, count(*) FILTER (WHERE ok) AS flushes, count(*) FILTER (WHERE NOT ok) AS failed,
+       coalesce(sum(row_count) FILTER (WHERE ok), 0) AS rows_committed,
+       coalesce(sum(row_count) FILTER (WHERE ok), 0) / 60.0 AS rows_per_s
+FROM (SELECT DISTINCT *, date_trunc('minute', timezone('UTC', ts)) AS minute FROM flush_log)
+GROUP BY sink, minute
+"""
+
+FLUSH_LATENCY_HISTOGRAM_SQL = """
+WITH d AS (SELECT DISTINCT sink, batch_seq, duration_s FROM flush_log WHERE ok AND duration_s IS NOT NULL),
+b AS (SELECT * FROM (VALUES ('0.001', 0.001), ('0.005', 0.005), ('0.01', 0.01), ('0.025', 0.025),
+      ('0.05', 0.05), ('0.1', 0.1), ('0.25', 0.25), ('0.5', 0.5), ('1', 1.0), ('2.5', 2.5),
+      ('+Inf', 'inf'::DOUBLE)) t(le, bound))
+SELECT d.sink, b.le, count(*) FILTER (WHERE d.duration_s <= b.bound) AS count,
+       sum(d.duration_s) AS sum_s, count(*) AS total
+FROM d CROSS JOIN b GROUP BY d.sink, b.le
+"""
+
+FLUSH_DURATION_PERCENTILES_SQL = """
+WITH d AS (SELECT DISTINCT sink, batch_seq, duration_s FROM flush_log WHERE ok AND duration_s IS NOT NULL),
+r AS (SELECT sink, duration_s, row_number() OVER (PARTITION BY sink ORDER BY duration_s) AS rn,
+             count(*) OVER (PARTITION BY sink) AS n FROM d),
+q AS (SELECT unnest([0.5::DOUBLE, 0.95::DOUBLE, 0.99::DOUBLE]) AS quantile)
+SELECT r.sink, q.quantile, r.duration_s AS value, r.n
+FROM r CROSS JOIN q WHERE r.rn = ceil(CAST(q.quantile AS DECIMAL(10, 4)) * r.n)
+"""
+
+CONNECTION_ERROR_MESSAGES_SQL = """
+SELECT detail, count(*) AS errors, count(DISTINCT source) AS sources, timezone('UTC', max(ts)) AS last_ts
+FROM (SELECT DISTINCT * FROM connection_events) WHERE event = 'error' GROUP BY detail
+"""
+
+_CONNECTION_STATE = """
+WITH e AS (SELECT DISTINCT * FROM connection_events),
+s AS (
+  SELECT source, seq, ts, event,
+         sum(CASE WHEN event = 'open' THEN 1 ELSE 0 END) OVER w AS opens,
+         last_value(CASE event WHEN 'open' THEN 1 WHEN 'close' THEN 0 END IGNORE NULLS) OVER w AS cur
+  FROM e WINDOW w AS (PARTITION BY source ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+state AS (
+  SELECT source, seq, ts, event, CAST(coalesce(cur, 0) AS INTEGER) AS connected,
+         CAST(greatest(opens - 1, 0) AS BIGINT) AS reconnects FROM s
+)
+"""
+
+CONNECTION_STATE_SQL = _CONNECTION_STATE + """
+SELECT source, seq, timezone('UTC', ts) AS ts, event, connected, reconnects FROM state
+"""
+
+CONNECTION_HEALTH_SQL = _CONNECTION_STATE + """
+SELECT source, CASE WHEN arg_max(connected, seq) = 1 THEN 'UP' ELSE 'DOWN' END AS status,
+       arg_max(reconnects, seq) AS reconnects,
+       CASE WHEN arg_max(reconnects, seq) < 1 THEN 'green'
+            WHEN arg_max(reconnects, seq) < 10 THEN 'yellow' ELSE 'red' END AS level
+FROM state GROUP BY source
+"""
+
+CONNECTION_UPTIME_SQL = _CONNECTION_STATE + """
+, spans AS (
+  SELECT source, seq, ts, event, connected,
+         coalesce(lead(ts) OVER (PARTITION BY source ORDER BY seq),
+                  greatest(ts, TIMESTAMPTZ '2024-05-07 03:00:00+00')) AS until
+  FROM state
+)
+SELECT source, count(*) FILTER (WHERE event = 'open') AS sessions,
+       sum(CASE WHEN connected = 1 THEN epoch_us(until) - epoch_us(ts) ELSE 0 END) / 1e6 AS connected_s,
+       timezone('UTC', min(ts)) AS first_ts, timezone('UTC', max(ts)) AS last_ts
+FROM spans GROUP BY source
+"""
+
+_SERIES = "metric, job, service, instance, le"
+
+COUNTER_TOTALS_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM metric_samples WHERE suffix(metric, '_total') AND (isfinite(value) OR isinf(value))),
+p AS (SELECT *, lag(value) OVER (PARTITION BY {_SERIES} ORDER BY ts) AS prev FROM s)
+SELECT metric, instance,
+       sum(CASE WHEN prev IS NULL THEN 0 WHEN value >= prev THEN value - prev ELSE value END) AS increase,
+       count(*) FILTER (WHERE value < prev) AS resets, count(*) AS samples
+FROM p GROUP BY {_SERIES}
+"""
+
+COUNTER_RESETS_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM metric_samples
+           WHERE (suffix(metric, '_total') OR suffix(metric, '_bucket') OR suffix(metric, '_sum')
+                  OR suffix(metric, '_count')) AND (isfinite(value) OR isinf(value))),
+p AS (SELECT *, lag(value) OVER (PARTITION BY {_SERIES} ORDER BY ts) AS prev FROM s)
+SELECT metric, instance, le, timezone('UTC', ts) AS ts, prev AS before, value AS after
+FROM p WHERE value < prev
+"""
+
+SCRAPE_GAPS_SQL = """
+WITH s AS (SELECT DISTINCT instance, ts FROM metric_samples),
+p AS (SELECT instance, lag(ts) OVER (PARTITION BY instance ORDER BY ts) AS gap_start, ts AS gap_end FROM s)
+SELECT instance, timezone('UTC', gap_start) AS gap_start, timezone('UTC', gap_end) AS gap_end,
+       CAST(round(CAST(epoch_us(gap_end) - epoch_us(gap_start) AS DECIMAL(38, 6)) / 5000000, 0) AS BIGINT) - 1
+         AS missed
+FROM p WHERE epoch_us(gap_end) - epoch_us(gap_start) > 7500000
+"""
+
+
+def _gauge_sql(metrics: list[str]) -> str:
+    names = ", ".join(f"'{m}'" for m in metrics)
+    return f"""
+WITH s AS (SELECT DISTINCT * FROM metric_samples WHERE metric IN ({names})),
+steps AS (SELECT unnest(generate_series(TIMESTAMPTZ '2024-05-06 21:00:00+00',
+                                       TIMESTAMPTZ '2024-05-07 03:05:00+00', INTERVAL 1 MINUTE)) AS t),
+j AS (SELECT s.*, steps.t FROM s JOIN steps ON s.ts <= steps.t AND s.ts > steps.t - INTERVAL 5 MINUTE),
+n AS (SELECT {_SERIES}, t, arg_max(value, ts) AS v FROM j GROUP BY {_SERIES}, t)
+SELECT metric, instance, timezone('UTC', t) AS ts, v AS value FROM n WHERE isfinite(v) OR isinf(v)
+"""
+
+
+def _rate_sql(metric_filter: str, range_s: int, start: str) -> str:
+    return f"""
+WITH s AS (SELECT DISTINCT * FROM metric_samples WHERE {metric_filter} AND (isfinite(value) OR isinf(value))),
+p AS (SELECT *, lag(value) OVER w AS prev_v, lag(ts) OVER w AS prev_ts FROM s
+      WINDOW w AS (PARTITION BY {_SERIES} ORDER BY ts)),
+steps AS (SELECT unnest(generate_series(TIMESTAMPTZ '{start}', TIMESTAMPTZ '2024-05-07 03:05:00+00',
+                                       INTERVAL 1 MINUTE)) AS t),
+j AS (SELECT p.*, steps.t FROM p JOIN steps ON p.ts <= steps.t AND p.ts > steps.t - INTERVAL {range_s} SECOND),
+a AS (SELECT {_SERIES}, t, count(*) AS n, epoch_us(min(ts)) AS first_us, epoch_us(max(ts)) AS last_us,
+             arg_min(value, ts) AS first_v, arg_max(value, ts) AS last_v,
+             sum(CASE WHEN prev_ts > t - INTERVAL {range_s} SECOND AND value < prev_v THEN prev_v ELSE 0 END)
+               AS added
+      FROM j GROUP BY {_SERIES}, t HAVING count(*) >= 2),
+b AS (SELECT *, last_v - first_v + added AS delta, (last_us - first_us) / 1e6 AS span,
+             (last_us - first_us) / 1e6 / (n - 1) AS avg,
+             (first_us - (epoch_us(t) - {range_s} * 1000000)) / 1e6 AS to_start0,
+             (epoch_us(t) - last_us) / 1e6 AS to_end FROM a),
+c AS (SELECT *, CASE WHEN delta > 0 AND first_v >= 0 THEN least(to_start0, span * first_v / delta)
+                     ELSE to_start0 END AS to_start FROM b)
+SELECT {_SERIES}, t,
+       delta * (span + CASE WHEN to_start >= 1.1 * avg THEN avg / 2 ELSE to_start END
+                     + CASE WHEN to_end >= 1.1 * avg THEN avg / 2 ELSE to_end END) / span / {range_s} AS rate
+FROM c
+"""
+
+
+COUNTER_RATE_SQL = (
+    "SELECT metric, instance, timezone('UTC', t) AS ts, rate FROM ("
+    + _rate_sql("suffix(metric, '_total')", 60, "2024-05-06 21:01:00+00")
+    + ")"
+)
+
+GAUGE_SERIES_SQL = _gauge_sql(GAUGE_METRICS)
+
+THROUGHPUT_REPORT_SQL = (
+    "SELECT timezone('UTC', t) AS ts, CASE metric WHEN 'producer_messages_published_total' THEN 'produced' "
+    "WHEN 'consumer_messages_consumed_total' THEN 'consumed' ELSE 'rows committed' END AS legend, "
+    "instance, rate AS value FROM ("
+    + _rate_sql(
+        "metric IN ('producer_messages_published_total', 'consumer_messages_consumed_total', "
+        "'consumer_rows_committed_total')",
+        60,
+        "2024-05-06 21:01:00+00",
+    )
+    + ")"
+)
+
+MEMORY_REPORT_SQL = (
+    "SELECT ts, CASE metric WHEN 'producer_resident_memory_bytes' THEN 'producer' ELSE 'consumer' END "
+    "AS legend, instance, value FROM ("
+    + _gauge_sql(list(MEMORY_LEGENDS))
+    + ")"
+)
+
+ERROR_REPORT_SQL = (
+    "SELECT ts, CASE metric WHEN 'producer_parse_errors_total' THEN 'producer parse errors' "
+    "WHEN 'consumer_parse_errors_total' THEN 'consumer parse errors' ELSE 'consumer flush errors' END "
+    "AS legend, instance, value FROM ("
+    + _gauge_sql(list(ERROR_LEGENDS))
+    + ")"
+)
+
+FLUSH_LATENCY_QUANTILES_SQL = (
+    "WITH r AS (SELECT instance, t, le, CASE WHEN le = '+Inf' THEN 'inf'::DOUBLE ELSE CAST(le AS DOUBLE) END "
+    "AS le_num, rate FROM ("
+    + _rate_sql(f"metric = '{FLUSH_BUCKET_METRIC}'", 300, "2024-05-06 21:05:00+00")
+    + """)),
+c AS (SELECT instance, t, max(rate) FILTER (WHERE le = '+Inf') AS total FROM r
+      GROUP BY instance, t HAVING count(*) = 11),
+q AS (SELECT unnest([0.5::DOUBLE, 0.95::DOUBLE, 0.99::DOUBLE]) AS quantile),
+x AS (SELECT r.instance, r.t, q.quantile, r.le_num, r.rate, c.total, q.quantile * c.total AS rank,
+             coalesce(lag(r.le_num) OVER w, 0) AS b0, coalesce(lag(r.rate) OVER w, 0) AS c0
+      FROM r JOIN c ON r.instance = c.instance AND r.t = c.t CROSS JOIN q
+      WINDOW w AS (PARTITION BY r.instance, r.t, q.quantile ORDER BY r.le_num)),
+f AS (SELECT instance, t, quantile, any_value(total) AS total,
+             arg_min(struct_pack(le_num := le_num, rate := rate, b0 := b0, c0 := c0, rank := rank), le_num)
+               FILTER (WHERE rate >= rank) AS h
+      FROM x GROUP BY instance, t, quantile)
+SELECT instance, timezone('UTC', t) AS ts, quantile,
+       CASE WHEN total = 0 THEN NULL WHEN isinf(h.le_num) THEN 2.5
+            ELSE h.b0 + (h.le_num - h.b0) * (h.rank - h.c0) / (h.rate - h.c0) END AS value
+FROM f
+"""
+)
+
+HEALTH_STAT_PANELS_SQL = (
+    "WITH g AS (" + _gauge_sql(["producer_websocket_connected", "producer_websocket_reconnects_total"])
+    + "), r AS (SELECT metric, instance, timezone('UTC', t) AS ts, rate AS value FROM ("
+    + _rate_sql(
+        "metric IN ('producer_messages_published_total', 'consumer_rows_committed_total')",
+        60,
+        "2024-05-06 21:01:00+00",
+    )
+    + """)),
+u AS (SELECT instance, CASE metric WHEN 'producer_websocket_connected' THEN 'connected' ELSE 'reconnects' END
+             AS stat, ts, value FROM g
+      UNION ALL
+      SELECT instance, CASE metric WHEN 'producer_messages_published_total' THEN 'published_per_s'
+             ELSE 'rows_committed_per_s' END AS stat, ts, value FROM r),
+l AS (SELECT instance, stat, max(ts) AS ts, arg_max(value, ts) AS value FROM u GROUP BY instance, stat)
+SELECT instance, stat, ts, value,
+       CASE WHEN stat = 'connected' THEN CASE WHEN value = 1 THEN 'UP' ELSE 'DOWN' END
+            WHEN stat = 'reconnects' THEN CASE WHEN value < 1 THEN 'green' WHEN value < 10 THEN 'yellow'
+                                          ELSE 'red' END END AS label
+FROM l
+"""
+)

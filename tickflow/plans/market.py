@@ -163,3 +163,91 @@ def store_partition_summary(spark: SparkSession, root: str) -> DataFrame:
         F.sum("trade_count").alias("trades"),
         F.sum("volume").alias("volume"),
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -------
+
+_RANGE_FILTER = (
+    "symbol = 'KVXUSD' AND window_start BETWEEN TIMESTAMPTZ '2024-05-05 00:00:00+00' "
+    "AND TIMESTAMPTZ '2024-05-06 00:00:00+00'"
+)
+
+SYMBOLS_SQL = "SELECT DISTINCT symbol FROM candle_store ORDER BY symbol"
+
+CANDLE_RANGE_SQL = f"""
+SELECT symbol, timezone('UTC', window_start) AS window_start, timezone('UTC', window_end) AS window_end,
+       vwap, volume, trade_count, open, high, low, close, window_date
+FROM candle_store WHERE {_RANGE_FILTER} ORDER BY window_start
+"""
+
+OHLC_SERIES_SQL = f"""
+SELECT timezone('UTC', window_start) AS time, open, high, low, close
+FROM candle_store WHERE {_RANGE_FILTER} ORDER BY time
+"""
+
+CLOSE_SERIES_SQL = f"""
+SELECT timezone('UTC', window_start) AS time, close FROM candle_store WHERE {_RANGE_FILTER} ORDER BY time
+"""
+
+VWAP_SERIES_SQL = f"""
+SELECT timezone('UTC', window_start) AS time, vwap FROM candle_store WHERE {_RANGE_FILTER} ORDER BY time
+"""
+
+VOLUME_SERIES_SQL = f"""
+SELECT timezone('UTC', window_start) AS time, volume FROM candle_store WHERE {_RANGE_FILTER} ORDER BY time
+"""
+
+TRADE_COUNT_SERIES_SQL = f"""
+SELECT timezone('UTC', window_start) AS time, trade_count FROM candle_store WHERE {_RANGE_FILTER} ORDER BY time
+"""
+
+MARKET_PANELS_SQL = f"""
+SELECT time, series, value FROM (
+  SELECT timezone('UTC', window_start) AS time, open, high, low, close, vwap, volume,
+         CAST(trade_count AS DOUBLE) AS trade_count
+  FROM candle_store WHERE {_RANGE_FILTER}
+) UNPIVOT (value FOR series IN (open, high, low, close, vwap, volume, trade_count))
+ORDER BY time, series
+"""
+
+CANDLE_DIRECTION_SQL = """
+SELECT symbol, timezone('UTC', window_start) AS window_start,
+       CASE WHEN close >= open THEN 'up' ELSE 'down' END AS direction
+FROM candle_store
+"""
+
+LATEST_CLOSE_SQL = """
+SELECT symbol, timezone('UTC', max(window_start)) AS time, arg_max(close, window_start) AS close
+FROM candle_store GROUP BY symbol
+"""
+
+RECENT_CANDLES_SQL = """
+SELECT symbol, timezone('UTC', window_start) AS window_start, timezone('UTC', window_end) AS window_end,
+       vwap, volume, trade_count, open, high, low, close
+FROM candle_store ORDER BY window_start DESC, symbol LIMIT 10
+"""
+
+ROLLUP_STORE_1H_SQL = """
+SELECT symbol, h AS window_start, h + INTERVAL 1 HOUR AS window_end,
+       CASE WHEN sum(volume) = 0 THEN 'nan'::DOUBLE ELSE sum(vwap * volume) / sum(volume) END AS vwap,
+       sum(volume) AS volume, sum(trade_count) AS trade_count,
+       arg_min(open, window_start) AS open, max(high) AS high, min(low) AS low,
+       arg_max(close, window_start) AS close
+FROM (SELECT *, date_trunc('hour', timezone('UTC', window_start)) AS h FROM candle_store)
+GROUP BY symbol, h
+"""
+
+MISSING_WINDOWS_SQL = """
+SELECT symbol, window_date, count(*) AS stored,
+       timezone('UTC', min(window_start)) AS first_window, timezone('UTC', max(window_start)) AS last_window,
+       (epoch_us(max(window_start)) - epoch_us(min(window_start))) // 10000000 + 1 AS expected,
+       (epoch_us(max(window_start)) - epoch_us(min(window_start))) // 10000000 + 1 - count(*) AS missing
+FROM candle_store GROUP BY symbol, window_date
+"""
+
+STORE_PARTITION_SUMMARY_SQL = """
+SELECT window_date, count(*) AS candles, count(DISTINCT symbol) AS symbols,
+       timezone('UTC', min(window_start)) AS first_window, timezone('UTC', max(window_start)) AS last_window,
+       sum(trade_count) AS trades, sum(volume) AS volume
+FROM candle_store GROUP BY window_date
+"""
