@@ -366,6 +366,117 @@ def frames_to_store(spark: SparkSession, root: str) -> DataFrame:
     return ST.read_candle_table(spark, table)
 
 
+LATENCY_OUT = (
+    "batch_id bigint, symbol string, window_start timestamp, window_end timestamp, "
+    "trades bigint, first_arrival timestamp, last_arrival timestamp, stored_at timestamp, "
+    "delivery_s double, window_to_store_s double"
+)
+
+
+def run_candle_delivery_latency(
+    spark: SparkSession,
+    trade_log: DataFrame,
+    candle_log: str,
+    latencies: str,
+    checkpoint: str,
+    trigger: dict = AVAILABLE_NOW,
+    window: str = "10 seconds",
+    delay: str = "5 seconds",
+) -> StreamingQuery:
+    """Aggregate the trade log into closed candles and time their delivery.
+
+    The streaming aggregate also keeps each window's first and last arrival
+    time in the log.  Every micro-batch writes its closed candles to the
+    candle log and, per candle, a latency record: the batch id, the arrival
+    span of the window's trades, the moment the batch stored the candle,
+    ``delivery_s`` (stored minus last arrival) and ``window_to_store_s``
+    (stored minus window end).  Both logs are written per batch id, so a
+    replayed batch rewrites its own records.
+    """
+    decoded = trade_log.select(
+        "timestamp", "partition", "offset", decode_trade_column("value").alias("t")
+    ).where(F.col("t.corrupt") == F.lit(False))
+    trades = decoded.select(
+        "timestamp",
+        "partition",
+        "offset",
+        *[F.col("t").getField(c).alias(c) for c in ["symbol", "price", "quantity", "trade_time"]],
+        millis_to_timestamp(F.col("t.trade_time")).alias("rowtime"),
+    ).where(F.col("rowtime").isNotNull())
+    key = F.struct("timestamp", "partition", "offset")
+    candles = (
+        trades.withWatermark("rowtime", delay)
+        .groupBy("symbol", F.window("rowtime", window).alias("w"))
+        .agg(
+            F.sum(F.col("price") * F.col("quantity")).alias("notional"),
+            F.sum("quantity").alias("volume"),
+            F.count(F.lit(1)).alias("trade_count"),
+            F.min_by("price", key).alias("open"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.max_by("price", key).alias("close"),
+            F.min("timestamp").alias("first_arrival"),
+            F.max("timestamp").alias("last_arrival"),
+        )
+        .select(
+            "symbol",
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            C.vwap(F.col("notional"), F.col("volume")).alias("vwap"),
+            "volume",
+            "trade_count",
+            "open",
+            "high",
+            "low",
+            "close",
+            "first_arrival",
+            "last_arrival",
+        )
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            messages = CL.encode_candles(batch).select(
+                F.col("symbol").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
+            )
+            _write_batch(messages, candle_log, batch_id)
+            stored_at = F.current_timestamp()
+            _write_batch(
+                batch.select(
+                    F.lit(batch_id).cast("long").alias("batch_id"),
+                    "symbol",
+                    "window_start",
+                    "window_end",
+                    F.col("trade_count").alias("trades"),
+                    "first_arrival",
+                    "last_arrival",
+                    stored_at.alias("stored_at"),
+                    ((F.unix_micros(stored_at) - F.unix_micros("last_arrival")) / F.lit(1e6)).alias(
+                        "delivery_s"
+                    ),
+                    ((F.unix_micros(stored_at) - F.unix_micros("window_end")) / F.lit(1e6)).alias(
+                        "window_to_store_s"
+                    ),
+                ),
+                latencies,
+                batch_id,
+            )
+        finally:
+            batch.unpersist()
+
+    writer = candles.writeStream.outputMode("append").foreachBatch(write)
+    return _finish(_start(writer, trigger, checkpoint), trigger)
+
+
 def candle_delivery_latency(spark: SparkSession, root: str) -> DataFrame:
-    """Placeholder replaced below."""
-    raise NotImplementedError
+    """Per micro-batch and candle: how long after its trades arrived the candle was stored."""
+    use_utc(spark)
+    work = work_folder(spark, "candle_delivery_latency")
+    log = read_table_stream(spark, root, "trade_log", max_files_per_trigger=1)
+    run_candle_delivery_latency(
+        spark, log, f"{work}/candle_log", f"{work}/latency", f"{work}/checkpoint"
+    )
+    return _read_batches(spark, f"{work}/latency", LATENCY_OUT).select(
+        *[f.split(" ")[0] for f in LATENCY_OUT.split(", ")]
+    )
