@@ -242,6 +242,29 @@ def decode_trade_column(value: Column | str) -> Column:
     return _decode_udf(F.col(value) if isinstance(value, str) else value)
 
 
+def decode_trade_batches(df, keep: list[str], value: str = "value"):
+    """Decode ``value`` per Arrow batch with ``mapInArrow``: ``keep`` columns,
+    the ten trade fields and ``corrupt``.
+
+    A map-in-Arrow node decodes every record exactly once; later filters on
+    the decoded columns stay above it instead of being pushed down into a
+    second evaluation of the decoder.
+    """
+    in_schema = df.select(*keep).schema
+    out_schema = T.StructType(list(in_schema.fields) + list(DECODED_TYPE.fields))
+    names = [f.name for f in out_schema.fields]
+
+    def decode(batches):
+        for batch in batches:
+            decoded = _decode_array(batch.column(value))
+            arrays = [batch.column(k) for k in keep]
+            arrays += [decoded.field(i) for i in range(decoded.type.num_fields)]
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+    columns = list(dict.fromkeys([*keep, value]))
+    return df.select(*columns).mapInArrow(decode, out_schema)
+
+
 def _encode_arrays(*cols: pa.Array) -> pa.Array:
     out = []
     for row in zip(*[c.to_pylist() for c in cols]):

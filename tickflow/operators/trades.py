@@ -2,7 +2,7 @@
 
 The trade log is a Kafka-shaped table (partition, offset, timestamp, key,
 value) whose values are proto3 ``Trade`` messages.  Decoding happens per
-Arrow batch in a pandas UDF that receives only the ``value`` column.
+Arrow batch (``mapInArrow``) on the columns a job needs.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.protobuf import TRADE_COLUMNS, decode_trade_column
+from tickflow.functions.protobuf import decode_trade_batches
 from tickflow.functions.time import floor_to, millis_to_timestamp
 from tickflow.operators.sequence import scan
 
@@ -23,10 +23,7 @@ def decode_records(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ``corrupt`` is null for a null value, true when the bytes do not parse.
     """
     keep = keep if keep is not None else ["partition", "offset"]
-    decoded = log.select(*keep, decode_trade_column("value").alias("__t"))
-    return decoded.select(
-        *keep, *[F.col("__t").getField(c).alias(c) for c in TRADE_COLUMNS + ["corrupt"]]
-    )
+    return decode_trade_batches(log, keep)
 
 
 def decode_trade_log(log: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -14,15 +14,15 @@ from tickflow.functions.protobuf import TRADE_COLUMNS, encode_trade_columns
 from tickflow.functions.time import floor_timestamp
 from tickflow.operators import candles as C
 from tickflow.operators import frames as FR
-from tickflow.sources.tables import read_table, use_utc
+from tickflow.sources.tables import read_table, spread, use_utc
 
 PARSED_COLUMNS = ["source", "seq", "status", *FR.TRADE_COLUMNS]
 
 
 def _classified(spark: SparkSession, root: str, keep: list[str]) -> DataFrame:
     use_utc(spark)
-    frames = read_table(spark, root, "feed_frames")
-    return FR.classify_frames(frames, keep=keep)
+    frames = read_table(spark, root, "feed_frames").select(*keep)
+    return FR.classify_frames(spread(frames), keep=keep)
 
 
 def parse_frames(spark: SparkSession, root: str) -> DataFrame:

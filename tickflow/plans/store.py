@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from tickflow.operators import candle_log as CL
 from tickflow.operators import store as ST
 from tickflow.plans import trades as TP
-from tickflow.sources.tables import CANDLE_COLUMNS, read_table, use_utc, work_folder
+from tickflow.sources.tables import CANDLE_COLUMNS, read_table, spread, use_utc, work_folder
 
 
 def _decoded(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
     use_utc(spark)
-    return CL.decode_candle_messages(read_table(spark, root, "candle_log"), keep=keep)
+    log = read_table(spark, root, "candle_log").select("partition", "offset", "value")
+    return CL.decode_candle_messages(spread(log), keep=keep)
 
 
 def decode_candle_log(spark: SparkSession, root: str) -> DataFrame:

@@ -9,14 +9,15 @@ from tickflow.functions.time import utc_date_of_millis
 from tickflow.operators import candles as C
 from tickflow.operators import trades as TR
 from tickflow.operators.candle_log import encode_candles
-from tickflow.sources.tables import read_table, use_utc
+from tickflow.sources.tables import read_table, spread, use_utc
 
 TRADE_FIELDS_FOR_CANDLES = ["symbol", "price", "quantity", "trade_time", "agg_trade_id"]
 
 
 def _trades(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
     use_utc(spark)
-    return TR.decode_trade_log(read_table(spark, root, "trade_log"), keep=keep or [])
+    log = read_table(spark, root, "trade_log").select("partition", "offset", "timestamp", "value")
+    return TR.decode_trade_log(spread(log), keep=keep or [])
 
 
 def _candles(spark: SparkSession, root: str, window_ms: int) -> DataFrame:
@@ -106,7 +107,8 @@ def decode_trade_log(spark: SparkSession, root: str) -> DataFrame:
 def trade_log_corrupt(spark: SparkSession, root: str) -> DataFrame:
     """Trade-log records whose non-null value does not decode."""
     use_utc(spark)
-    return TR.corrupt_records(read_table(spark, root, "trade_log"))
+    log = read_table(spark, root, "trade_log").select("partition", "offset", "timestamp", "value")
+    return TR.corrupt_records(spread(log))
 
 
 def repeated_trades(spark: SparkSession, root: str) -> DataFrame:

@@ -130,6 +130,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before costly per-row work (parsing, decoding).
+
+    A scan yields one task per file split, and a small file or a single
+    row group gives one task for everything.  When the plan has fewer
+    partitions than the cluster's default parallelism, rows are
+    redistributed round-robin; large inputs already have enough splits and
+    are left alone, so no extra shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table_stream(
     spark: SparkSession,
     root: str,
