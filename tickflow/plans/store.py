@@ -108,3 +108,17 @@ def rebuild_store_dates(spark: SparkSession, root: str, table: str | None = None
     winners = _winners(spark, root, count_versions=False).select(*CANDLE_COLUMNS)
     ST.replace_dates(spark, winners, path)
     return ST.read_candle_table(spark, path)
+
+
+def candle_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Stored 10-second candles against candles recomputed from the trade log.
+
+    One row per key in either side: status 'same', 'differs' (with the names
+    of the differing columns), 'missing_in_store' (the log has trades for a
+    complete candle the table lacks) or 'only_in_store'.  Candles with a NaN
+    vwap are never stored, so they are left out of the recomputed side.
+    """
+    use_utc(spark)
+    fresh = ST.complete_candles(TP.candles_10s(spark, root))
+    stored = read_table(spark, root, "candle_store").select(*CANDLE_COLUMNS)
+    return ST.reconcile(stored, fresh)
