@@ -117,7 +117,7 @@ def connection_uptime(events: DataFrame, until: datetime) -> DataFrame:
 
 def error_messages(events: DataFrame) -> DataFrame:
     """Connection errors per detail text: count, distinct sources, latest time."""
-    distinct = events.dropDuplicates(["source", "seq"])
+    distinct = events.distinct()
     return (
         distinct.where(F.col("event") == "error")
         .groupBy("detail")

@@ -20,7 +20,8 @@ QUANTILES = (0.5, 0.95, 0.99)
 
 
 def distinct_flushes(log: DataFrame) -> DataFrame:
-    return log.dropDuplicates(["sink", "batch_seq"])
+    """One row per (sink, batch_seq); rows stored twice are whole copies (hash distinct)."""
+    return log.distinct()
 
 
 def timed_successes(log: DataFrame) -> DataFrame:

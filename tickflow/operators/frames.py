@@ -115,8 +115,14 @@ def classify_frames(frames: DataFrame, keep: list[str] | None = None) -> DataFra
 
 
 def distinct_frames(frames: DataFrame) -> DataFrame:
-    """One row per (source, seq): capture rows stored twice are copies."""
-    return frames.dropDuplicates(["source", "seq"])
+    """One row per (source, seq): capture rows stored twice are whole copies.
+
+    Copies agree in every column, so a plain ``distinct`` over the projected
+    columns removes them; it plans as a hash aggregate with map-side
+    partial aggregation (``dropDuplicates`` on a key would keep ``first``
+    of each string column, which plans as a sort-based aggregate).
+    """
+    return frames.distinct()
 
 
 def status_counts(classified: DataFrame) -> DataFrame:

@@ -79,7 +79,9 @@ def scan(
     staged = df.withColumn("__series", series).withColumn("__chunk", chunk)
     part = ["__series", "__chunk"]
     if dedup:
-        staged = staged.repartition(*part).dropDuplicates([*part, *dedup])
+        # Copies agree in every column: a hash distinct drops them, and the
+        # exchange on (series, chunk) already clusters every copy together.
+        staged = staged.repartition(*part).distinct()
     w = Window.partitionBy(*part).orderBy(*order_cols)
     w_run = w.rowsBetween(
         Window.unboundedPreceding, Window.currentRow if inclusive else -1
