@@ -147,3 +147,123 @@ def test_candles_match_plain_python(spark, data_dir, scale, window_ms):
         first, last = trades[0][:2], trades[-1][:2]
         assert any(_same(r.open, p) for t, i, p, _ in trades if (t, i) == first)
         assert any(_same(r.close, p) for t, i, p, _ in trades if (t, i) == last)
+
+
+def _log_records(path):
+    out = []
+    for rec in pq.read_table(path).to_pylist():
+        if rec["value"] is None:
+            continue
+        try:
+            out.append((rec, decode_trade(rec["value"])))
+        except CorruptRecord:
+            out.append((rec, None))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_trade_log_reports_match_plain_python(spark, data_dir, scale):
+    root = str(data_dir / scale)
+    records = _log_records(data_dir / scale / "trade_log.parquet")
+    # corrupt records
+    want_corrupt = {(r["partition"], r["offset"]): len(r["value"]) for r, t in records if t is None}
+    got_corrupt = {(r.partition, r.offset): r.length for r in PT.trade_log_corrupt(spark, root).collect()}
+    assert got_corrupt == want_corrupt
+    # repeated trades
+    keyed = defaultdict(list)
+    for r, t in records:
+        if t is not None:
+            keyed[(t[2], t[3])].append(r)
+    want_rep = {k: (len(v), len({x["value"] for x in v})) for k, v in keyed.items() if len(v) > 1}
+    got_rep = {(r.symbol, r.agg_trade_id): (r.copies, r.variants) for r in PT.repeated_trades(spark, root).collect()}
+    assert got_rep == want_rep
+    # late trades, judged record by record in log order
+    ordered = sorted(
+        ((r["timestamp"], r["partition"], r["offset"], t) for r, t in records if t is not None),
+        key=lambda x: x[:3],
+    )
+    want_late, top = {}, None
+    for ts, p, o, t in ordered:
+        trade_time = t[8]
+        if top is not None:
+            end = (trade_time - trade_time % 10_000) + 10_000
+            if end <= top - 5_000:
+                want_late[(p, o)] = top - trade_time
+        top = trade_time if top is None else max(top, trade_time)
+    got_late = {(r.partition, r.offset): r.behind_ms for r in PT.late_trades(spark, root).collect()}
+    assert got_late == want_late
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_top_symbols_match_plain_python(spark, data_dir, scale):
+    per_day = defaultdict(lambda: defaultdict(float))
+    for t in _decoded_trades(data_dir / scale / "trade_log.parquet"):
+        day = t[8] // 86_400_000
+        per_day[day][t[2]] += t[4] * t[5]
+    got = {(r.day.toordinal(), r.rank): (r.symbol, r.notional) for r in PT.top_symbols_by_notional(spark, str(data_dir / scale)).collect()}
+    epoch = __import__("datetime").date(1970, 1, 1).toordinal()
+    for day, sums in per_day.items():
+        ranked = sorted(sums.items(), key=lambda kv: (-kv[1] if not math.isnan(kv[1]) else float("-inf"), kv[0].encode()))[:10]
+        for rank, (symbol, notional) in enumerate(ranked, start=1):
+            g_symbol, g_notional = got[(epoch + day, rank)]
+            assert g_symbol == symbol and _same(g_notional, notional)
+
+
+CANDLE_KEYS = ["symbol", "window_start", "window_end", "vwap", "volume", "trade_count", "open", "high", "low", "close"]
+
+
+def _decode_message(raw):
+    try:
+        text = raw.decode("utf-8")
+        obj = json.loads(text, parse_constant=_reject_constant)
+    except (UnicodeDecodeError, ValueError):
+        return "rejected"
+    if not isinstance(obj, dict):
+        return "rejected"
+    for k in CANDLE_KEYS:
+        v = obj.get(k)
+        if k in ("symbol", "window_start", "window_end"):
+            if not isinstance(v, str):
+                return "rejected"
+        elif isinstance(v, bool) or not isinstance(v, (int, float)):
+            return "rejected"
+    for k in ("window_start", "window_end"):
+        if not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?", obj[k]):
+            return "rejected"
+        try:
+            __import__("datetime").datetime.strptime(obj[k][:19], "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return "rejected"
+    return "accepted"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_candle_log_decoding_matches_plain_python(spark, data_dir, scale):
+    from tickflow.plans import store as PS
+
+    rows = pq.read_table(data_dir / scale / "candle_log.parquet").to_pylist()
+    want = {(r["partition"], r["offset"]): _decode_message(r["value"]) for r in rows}
+    got = {(r.partition, r.offset): r.status for r in PS.decode_candle_log(spark, str(data_dir / scale)).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_upsert_matches_plain_python(spark, data_dir, scale):
+    from tickflow.plans import store as PS
+
+    root = str(data_dir / scale)
+    table = {(r["symbol"], r["window_start"]): r["close"] for r in pq.read_table(data_dir / scale / "candle_store.parquet").to_pylist()}
+    winners = {}
+    for r in sorted(pq.read_table(data_dir / scale / "candle_log.parquet").to_pylist(), key=lambda r: (r["offset"], r["partition"])):
+        if _decode_message(r["value"]) != "accepted":
+            continue
+        m = json.loads(r["value"])
+        start = __import__("datetime").datetime.strptime(m["window_start"][:19], "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
+        frac = m["window_start"][20:]
+        start = start.replace(microsecond=int((frac + "000000")[:6]) if frac else 0)
+        winners[(m["symbol"], start)] = float(m["close"])
+    table.update(winners)
+    got = {}
+    for r in PS.upsert_candles(spark, root).collect():
+        got[(r.symbol, r.window_start.replace(tzinfo=timezone.utc))] = r.close
+    assert got == table

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.functions.protobuf import TRADE_COLUMNS, decode_trade_column, encode_trade_columns
+from tickflow.functions.protobuf import TRADE_COLUMNS, decode_trade_batches, encode_trade_columns
 from tickflow.functions.time import millis_to_timestamp
 from tickflow.operators import candle_log as CL
 from tickflow.operators import candles as C
@@ -71,6 +71,11 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _spread_stream(df: DataFrame, partitions: int | None) -> DataFrame:
+    """Round-robin a stream over ``partitions`` tasks before per-row parsing."""
+    return df.repartition(partitions) if partitions else df
+
+
 # --- frames: running status counts ------------------------------------------------
 
 STATUS_COUNT_SCHEMA = "status string, frames bigint"
@@ -82,6 +87,7 @@ def run_frame_status_counts(
     output: str,
     checkpoint: str,
     trigger: dict = AVAILABLE_NOW,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep counts of accepted, ignored and rejected frames over a frame stream.
 
@@ -89,6 +95,7 @@ def run_frame_status_counts(
     seen keys live in the deduplication state in the checkpoint, next to
     the running counts.  Each micro-batch rewrites the small count table.
     """
+    frames = _spread_stream(frames.select("source", "seq", "value"), partitions)
     classified = FR.classify_frames(frames, keep=["source", "seq", "value"])
     distinct = classified.select("source", "seq", "status").dropDuplicates(["source", "seq"])
     counts = distinct.groupBy("status").agg(F.count(F.lit(1)).alias("frames"))
@@ -105,7 +112,13 @@ def stream_frame_status_counts(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     work = work_folder(spark, "stream_frame_status_counts")
     frames = read_table_stream(spark, root, "feed_frames", max_files_per_trigger=1)
-    run_frame_status_counts(spark, frames, f"{work}/counts", f"{work}/checkpoint")
+    run_frame_status_counts(
+        spark,
+        frames,
+        f"{work}/counts",
+        f"{work}/checkpoint",
+        partitions=spark.sparkContext.defaultParallelism,
+    )
     counts = _read_batches(spark, f"{work}/counts", STATUS_COUNT_SCHEMA)
     return FR.status_counts_from(counts)
 
@@ -125,6 +138,7 @@ def run_ingest_frames(
     counts: str,
     checkpoint: str,
     trigger: dict = AVAILABLE_NOW,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Encode accepted frames into the trade log; dead-letter rejected ones.
 
@@ -134,6 +148,7 @@ def run_ingest_frames(
     ``Trade`` messages, rejected frames keep their text, reason and field,
     and the outcome counts of the batch are written next to them.
     """
+    frames = _spread_stream(frames.select("source", "seq", "received_at", "value"), partitions)
     classified = FR.classify_frames(frames, keep=["source", "seq", "received_at", "value"])
     distinct = classified.dropDuplicates(["source", "seq"])
 
@@ -173,6 +188,7 @@ def ingest_frames(spark: SparkSession, root: str) -> DataFrame:
         f"{work}/dead_letter",
         f"{work}/counts",
         f"{work}/checkpoint",
+        partitions=spark.sparkContext.defaultParallelism,
     )
     return _read_batches(spark, f"{work}/trade_log", TRADE_LOG_OUT).select(
         "source", "seq", "received_at", "value"
@@ -182,6 +198,27 @@ def ingest_frames(spark: SparkSession, root: str) -> DataFrame:
 # --- trade log to the candle log --------------------------------------------------
 
 
+def _stream_trades(trade_log: DataFrame, partitions: int | None) -> DataFrame:
+    """Decoded trades of a trade-log stream with event time; corrupt records skipped.
+
+    ``partitions`` spreads a source with few partitions (one large file)
+    over more tasks before decoding; a Kafka source is already split by
+    topic partition and needs none.
+    """
+    log = _spread_stream(trade_log.select("timestamp", "partition", "offset", "value"), partitions)
+    decoded = decode_trade_batches(log, ["timestamp", "partition", "offset"])
+    return decoded.where(F.col("corrupt") == F.lit(False)).select(
+        "timestamp",
+        "partition",
+        "offset",
+        "symbol",
+        "price",
+        "quantity",
+        "trade_time",
+        millis_to_timestamp("trade_time").alias("rowtime"),
+    ).where(F.col("rowtime").isNotNull())
+
+
 def run_aggregate_trade_log(
     spark: SparkSession,
     trade_log: DataFrame,
@@ -190,6 +227,7 @@ def run_aggregate_trade_log(
     trigger: dict = AVAILABLE_NOW,
     window: str = "10 seconds",
     delay: str = "5 seconds",
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Emit each closed candle once to the candle log (a Parquet file sink).
 
@@ -198,16 +236,7 @@ def run_aggregate_trade_log(
     the watermark passes its end.  Open and close follow log order.  The
     state of open windows lives in the checkpoint, so a restart loses none.
     """
-    decoded = trade_log.select(
-        "timestamp", "partition", "offset", decode_trade_column("value").alias("t")
-    ).where(F.col("t.corrupt") == F.lit(False))
-    trades = decoded.select(
-        "timestamp",
-        "partition",
-        "offset",
-        *[F.col("t").getField(c).alias(c) for c in ["symbol", "price", "quantity", "trade_time"]],
-        millis_to_timestamp(F.col("t.trade_time")).alias("rowtime"),
-    ).where(F.col("rowtime").isNotNull())
+    trades = _stream_trades(trade_log, partitions)
     candles = C.streaming_candles(trades, window=window, delay=delay)
     messages = CL.encode_candles(candles).select(
         F.col("symbol").cast("binary").alias("key"),
@@ -224,7 +253,13 @@ def aggregate_trade_log(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     work = work_folder(spark, "aggregate_trade_log")
     log = read_table_stream(spark, root, "trade_log", max_files_per_trigger=1)
-    run_aggregate_trade_log(spark, log, f"{work}/candle_log", f"{work}/checkpoint")
+    run_aggregate_trade_log(
+        spark,
+        log,
+        f"{work}/candle_log",
+        f"{work}/checkpoint",
+        partitions=spark.sparkContext.defaultParallelism,
+    )
     written = spark.read.schema("key binary, value binary").parquet(f"{work}/candle_log")
     return CL.read_written_candles(written)
 
@@ -270,10 +305,7 @@ def run_store_candle_log(
             )
             accepted = CL.accepted_candles(decoded).select("partition", "offset", *CANDLE_COLUMNS)
             winners = CL.latest_per_key(accepted, count_versions=False).select(*CANDLE_COLUMNS)
-            winners = winners.persist()
-            rows = winners.count()
-            ST.upsert_candle_table(spark, winners, table)
-            winners.unpersist()
+            rows = ST.upsert_candle_table(spark, winners, table)
         except Exception as exc:
             ok, error = False, str(exc)[:1000]
             raise
@@ -319,6 +351,7 @@ def run_frames_to_store(
     trigger: dict = AVAILABLE_NOW,
     window: str = "10 seconds",
     delay: str = "5 seconds",
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Parse frames, build closed candles and upsert them, in one checkpointed query.
 
@@ -328,6 +361,7 @@ def run_frames_to_store(
     Candles with a NaN vwap (zero volume) go to the dead letter; the others
     are upserted into the table by micro-batch.
     """
+    frames = _spread_stream(frames.select("source", "seq", "received_at", "value"), partitions)
     classified = FR.classify_frames(frames, keep=["source", "seq", "received_at", "value"])
     distinct = classified.where(F.col("status") == "accepted").dropDuplicates(["source", "seq"])
     trades = distinct.select(
@@ -362,7 +396,14 @@ def frames_to_store(spark: SparkSession, root: str) -> DataFrame:
     work = work_folder(spark, "frames_to_store")
     table = _seeded_table(spark, root, work)
     frames = read_table_stream(spark, root, "feed_frames", max_files_per_trigger=1)
-    run_frames_to_store(spark, frames, table, f"{work}/dead_letter", f"{work}/checkpoint")
+    run_frames_to_store(
+        spark,
+        frames,
+        table,
+        f"{work}/dead_letter",
+        f"{work}/checkpoint",
+        partitions=spark.sparkContext.defaultParallelism,
+    )
     return ST.read_candle_table(spark, table)
 
 
@@ -382,6 +423,7 @@ def run_candle_delivery_latency(
     trigger: dict = AVAILABLE_NOW,
     window: str = "10 seconds",
     delay: str = "5 seconds",
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Aggregate the trade log into closed candles and time their delivery.
 
@@ -393,16 +435,7 @@ def run_candle_delivery_latency(
     (stored minus window end).  Both logs are written per batch id, so a
     replayed batch rewrites its own records.
     """
-    decoded = trade_log.select(
-        "timestamp", "partition", "offset", decode_trade_column("value").alias("t")
-    ).where(F.col("t.corrupt") == F.lit(False))
-    trades = decoded.select(
-        "timestamp",
-        "partition",
-        "offset",
-        *[F.col("t").getField(c).alias(c) for c in ["symbol", "price", "quantity", "trade_time"]],
-        millis_to_timestamp(F.col("t.trade_time")).alias("rowtime"),
-    ).where(F.col("rowtime").isNotNull())
+    trades = _stream_trades(trade_log, partitions)
     key = F.struct("timestamp", "partition", "offset")
     candles = (
         trades.withWatermark("rowtime", delay)
@@ -475,7 +508,12 @@ def candle_delivery_latency(spark: SparkSession, root: str) -> DataFrame:
     work = work_folder(spark, "candle_delivery_latency")
     log = read_table_stream(spark, root, "trade_log", max_files_per_trigger=1)
     run_candle_delivery_latency(
-        spark, log, f"{work}/candle_log", f"{work}/latency", f"{work}/checkpoint"
+        spark,
+        log,
+        f"{work}/candle_log",
+        f"{work}/latency",
+        f"{work}/checkpoint",
+        partitions=spark.sparkContext.defaultParallelism,
     )
     return _read_batches(spark, f"{work}/latency", LATENCY_OUT).select(
         *[f.split(" ")[0] for f in LATENCY_OUT.split(", ")]
