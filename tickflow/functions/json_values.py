@@ -10,21 +10,25 @@ They work on DataFrames in stages (``with_strict_json``, then
 ``with_json_fields``) so each parse and each ``schema_of_variant`` runs once
 per row and later expressions refer to its column.  Nesting them inside one
 expression would let the optimizer copy them into every branch that uses
-them, which multiplies the work and overflows generated code.
+them, which multiplies the work and overflows generated code.  Expressions
+are written as SQL text: one projection is then one call into the JVM,
+however many columns it computes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # Closing element appended after the text; a text parses strictly when the
 # wrapper array holds exactly the text's value and this marker.
 _END_MARK = "~tickflow:end-of-text~"
 
-NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
+
+def q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return f"`{name}`"
 
 
 def with_strict_json(df: DataFrame, text: str, out: str) -> DataFrame:
@@ -34,17 +38,17 @@ def with_strict_json(df: DataFrame, text: str, out: str) -> DataFrame:
     the first value make that array invalid or cut it short, so only a
     complete, single JSON value passes.  Blank and null text give null.
     """
-    wrapped = F.try_parse_json(
-        F.concat(F.lit("["), F.col(text), F.lit('\n,"' + _END_MARK + '"]'))
+    wrapped = f"""try_parse_json(concat('[', {q(text)}, ' ,"{_END_MARK}"]'))"""
+    staged = df.selectExpr("*", f"{wrapped} AS __wrapped")
+    closed = (
+        f"try_variant_get(__wrapped, '$[1]', 'string') = '{_END_MARK}' "
+        "AND try_variant_get(__wrapped, '$[2]', 'variant') IS NULL"
+    )
+    return staged.selectExpr(
+        *[q(c) for c in df.columns],
+        f"CASE WHEN {q(text)} IS NOT NULL AND {closed} "
+        f"THEN try_variant_get(__wrapped, '$[0]', 'variant') END AS {q(out)}",
     )
-    staged = df.withColumn("__wrapped", wrapped)
-    w = F.col("__wrapped")
-    closed = (F.try_variant_get(w, "$[1]", "string") == F.lit(_END_MARK)) & F.try_variant_get(
-        w, "$[2]", "variant"
-    ).isNull()
-    return staged.withColumn(
-        out, F.when(F.col(text).isNotNull() & closed, F.try_variant_get(w, "$[0]", "variant"))
-    ).drop("__wrapped")
 
 
 def with_json_fields(
@@ -57,71 +61,66 @@ def with_json_fields(
     Columns are named by position: Spark column names ignore case, and
     JSON keys such as ``e`` and ``E`` must stay apart.
     """
-    staged = df.select(
+    staged = df.selectExpr(
         "*",
         *[
-            F.try_variant_get(F.col(v), "$." + k, "variant").alias(f"{prefix}_{i}")
+            f"try_variant_get({q(v)}, '$.{k}', 'variant') AS {prefix}_{i}"
             for i, k in enumerate(keys)
         ],
     )
-    return staged.select(
+    return staged.selectExpr(
         "*",
-        F.schema_of_variant(F.col(v)).alias(f"{prefix}_type"),
-        *[
-            F.schema_of_variant(F.col(f"{prefix}_{i}")).alias(f"{prefix}_{i}_type")
-            for i in range(len(keys))
-        ],
+        f"schema_of_variant({q(v)}) AS {prefix}_type",
+        *[f"schema_of_variant({prefix}_{i}) AS {prefix}_{i}_type" for i in range(len(keys))],
     )
 
 
-def json_field(prefix: str, keys: Sequence[str], key: str) -> tuple[Column, Column]:
-    """(value, type) columns that ``with_json_fields`` added for ``key``."""
+def json_field(prefix: str, keys: Sequence[str], key: str) -> tuple[str, str]:
+    """(value, type) column names that ``with_json_fields`` added for ``key``."""
     i = list(keys).index(key)
-    return F.col(f"{prefix}_{i}"), F.col(f"{prefix}_{i}_type")
+    return f"{prefix}_{i}", f"{prefix}_{i}_type"
 
 
-def is_object(type_col: Column) -> Column:
-    return F.coalesce(type_col.startswith("OBJECT"), F.lit(False))
+def is_object(type_col: str) -> str:
+    return f"coalesce(startswith({type_col}, 'OBJECT'), false)"
 
 
-def is_number(type_col: Column) -> Column:
-    return F.coalesce(
-        type_col.isin(*NUMBER_TYPES) | type_col.startswith("DECIMAL"), F.lit(False)
+def is_number(type_col: str) -> str:
+    return (
+        f"coalesce({type_col} IN ('BIGINT', 'DOUBLE', 'FLOAT') "
+        f"OR startswith({type_col}, 'DECIMAL'), false)"
     )
 
 
-def is_string(type_col: Column) -> Column:
-    return F.coalesce(type_col == "STRING", F.lit(False))
+def is_string(type_col: str) -> str:
+    return f"coalesce({type_col} = 'STRING', false)"
 
 
-def is_boolean(type_col: Column) -> Column:
-    return F.coalesce(type_col == "BOOLEAN", F.lit(False))
+def is_boolean(type_col: str) -> str:
+    return f"coalesce({type_col} = 'BOOLEAN', false)"
 
 
-def get_string(x: Column, type_col: Column) -> Column:
+def get_string(x: str, type_col: str) -> str:
     """String value of a JSON string; null for any other JSON type."""
-    return F.when(is_string(type_col), F.try_variant_get(x, "$", "string"))
+    return f"CASE WHEN {is_string(type_col)} THEN try_variant_get({x}, '$', 'string') END"
 
 
-def get_boolean(x: Column, type_col: Column) -> Column:
+def get_boolean(x: str, type_col: str) -> str:
     """Boolean value of JSON true/false; null for any other JSON type."""
-    return F.when(is_boolean(type_col), F.try_variant_get(x, "$", "boolean"))
+    return f"CASE WHEN {is_boolean(type_col)} THEN try_variant_get({x}, '$', 'boolean') END"
 
 
-def get_long(x: Column, type_col: Column) -> Column:
+def get_long(x: str, type_col: str) -> str:
     """JSON number cut toward zero to a 64-bit integer; null if not a number or out of range."""
-    return F.when(is_number(type_col), F.try_variant_get(x, "$", "bigint"))
+    return f"CASE WHEN {is_number(type_col)} THEN try_variant_get({x}, '$', 'bigint') END"
 
 
-def get_double(x: Column, type_col: Column) -> Column:
+def get_double(x: str, type_col: str) -> str:
     """JSON number as a double (integers allowed); null for any other JSON type."""
-    return F.when(is_number(type_col), F.try_variant_get(x, "$", "double"))
+    return f"CASE WHEN {is_number(type_col)} THEN try_variant_get({x}, '$', 'double') END"
 
 
-def first_failing(checks: list[tuple[str, Column]]) -> Column:
-    """Name of the first check (in list order) whose condition is not true, else null."""
-    expr = None
-    for name, ok in checks:
-        cond = ~F.coalesce(ok, F.lit(False))
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr
+def first_failing(checks: list[tuple[str, str]]) -> str:
+    """SQL: name of the first check (in list order) whose condition is not true, else null."""
+    branches = " ".join(f"WHEN NOT coalesce({ok}, false) THEN '{name}'" for name, ok in checks)
+    return f"CASE {branches} END"

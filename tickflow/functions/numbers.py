@@ -16,7 +16,8 @@ them into a double.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tickflow.functions.json_values import q
 
 # Prefix grammar, tried in this order at the first non-space character.
 _HEX = r"^\s*([+-]?)0[xX]([0-9a-fA-F]*)(?:\.([0-9a-fA-F]*))?(?:[pP]([+-]?\d+))?"
@@ -26,7 +27,7 @@ _DECIMAL = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
 # Hex fractions beyond 13 digits (52 bits) cannot change a double.
 _MAX_HEX_FRACTION_DIGITS = 13
 
-_INF = float("inf")
+_INF = "CAST('Infinity' AS DOUBLE)"
 
 
 def with_number_prefix(df: DataFrame, text: str, out: str) -> DataFrame:
@@ -35,44 +36,40 @@ def with_number_prefix(df: DataFrame, text: str, out: str) -> DataFrame:
     Null when there is no prefix; ``inf``/``nan`` texts give infinities and
     NaN; a finite-looking text that overflows a double (``1e999``) gives null.
     """
-    t = F.col(text)
+    t = q(text)
     p = f"__{out}"
-    staged = df.select(
+    hsign, hwhole, hfrac, hexp = (f"{p}_{s}" for s in ("hsign", "hwhole", "hfrac", "hexp"))
+    ssign, sword, dec, fin = (f"{p}_{s}" for s in ("ssign", "sword", "dec", "finite"))
+    staged = df.selectExpr(
         "*",
-        F.regexp_extract(t, _HEX, 1).alias(f"{p}_hsign"),
-        F.regexp_extract(t, _HEX, 2).alias(f"{p}_hwhole"),
-        F.substring(F.regexp_extract(t, _HEX, 3), 1, _MAX_HEX_FRACTION_DIGITS).alias(
-            f"{p}_hfrac"
-        ),
-        F.regexp_extract(t, _HEX, 4).alias(f"{p}_hexp"),
-        F.regexp_extract(t, _SPECIAL, 1).alias(f"{p}_ssign"),
-        F.lower(F.regexp_extract(t, _SPECIAL, 2)).alias(f"{p}_sword"),
-        F.regexp_extract(t, _DECIMAL, 1).alias(f"{p}_dec"),
-    )
-    hsign, hwhole, hfrac, hexp = (F.col(f"{p}_{s}") for s in ("hsign", "hwhole", "hfrac", "hexp"))
-    ssign, sword, dec = F.col(f"{p}_ssign"), F.col(f"{p}_sword"), F.col(f"{p}_dec")
-
-    whole_v = F.when(hwhole == "", F.lit(0.0)).otherwise(F.conv(hwhole, 16, 10).cast("double"))
-    frac_v = F.when(hfrac == "", F.lit(0.0)).otherwise(
-        F.conv(hfrac, 16, 10).cast("double") / F.pow(F.lit(16.0), F.length(hfrac))
+        f"regexp_extract({t}, r'{_HEX}', 1) AS {hsign}",
+        f"regexp_extract({t}, r'{_HEX}', 2) AS {hwhole}",
+        f"substring(regexp_extract({t}, r'{_HEX}', 3), 1, {_MAX_HEX_FRACTION_DIGITS}) AS {hfrac}",
+        f"regexp_extract({t}, r'{_HEX}', 4) AS {hexp}",
+        f"regexp_extract({t}, r'{_SPECIAL}', 1) AS {ssign}",
+        f"lower(regexp_extract({t}, r'{_SPECIAL}', 2)) AS {sword}",
+        f"regexp_extract({t}, r'{_DECIMAL}', 1) AS {dec}",
     )
-    exp_v = F.when(hexp == "", F.lit(0.0)).otherwise(hexp.cast("double"))
-    hex_mag = (whole_v + frac_v) * F.pow(F.lit(2.0), exp_v)
-    hex_v = F.when(hsign == "-", -hex_mag).otherwise(hex_mag)
-    special_v = (
-        F.when(sword == "nan", F.lit(float("nan")))
-        .when(ssign == "-", F.lit(-_INF))
-        .otherwise(F.lit(_INF))
+    whole_v = f"CASE WHEN {hwhole} = '' THEN 0.0D ELSE CAST(conv({hwhole}, 16, 10) AS DOUBLE) END"
+    frac_v = (
+        f"CASE WHEN {hfrac} = '' THEN 0.0D "
+        f"ELSE CAST(conv({hfrac}, 16, 10) AS DOUBLE) / power(16.0D, length({hfrac})) END"
     )
-    dec_v = dec.try_cast("double")
+    exp_v = f"CASE WHEN {hexp} = '' THEN 0.0D ELSE CAST({hexp} AS DOUBLE) END"
+    hex_mag = f"(({whole_v}) + ({frac_v})) * power(2.0D, {exp_v})"
+    hex_v = f"CASE WHEN {hsign} = '-' THEN -({hex_mag}) ELSE {hex_mag} END"
     finite = (
-        F.when((hwhole != "") | (hfrac != ""), hex_v)
-        .when(sword != "", F.lit(None).cast("double"))
-        .when(dec != "", dec_v)
+        f"CASE WHEN {hwhole} != '' OR {hfrac} != '' THEN {hex_v} "
+        f"WHEN {sword} != '' THEN CAST(NULL AS DOUBLE) "
+        f"WHEN {dec} != '' THEN try_cast({dec} AS DOUBLE) END"
+    )
+    staged = staged.selectExpr("*", f"{finite} AS {fin}")
+    special = (
+        f"CASE WHEN {sword} = 'nan' THEN CAST('NaN' AS DOUBLE) "
+        f"WHEN {ssign} = '-' THEN -{_INF} ELSE {_INF} END"
     )
-    staged = staged.withColumn(f"{p}_finite", finite)
-    fin = F.col(f"{p}_finite")
-    value = F.when(sword != "", special_v).when(F.abs(fin) != F.lit(_INF), fin)
-    return staged.withColumn(out, F.when(t.isNotNull(), value)).drop(
-        *[f"{p}_{s}" for s in ("hsign", "hwhole", "hfrac", "hexp", "ssign", "sword", "dec", "finite")]
+    value = (
+        f"CASE WHEN {t} IS NOT NULL THEN CASE WHEN {sword} != '' THEN {special} "
+        f"WHEN abs({fin}) != {_INF} THEN {fin} END END"
     )
+    return staged.selectExpr(*[q(c) for c in df.columns], f"{value} AS {q(out)}")

@@ -56,62 +56,54 @@ def decode_candle_messages(log: DataFrame, keep: list[str] | None = None) -> Dat
     columns are null unless accepted.
     """
     keep = keep if keep is not None else ["partition", "offset"]
-    text = F.col("value").cast("string")
-    staged = log.select(*keep, F.when(F.is_valid_utf8(text), text).alias("text"))
+    kept = [J.q(c) for c in keep]
+    staged = log.selectExpr(
+        *kept,
+        "CASE WHEN is_valid_utf8(CAST(value AS STRING)) THEN CAST(value AS STRING) END AS text",
+    )
     staged = J.with_strict_json(staged, "text", "__v")
     staged = J.with_json_fields(staged, "__v", CANDLE_COLUMNS, prefix="__j")
 
-    def x(k: str):
+    def x(k: str) -> tuple[str, str]:
         return J.json_field("__j", CANDLE_COLUMNS, k)
 
-    staged = staged.select(
-        *keep,
+    staged = staged.selectExpr(
+        *kept,
         "text",
-        J.is_object(F.col("__j_type")).alias("__object"),
-        *[J.get_string(*x(k)).alias(f"__{k}_text") for k in STRING_KEYS],
-        *[J.get_double(*x(k)).alias(k) for k in DOUBLE_KEYS],
-        J.get_long(*x("trade_count")).alias("trade_count"),
+        f"{J.is_object('__j_type')} AS __object",
+        *[f"{J.get_string(*x(k))} AS __{k}_text" for k in STRING_KEYS],
+        *[f"{J.get_double(*x(k))} AS {k}" for k in DOUBLE_KEYS],
+        f"{J.get_long(*x('trade_count'))} AS trade_count",
+    )
+    bad = J.first_failing(
+        [(k, f"{'__' + k + '_text' if k in STRING_KEYS else k} IS NOT NULL") for k in CANDLE_COLUMNS]
     )
     staged = staged.select(
         "*",
-        J.first_failing(
-            [
-                (k, F.col(f"__{k}_text" if k in STRING_KEYS else k).isNotNull())
-                for k in CANDLE_COLUMNS
-            ]
-        ).alias("__bad"),
+        F.expr(bad).alias("__bad"),
         parse_utc_datetime(F.col("__window_start_text")).alias("window_start"),
         parse_utc_datetime(F.col("__window_end_text")).alias("window_end"),
     )
-    reason = (
-        F.when(~F.col("__object"), F.lit("invalid_json"))
-        .when(F.col("__bad").isNotNull(), F.lit("bad_field"))
-        .when(F.col("window_start").isNull() | F.col("window_end").isNull(), F.lit("bad_timestamp"))
-    )
-    field = (
-        F.when(~F.col("__object"), F.lit(None).cast("string"))
-        .when(F.col("__bad").isNotNull(), F.col("__bad"))
-        .when(F.col("window_start").isNull(), F.lit("window_start"))
-        .when(F.col("window_end").isNull(), F.lit("window_end"))
-    )
-    staged = staged.select(
+    staged = staged.selectExpr(
         "*",
-        F.col("__symbol_text").alias("symbol"),
-        reason.alias("reason"),
-        field.alias("field"),
+        "__symbol_text AS symbol",
+        "CASE WHEN NOT __object THEN 'invalid_json' WHEN __bad IS NOT NULL THEN 'bad_field' "
+        "WHEN window_start IS NULL OR window_end IS NULL THEN 'bad_timestamp' END AS reason",
+        "CASE WHEN NOT __object THEN CAST(NULL AS STRING) WHEN __bad IS NOT NULL THEN __bad "
+        "WHEN window_start IS NULL THEN 'window_start' WHEN window_end IS NULL THEN 'window_end' "
+        "END AS field",
     )
-    accepted = F.col("reason").isNull()
-    staged = staged.withColumn(
-        "status", F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected"))
+    staged = staged.selectExpr(
+        "*", "CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status"
     )
     staged = observe_counts(staged, "candle_status", "status", ["accepted", "rejected"])
-    return staged.select(
-        *keep,
+    return staged.selectExpr(
+        *kept,
         "text",
         "status",
         "reason",
         "field",
-        *[F.when(accepted, F.col(c)).alias(c) for c in CANDLE_COLUMNS],
+        *[f"CASE WHEN status = 'accepted' THEN {c} END AS {c}" for c in CANDLE_COLUMNS],
     )
 
 

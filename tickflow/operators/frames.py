@@ -62,55 +62,53 @@ def classify_frames(frames: DataFrame, keep: list[str] | None = None) -> DataFra
     offending key) for rejected frames, null otherwise.
     """
     keep = keep if keep is not None else list(frames.columns)
+    kept = [J.q(c) for c in keep]
     staged = J.with_strict_json(frames.select(*keep), "value", "__v")
     keys = ["e", *FIELD_ORDER]
     staged = J.with_json_fields(staged, "__v", keys, prefix="__j")
 
-    def x(k: str):
+    def x(k: str) -> tuple[str, str]:
         return J.json_field("__j", keys, k)
 
-    staged = staged.select(
-        *keep,
-        F.col("__v").isNull().alias("__invalid"),
-        (
-            J.is_object(F.col("__j_type"))
-            & F.coalesce(J.get_string(*x("e")) == "aggTrade", F.lit(False))
-        ).alias("__trade"),
-        J.get_long(*x("E")).alias("__E"),
-        J.get_string(*x("s")).alias("__s"),
-        J.get_long(*x("a")).alias("__a"),
-        J.get_string(*x("p")).alias("__p_text"),
-        J.get_string(*x("q")).alias("__q_text"),
-        J.get_long(*x("f")).alias("__f"),
-        J.get_long(*x("l")).alias("__l"),
-        J.get_long(*x("T")).alias("__T"),
-        J.get_boolean(*x("m")).alias("__m"),
+    staged = staged.selectExpr(
+        *kept,
+        "__v IS NULL AS __invalid",
+        f"{J.is_object('__j_type')} AND coalesce({J.get_string(*x('e'))} = 'aggTrade', false)"
+        " AS __trade",
+        f"{J.get_long(*x('E'))} AS __E",
+        f"{J.get_string(*x('s'))} AS __s",
+        f"{J.get_long(*x('a'))} AS __a",
+        f"{J.get_string(*x('p'))} AS __p_text",
+        f"{J.get_string(*x('q'))} AS __q_text",
+        f"{J.get_long(*x('f'))} AS __f",
+        f"{J.get_long(*x('l'))} AS __l",
+        f"{J.get_long(*x('T'))} AS __T",
+        f"{J.get_boolean(*x('m'))} AS __m",
     )
     staged = with_number_prefix(staged, "__p_text", "__p")
     staged = with_number_prefix(staged, "__q_text", "__q")
-    bad_field = J.first_failing([(k, F.col(f"__{k}").isNotNull()) for k in FIELD_ORDER])
-    staged = staged.withColumn(
-        "__bad", F.when(~F.col("__invalid") & F.col("__trade"), bad_field)
+    bad = J.first_failing([(k, f"__{k} IS NOT NULL") for k in FIELD_ORDER])
+    staged = staged.selectExpr(
+        "*", f"CASE WHEN NOT __invalid AND __trade THEN {bad} END AS __bad"
     )
-    status = (
-        F.when(F.col("__invalid"), F.lit("rejected"))
-        .when(~F.col("__trade"), F.lit("ignored"))
-        .when(F.col("__bad").isNotNull(), F.lit("rejected"))
-        .otherwise(F.lit("accepted"))
+    staged = staged.selectExpr(
+        "*",
+        "CASE WHEN __invalid THEN 'rejected' WHEN NOT __trade THEN 'ignored' "
+        "WHEN __bad IS NOT NULL THEN 'rejected' ELSE 'accepted' END AS status",
+        "CASE WHEN __invalid THEN 'invalid_json' WHEN __bad IS NOT NULL THEN 'bad_field' END"
+        " AS reason",
     )
-    reason = F.when(F.col("__invalid"), F.lit("invalid_json")).when(
-        F.col("__bad").isNotNull(), F.lit("bad_field")
-    )
-    staged = staged.select("*", status.alias("status"), reason.alias("reason"))
     staged = observe_counts(staged, "frame_status", "status", STATUSES)
-    ok = F.col("status") == "accepted"
-    return staged.select(
-        *keep,
+    typed = [
+        f"CASE WHEN status = 'accepted' THEN __{TRADE_KEYS[c]} END AS {c}" for c in TRADE_COLUMNS[1:]
+    ]
+    return staged.selectExpr(
+        *kept,
         "status",
         "reason",
-        F.col("__bad").alias("field"),
-        F.when(ok, F.lit("aggTrade")).alias("event_type"),
-        *[F.when(ok, F.col(f"__{TRADE_KEYS[c]}")).alias(c) for c in TRADE_COLUMNS[1:]],
+        "__bad AS field",
+        "CASE WHEN status = 'accepted' THEN 'aggTrade' END AS event_type",
+        *typed,
     )
 
 
