@@ -88,3 +88,33 @@ def test_candle_log_replay_is_harmless(spark, scratch):
         assert [(r.ok, r.row_count) for r in flushes] == [(True, 1)]
     dead = spark.read.parquet(str(scratch / "dead")).collect()
     assert {(r.offset, r.reason) for r in dead} == {(12, "invalid_json")}
+
+
+def test_stream_jobs_agree_with_batch_jobs(spark, data_dir):
+    from tickflow.plans import frames as PF
+    from tickflow.plans import store as PS
+    from tickflow.plans import trades as PT
+
+    root = str(data_dir / "sf0.01")
+    streamed = {r.status: r.frames for r in S.stream_frame_status_counts(spark, root).collect()}
+    batch = {r.status: r.frames for r in PF.frame_status_counts(spark, root).collect()}
+    assert streamed == batch
+    stored = S.store_candle_log(spark, root)
+    upserted = PS.upsert_candles(spark, root)
+    assert stored.exceptAll(upserted).count() == 0 and upserted.exceptAll(stored).count() == 0
+    emitted = S.aggregate_trade_log(spark, root).select("symbol", "window_start")
+    assert emitted.subtract(PT.candles_10s(spark, root).select("symbol", "window_start")).count() == 0
+    ingested = S.ingest_frames(spark, root).select("source", "seq", "value")
+    encoded = PF.encode_trades(spark, root)
+    assert ingested.exceptAll(encoded).count() == 0 and encoded.exceptAll(ingested).count() == 0
+
+
+def test_bounded_dedup_counts_copies_once(spark, scratch):
+    rows = [_frame(1, 1, 10.0), _frame(2, 2, 11.0), _frame(2, 2, 11.0)]
+    spark.createDataFrame(rows, FEED_FRAMES).write.parquet(str(scratch / "frames" / "a"))
+    frames = spark.readStream.schema(FEED_FRAMES).parquet(str(scratch / "frames" / "*"))
+    S.run_frame_status_counts(
+        spark, frames, str(scratch / "counts"), str(scratch / "ck"), dedup_within="1 hour"
+    )
+    counts = {r.status: r.frames for r in spark.read.parquet(str(scratch / "counts")).collect()}
+    assert counts == {"accepted": 2}

@@ -203,3 +203,29 @@ def work_folder(spark: SparkSession, job: str) -> str:
         root = tempfile.mkdtemp(prefix="tickflow-")
         spark.sparkContext.setCheckpointDir(root)
     return f"{root.rstrip('/')}/tickflow/{job}/{uuid.uuid4().hex}"
+
+
+def read_kafka_stream(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting_offsets: str = "latest",
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
+    """A Kafka topic as a stream of records (key, value, partition, offset, timestamp).
+
+    The same columns as the Parquet logs, so every log job takes either.
+    ``starting_offsets`` applies to the first run only; afterwards the
+    checkpoint decides.  ``max_offsets_per_trigger`` bounds a micro-batch
+    (the candle writer's 500-row batches).  Needs the Kafka connector on the
+    cluster's class path.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load().select("partition", "offset", "timestamp", "key", "value")

@@ -41,6 +41,27 @@ from tickflow.sources.tables import (
 )
 
 AVAILABLE_NOW = {"availableNow": True}
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    Deduplication keys and open windows for many symbols outgrow executor
+    memory in the default in-memory provider; RocksDB keeps them on local
+    disk and snapshots them to the checkpoint.  The provider is fixed when a
+    query first starts on a checkpoint.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
+def drain(query: StreamingQuery) -> None:
+    """Planned stop: process everything available, commit it, then stop."""
+    query.processAllAvailable()
+    query.stop()
 
 
 def _start(writer, trigger: dict, checkpoint: str) -> StreamingQuery:
@@ -76,6 +97,25 @@ def _spread_stream(df: DataFrame, partitions: int | None) -> DataFrame:
     return df.repartition(partitions) if partitions else df
 
 
+def _distinct_frames_stream(
+    frames: DataFrame, dedup_within: str | None, columns: list[str]
+) -> DataFrame:
+    """Drop stored copies of a (source, seq) across micro-batches.
+
+    Without ``dedup_within`` every key seen stays in the state (exact, state
+    grows with the capture).  With it, e.g. ``"1 hour"``, keys are kept only
+    while the watermark on ``received_at`` has not passed them, which bounds
+    the state; copies are written together, so they fall well inside it.
+    """
+    if dedup_within:
+        return (
+            frames.withWatermark("received_at", dedup_within)
+            .dropDuplicatesWithinWatermark(["source", "seq"])
+            .select(*columns)
+        )
+    return frames.select(*columns).dropDuplicates(["source", "seq"])
+
+
 # --- frames: running status counts ------------------------------------------------
 
 STATUS_COUNT_SCHEMA = "status string, frames bigint"
@@ -88,6 +128,7 @@ def run_frame_status_counts(
     checkpoint: str,
     trigger: dict = AVAILABLE_NOW,
     partitions: int | None = None,
+    dedup_within: str | None = None,
 ) -> StreamingQuery:
     """Keep counts of accepted, ignored and rejected frames over a frame stream.
 
@@ -95,9 +136,9 @@ def run_frame_status_counts(
     seen keys live in the deduplication state in the checkpoint, next to
     the running counts.  Each micro-batch rewrites the small count table.
     """
-    frames = _spread_stream(frames.select("source", "seq", "value"), partitions)
-    classified = FR.classify_frames(frames, keep=["source", "seq", "value"])
-    distinct = classified.select("source", "seq", "status").dropDuplicates(["source", "seq"])
+    frames = _spread_stream(frames.select("source", "seq", "received_at", "value"), partitions)
+    classified = FR.classify_frames(frames, keep=["source", "seq", "received_at", "value"])
+    distinct = _distinct_frames_stream(classified, dedup_within, ["source", "seq", "status"])
     counts = distinct.groupBy("status").agg(F.count(F.lit(1)).alias("frames"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -110,6 +151,7 @@ def run_frame_status_counts(
 def stream_frame_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running frame counts by outcome after streaming all captured frames."""
     use_utc(spark)
+    use_rocksdb_state(spark)
     work = work_folder(spark, "stream_frame_status_counts")
     frames = read_table_stream(spark, root, "feed_frames", max_files_per_trigger=1)
     run_frame_status_counts(
@@ -139,6 +181,7 @@ def run_ingest_frames(
     checkpoint: str,
     trigger: dict = AVAILABLE_NOW,
     partitions: int | None = None,
+    dedup_within: str | None = None,
 ) -> StreamingQuery:
     """Encode accepted frames into the trade log; dead-letter rejected ones.
 
@@ -150,7 +193,7 @@ def run_ingest_frames(
     """
     frames = _spread_stream(frames.select("source", "seq", "received_at", "value"), partitions)
     classified = FR.classify_frames(frames, keep=["source", "seq", "received_at", "value"])
-    distinct = classified.dropDuplicates(["source", "seq"])
+    distinct = _distinct_frames_stream(classified, dedup_within, classified.columns)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -179,6 +222,7 @@ def run_ingest_frames(
 def ingest_frames(spark: SparkSession, root: str) -> DataFrame:
     """Captured frames streamed into the encoded trade log: source, seq, received_at, value."""
     use_utc(spark)
+    use_rocksdb_state(spark)
     work = work_folder(spark, "ingest_frames")
     frames = read_table_stream(spark, root, "feed_frames", max_files_per_trigger=1)
     run_ingest_frames(
@@ -251,6 +295,7 @@ def run_aggregate_trade_log(
 def aggregate_trade_log(spark: SparkSession, root: str) -> DataFrame:
     """Closed 10-second candles a stream over the trade log emits to the candle log."""
     use_utc(spark)
+    use_rocksdb_state(spark)
     work = work_folder(spark, "aggregate_trade_log")
     log = read_table_stream(spark, root, "trade_log", max_files_per_trigger=1)
     run_aggregate_trade_log(
@@ -330,6 +375,7 @@ def _seeded_table(spark: SparkSession, root: str, work: str) -> str:
 def store_candle_log(spark: SparkSession, root: str) -> DataFrame:
     """The candle table after streaming the whole candle log into it."""
     use_utc(spark)
+    use_rocksdb_state(spark)
     work = work_folder(spark, "store_candle_log")
     table = _seeded_table(spark, root, work)
     log = read_table_stream(spark, root, "candle_log", max_files_per_trigger=1)
@@ -393,6 +439,7 @@ def run_frames_to_store(
 def frames_to_store(spark: SparkSession, root: str) -> DataFrame:
     """The candle table after streaming every captured frame through to it."""
     use_utc(spark)
+    use_rocksdb_state(spark)
     work = work_folder(spark, "frames_to_store")
     table = _seeded_table(spark, root, work)
     frames = read_table_stream(spark, root, "feed_frames", max_files_per_trigger=1)
@@ -505,6 +552,7 @@ def run_candle_delivery_latency(
 def candle_delivery_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per micro-batch and candle: how long after its trades arrived the candle was stored."""
     use_utc(spark)
+    use_rocksdb_state(spark)
     work = work_folder(spark, "candle_delivery_latency")
     log = read_table_stream(spark, root, "trade_log", max_files_per_trigger=1)
     run_candle_delivery_latency(
