@@ -46,14 +46,19 @@ def _reject_constant(name):
 
 
 def _classify(text):
+    status, fields, _ = _classify_with_field(text)
+    return status, fields
+
+
+def _classify_with_field(text):
     if text is None:
-        return "rejected", None
+        return "rejected", None, None
     try:
         obj = json.loads(text, parse_constant=_reject_constant)
     except ValueError:
-        return "rejected", None
+        return "rejected", None, None
     if not isinstance(obj, dict) or obj.get("e") != "aggTrade":
-        return "ignored", None
+        return "ignored", None, None
 
     def number(v):
         if isinstance(v, bool) or not isinstance(v, (int, float)):
@@ -75,9 +80,9 @@ def _classify(text):
         else:
             ok = number(v)
         if ok is None:
-            return "rejected", None
+            return "rejected", None, key
         fields[key] = ok
-    return "accepted", fields
+    return "accepted", fields, None
 
 
 def _same(a, b):
@@ -267,3 +272,33 @@ def test_upsert_matches_plain_python(spark, data_dir, scale):
     for r in PS.upsert_candles(spark, root).collect():
         got[(r.symbol, r.window_start.replace(tzinfo=timezone.utc))] = r.close
     assert got == table
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_frame_rejects_match_plain_python(spark, data_dir, scale):
+    want = {}
+    for row in pq.read_table(data_dir / scale / "feed_frames.parquet").to_pylist():
+        status, _, field = _classify_with_field(row["value"])
+        if status == "rejected":
+            reason = "bad_field" if field else "invalid_json"
+            want[(row["source"], row["seq"])] = (row["value"], reason, field)
+    got = {(r.source, r.seq): (r.value, r.reason, r.field) for r in PF.frame_rejects(spark, str(data_dir / scale)).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_within_bound(spark, data_dir, scale):
+    ids = defaultdict(set)
+    records = defaultdict(int)
+    for t in _decoded_trades(data_dir / scale / "trade_log.parquet"):
+        key = (t[2], t[8] // 86_400_000)
+        ids[key].add(t[3])
+        records[key] += 1
+    epoch = __import__("datetime").date(1970, 1, 1).toordinal()
+    got = PT.approx_distinct_trades(spark, str(data_dir / scale)).collect()
+    assert len(got) == len(ids)
+    for r in got:
+        key = (r.symbol, r.day.toordinal() - epoch)
+        true = len(ids[key])
+        assert r.records == records[key]
+        assert abs(r.distinct_ids - true) <= 0.02 * true + 1 and r.distinct_ids <= r.records

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.sql import functions as F
+
 from tickflow.functions.protobuf import encode_trade
 from tickflow.operators import candle_log as CL
 from tickflow.sources.tables import FEED_FRAMES, MESSAGE_LOG
@@ -103,7 +105,12 @@ def test_stream_jobs_agree_with_batch_jobs(spark, data_dir):
     upserted = PS.upsert_candles(spark, root)
     assert stored.exceptAll(upserted).count() == 0 and upserted.exceptAll(stored).count() == 0
     emitted = S.aggregate_trade_log(spark, root).select("symbol", "window_start")
-    assert emitted.subtract(PT.candles_10s(spark, root).select("symbol", "window_start")).count() == 0
+    batch_candles = PT.candles_10s(spark, root)
+    # one data batch: every trade counts, and the final watermark closes every
+    # window ending at or before the largest trade time minus 5 s
+    last_ms = PT.decode_trade_log(spark, root).agg({"trade_time": "max"}).collect()[0][0]
+    closed = batch_candles.where(F.unix_millis("window_end") <= F.lit(last_ms - 5000))
+    assert sorted(emitted.collect()) == sorted(closed.select("symbol", "window_start").collect())
     ingested = S.ingest_frames(spark, root).select("source", "seq", "value")
     encoded = PF.encode_trades(spark, root)
     assert ingested.exceptAll(encoded).count() == 0 and encoded.exceptAll(ingested).count() == 0
