@@ -105,10 +105,10 @@ def test_round_trip(values):
 
 @settings(max_examples=200, deadline=None)
 @given(trades)
-def test_matches_reference_protobuf_runtime(values):
+def test_matches_google_protobuf_runtime(values):
     pb = pytest.importorskip("google.protobuf")
     assert pb is not None
-    message = _reference_trade_class()()
+    message = _google_trade_class()()
     names = TRADE_COLUMNS
     for name, v in zip(names, values):
         setattr(message, name, v)
@@ -121,7 +121,7 @@ def test_matches_reference_protobuf_runtime(values):
 _TRADE_CLASS = []
 
 
-def _reference_trade_class():
+def _google_trade_class():
     if _TRADE_CLASS:
         return _TRADE_CLASS[0]
     from google.protobuf import descriptor_pb2, descriptor_pool, message_factory

@@ -127,7 +127,7 @@ def test_status_counts_include_zero_rows(spark):
     assert counts == {"accepted": 2, "ignored": 0, "rejected": 0}
 
 
-def test_fixture_totals(spark):
+def test_mixed_frame_totals(spark):
     values = [v for v, _ in CASES[:13]]
     classified = FR.classify_frames(_frames(spark, values))
     counts = {r.status: r.frames for r in FR.status_counts(classified).collect()}

@@ -1,4 +1,4 @@
-"""Spark jobs against their DuckDB reference SQL, on the sample tables and the odd tables."""
+"""Spark jobs against DuckDB SQL stating their results, on the sample tables and the odd tables."""
 
 from __future__ import annotations
 
@@ -70,7 +70,7 @@ def tables(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_duckdb_sql(spark, tables, name):
     root, con = tables
     df = _job(name)(spark, root)
     got = [tuple(_norm(v) for v in r) for r in df.collect()]

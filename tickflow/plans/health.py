@@ -253,7 +253,7 @@ def service_counters(spark: SparkSession, root: str) -> DataFrame:
     return rows[0].unionByName(rows[1]).unionByName(rows[2])
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) -------
+# --- DuckDB SQL stating what each job returns (tables registered as views by name) ---
 
 FLUSH_ERRORS_BY_REASON_SQL = """
 SELECT sink, error, count(*) AS failures, sum(row_count) AS rows_lost,

@@ -165,7 +165,7 @@ def store_partition_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) -------
+# --- DuckDB SQL stating what each job returns (tables registered as views by name) ---
 
 _RANGE_FILTER = (
     "symbol = 'KVXUSD' AND window_start BETWEEN TIMESTAMPTZ '2024-05-05 00:00:00+00' "

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one statement per job, collected from the job modules.
+"""DuckDB SQL stating what each job returns, one statement per job, collected from the job modules.
 
 Each statement reads the raw tables registered as views under their names
 and states what the job returns, independently of the Spark plan.  Jobs
