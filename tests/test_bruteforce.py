@@ -302,3 +302,40 @@ def test_approx_distinct_within_bound(spark, data_dir, scale):
         true = len(ids[key])
         assert r.records == records[key]
         assert abs(r.distinct_ids - true) <= 0.02 * true + 1 and r.distinct_ids <= r.records
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_frame_trades_match_plain_python(spark, data_dir, scale):
+    from tickflow.functions.protobuf import encode_trade
+
+    rows = {}
+    for row in pq.read_table(data_dir / scale / "feed_frames.parquet").to_pylist():
+        rows[(row["source"], row["seq"])] = row
+    accepted = {}
+    for key, row in rows.items():
+        status, f = _classify(row["value"])
+        if status == "accepted":
+            accepted[key] = (row, f)
+    # proto3 records of accepted frames
+    want_bytes = {
+        k: encode_trade(("aggTrade", f["E"], f["s"], f["a"], f["p"], f["q"], f["f"], f["l"], f["T"], f["m"]))
+        for k, (_, f) in accepted.items()
+    }
+    got_bytes = {(r.source, r.seq): bytes(r.value) for r in PF.encode_trades(spark, str(data_dir / scale)).collect()}
+    assert got_bytes == want_bytes
+    # candles straight from frames, open/close by (T, a, received_at, source, seq)
+    groups = defaultdict(list)
+    for (source, seq), (row, f) in accepted.items():
+        start = f["T"] - f["T"] % 10_000
+        groups[(f["s"], start)].append(((f["T"], f["a"], row["received_at"], source, seq), f["p"], f["q"]))
+    got = {}
+    for r in PF.candles_from_frames(spark, str(data_dir / scale)).collect():
+        got[(r.symbol, round(r.window_start.replace(tzinfo=timezone.utc).timestamp() * 1000))] = r
+    assert set(got) == set(groups)
+    for key, items in groups.items():
+        items.sort(key=lambda x: x[0])
+        r = got[key]
+        assert r.trade_count == len(items)
+        assert _same(r.open, items[0][1]) and _same(r.close, items[-1][1])
+        volume = sum(q for _, _, q in items)
+        assert _same(r.volume, volume)
