@@ -9,7 +9,7 @@ from tickflow.functions.time import utc_date_of_millis
 from tickflow.operators import candles as C
 from tickflow.operators import trades as TR
 from tickflow.operators.candle_log import encode_candles
-from tickflow.sources.tables import read_table, spread, use_utc
+from tickflow.sources.tables import materialize, read_table, spread, use_utc
 
 TRADE_FIELDS_FOR_CANDLES = ["symbol", "price", "quantity", "trade_time", "agg_trade_id"]
 
@@ -120,4 +120,5 @@ def repeated_trades(spark: SparkSession, root: str) -> DataFrame:
 def late_trades(spark: SparkSession, root: str) -> DataFrame:
     """Trades that arrive after their 10-second window closed under a 5-second watermark."""
     trades = _trades(spark, root, keep=["timestamp", "partition", "offset"])
-    return TR.late_trades(trades)
+    decoded = trades.select("partition", "offset", "timestamp", "symbol", "trade_time")
+    return TR.late_trades(materialize(decoded))

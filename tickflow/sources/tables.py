@@ -183,13 +183,12 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def work_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job``: checkpoints, output tables.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    It lies under the shared folder the cluster names in
-    ``spark.checkpoint.dir``.  Only a local-mode session without that
-    setting gets a private temporary folder, which is then recorded as the
-    session's checkpoint folder so later runs reuse it.
+    Only a local-mode session without that setting gets a private
+    temporary folder, which is then recorded as the session's checkpoint
+    folder so later runs reuse it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -202,30 +201,27 @@ def work_folder(spark: SparkSession, job: str) -> str:
             )
         root = tempfile.mkdtemp(prefix="tickflow-")
         spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/tickflow/{job}/{uuid.uuid4().hex}"
+    elif not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
-def read_kafka_stream(
-    spark: SparkSession,
-    servers: str,
-    topic: str,
-    starting_offsets: str = "latest",
-    max_offsets_per_trigger: int | None = None,
-) -> DataFrame:
-    """A Kafka topic as a stream of records (key, value, partition, offset, timestamp).
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
 
-    The same columns as the Parquet logs, so every log job takes either.
-    ``starting_offsets`` applies to the first run only; afterwards the
-    checkpoint decides.  ``max_offsets_per_trigger`` bounds a micro-batch
-    (the candle writer's 500-row batches).  Needs the Kafka connector on the
-    cluster's class path.
+    Used where a plan reads the same costly intermediate twice (decoded
+    trades feeding both sides of a chunked scan): it is computed once, and
+    the lineage is cut, so a lost executor re-reads the written rows instead
+    of decoding again.
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-    )
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    return reader.load().select("partition", "offset", "timestamp", "key", "value")
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def work_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job``: checkpoints, output tables.
+
+    It lies under the shared checkpoint folder (see ``checkpoint_folder``).
+    """
+    root = checkpoint_folder(spark)
+    return f"{root.rstrip('/')}/tickflow/{job}/{uuid.uuid4().hex}"
