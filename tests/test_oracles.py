@@ -8,11 +8,11 @@ import math
 import duckdb
 import pytest
 
-from tickflow.plans import health, market
+from tickflow.plans import health, market, store
 from tickflow.plans.oracles import oracle_queries
 
-MODULES = [market, health]
-TABLES = ["candle_store", "flush_log", "connection_events", "metric_samples"]
+MODULES = [market, health, store]
+TABLES = ["candle_store", "flush_log", "connection_events", "metric_samples", "candle_log"]
 
 
 def _job(name):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from tickflow.plans import health as H
 from tickflow.plans import market as M
+from tickflow.plans import store as ST
 
 
 def oracle_queries() -> dict[str, str]:
@@ -46,4 +47,10 @@ def oracle_queries() -> dict[str, str]:
         "error_report": H.ERROR_REPORT_SQL,
         "flush_latency_quantiles": H.FLUSH_LATENCY_QUANTILES_SQL,
         "health_stat_panels": H.HEALTH_STAT_PANELS_SQL,
+        "decode_candle_log": ST.DECODE_CANDLE_LOG_SQL,
+        "candle_rejects": ST.CANDLE_REJECTS_SQL,
+        "latest_candle_per_key": ST.LATEST_CANDLE_PER_KEY_SQL,
+        "validate_candle_laws": ST.VALIDATE_CANDLE_LAWS_SQL,
+        "candle_store_changes": ST.CANDLE_STORE_CHANGES_SQL,
+        "upsert_candles": ST.UPSERT_CANDLES_SQL,
     }

@@ -122,3 +122,141 @@ def candle_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     fresh = ST.complete_candles(TP.candles_10s(spark, root))
     stored = read_table(spark, root, "candle_store").select(*CANDLE_COLUMNS)
     return ST.reconcile(stored, fresh)
+
+
+# --- DuckDB SQL stating what each job returns (tables registered as views by name) ---
+
+_NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
+_STRING_KEYS = ["symbol", "window_start", "window_end"]
+_TS_PATTERN = r"\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
+
+
+def _ts_ok(col: str) -> str:
+    return f"(regexp_full_match({col}, '{_TS_PATTERN}') AND try_cast({col} AS TIMESTAMP) IS NOT NULL)"
+
+
+def _field_checks() -> str:
+    checks = []
+    for k in CANDLE_COLUMNS:
+        if k in _STRING_KEYS:
+            ok = f"t_{k} = 'VARCHAR'"
+        elif k == "trade_count":
+            ok = "trade_count_v IS NOT NULL"
+        else:
+            ok = f"t_{k} IN {_NUMBER_TYPES}"
+        checks.append(f"WHEN NOT coalesce({ok}, false) THEN '{k}'")
+    return "CASE " + " ".join(checks) + " END"
+
+
+_DECODED_CANDLES = f"""
+WITH raw AS (
+  SELECT "partition", "offset", try(decode(value)) AS text FROM candle_log
+),
+j AS (
+  SELECT *, CASE WHEN text IS NOT NULL AND json_valid(text) THEN json_type(text) END AS jt FROM raw
+),
+f AS (
+  SELECT "partition", "offset", text, coalesce(jt = 'OBJECT', false) AS is_obj,
+         {", ".join(f"CASE WHEN jt = 'OBJECT' THEN json_type(text, '$.{k}') END AS t_{k}" for k in CANDLE_COLUMNS)},
+         {", ".join(f"CASE WHEN jt = 'OBJECT' THEN json_extract_string(text, '$.{k}') END AS s_{k}" for k in CANDLE_COLUMNS)}
+  FROM j
+),
+g AS (
+  SELECT *,
+         CASE WHEN t_trade_count IN ('BIGINT', 'UBIGINT', 'HUGEINT') THEN try_cast(s_trade_count AS BIGINT)
+              WHEN t_trade_count = 'DOUBLE' THEN try_cast(trunc(try_cast(s_trade_count AS DOUBLE)) AS BIGINT)
+         END AS trade_count_v
+  FROM f
+),
+h AS (
+  SELECT *, {_field_checks()} AS bad FROM g
+),
+d AS (
+  SELECT "partition", "offset", text,
+         CASE WHEN NOT is_obj THEN 'invalid_json' WHEN bad IS NOT NULL THEN 'bad_field'
+              WHEN NOT {_ts_ok('s_window_start')} OR NOT {_ts_ok('s_window_end')} THEN 'bad_timestamp' END
+           AS reason,
+         CASE WHEN NOT is_obj THEN NULL WHEN bad IS NOT NULL THEN bad
+              WHEN NOT {_ts_ok('s_window_start')} THEN 'window_start'
+              WHEN NOT {_ts_ok('s_window_end')} THEN 'window_end' END AS field,
+         s_symbol AS symbol, try_cast(s_window_start AS TIMESTAMP) AS window_start,
+         try_cast(s_window_end AS TIMESTAMP) AS window_end,
+         try_cast(s_vwap AS DOUBLE) AS vwap, try_cast(s_volume AS DOUBLE) AS volume,
+         trade_count_v AS trade_count,
+         try_cast(s_open AS DOUBLE) AS open, try_cast(s_high AS DOUBLE) AS high,
+         try_cast(s_low AS DOUBLE) AS low, try_cast(s_close AS DOUBLE) AS close
+  FROM h
+),
+decoded AS (
+  SELECT *, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status FROM d
+),
+winners AS (
+  SELECT symbol, window_start, window_end, vwap, volume, trade_count, open, high, low, close,
+         "partition", "offset", count(*) OVER (PARTITION BY symbol, window_start) AS versions
+  FROM decoded WHERE status = 'accepted'
+  QUALIFY row_number() OVER (PARTITION BY symbol, window_start ORDER BY "offset" DESC, "partition" DESC) = 1
+)
+"""
+
+DECODE_CANDLE_LOG_SQL = _DECODED_CANDLES + """
+SELECT "partition", "offset", status,
+       CASE WHEN status = 'accepted' THEN symbol END AS symbol,
+       CASE WHEN status = 'accepted' THEN window_start END AS window_start,
+       CASE WHEN status = 'accepted' THEN window_end END AS window_end,
+       CASE WHEN status = 'accepted' THEN vwap END AS vwap,
+       CASE WHEN status = 'accepted' THEN volume END AS volume,
+       CASE WHEN status = 'accepted' THEN trade_count END AS trade_count,
+       CASE WHEN status = 'accepted' THEN open END AS open,
+       CASE WHEN status = 'accepted' THEN high END AS high,
+       CASE WHEN status = 'accepted' THEN low END AS low,
+       CASE WHEN status = 'accepted' THEN close END AS close
+FROM decoded
+"""
+
+CANDLE_REJECTS_SQL = _DECODED_CANDLES + """
+SELECT "partition", "offset", text AS value, reason, field FROM decoded WHERE status = 'rejected'
+"""
+
+LATEST_CANDLE_PER_KEY_SQL = _DECODED_CANDLES + """
+SELECT symbol, window_start, window_end, vwap, volume, trade_count, open, high, low, close,
+       "partition", "offset", versions
+FROM winners
+"""
+
+VALIDATE_CANDLE_LAWS_SQL = _DECODED_CANDLES + """
+SELECT symbol, window_start, rule FROM (
+  SELECT symbol, window_start, unnest([
+    CASE WHEN open < low OR open > high THEN 'open_range' END,
+    CASE WHEN close < low OR close > high THEN 'close_range' END,
+    CASE WHEN vwap < low OR vwap > high THEN 'vwap_range' END,
+    CASE WHEN volume <= 0 THEN 'volume' END,
+    CASE WHEN trade_count < 1 THEN 'count' END,
+    CASE WHEN epoch_us(window_end) - epoch_us(window_start) <> 10000000 THEN 'width' END,
+    CASE WHEN epoch_us(window_start) % 10000000 <> 0 THEN 'alignment' END
+  ]) AS rule FROM winners
+) WHERE rule IS NOT NULL
+"""
+
+CANDLE_STORE_CHANGES_SQL = _DECODED_CANDLES + """
+SELECT w.symbol, w.window_start,
+       CASE WHEN s.symbol IS NULL THEN 'insert'
+            WHEN w.window_end IS DISTINCT FROM timezone('UTC', s.window_end)
+              OR w.vwap IS DISTINCT FROM s.vwap OR w.volume IS DISTINCT FROM s.volume
+              OR w.trade_count IS DISTINCT FROM s.trade_count OR w.open IS DISTINCT FROM s.open
+              OR w.high IS DISTINCT FROM s.high OR w.low IS DISTINCT FROM s.low
+              OR w.close IS DISTINCT FROM s.close THEN 'update'
+            ELSE 'same' END AS action
+FROM winners w LEFT JOIN candle_store s
+  ON w.symbol = s.symbol AND w.window_start = timezone('UTC', s.window_start)
+"""
+
+UPSERT_CANDLES_SQL = _DECODED_CANDLES + """
+SELECT symbol, window_start, window_end, vwap, volume, trade_count, open, high, low, close,
+       CAST(window_start AS DATE) AS window_date
+FROM winners
+UNION ALL
+SELECT s.symbol, timezone('UTC', s.window_start), timezone('UTC', s.window_end), s.vwap, s.volume,
+       s.trade_count, s.open, s.high, s.low, s.close, s.window_date
+FROM candle_store s ANTI JOIN winners w
+  ON s.symbol = w.symbol AND timezone('UTC', s.window_start) = w.window_start
+"""
