@@ -76,7 +76,12 @@ def scan(
     # One non-null series key: a struct compares null fields as equal, so
     # the join below is a plain equi-join that reuses the window's exchange.
     series = F.struct(*keys) if keys else F.lit(0)
-    staged = df.withColumn("__series", series).withColumn("__chunk", chunk)
+    # The key columns travel inside the struct only, so the carry branch
+    # below needs the same columns as the row branch whenever every other
+    # column feeds the scan, and Spark reuses the exchange instead of reading
+    # and deduplicating the input twice.
+    payload = [c for c in df.columns if c not in keys]
+    staged = df.select(series.alias("__series"), chunk.alias("__chunk"), *payload)
     part = ["__series", "__chunk"]
     if dedup:
         # Copies agree in every column: a hash distinct drops them, and the
@@ -133,4 +138,5 @@ def scan(
             out.append(F.coalesce(within, carried).getField("v").alias(name))
         else:
             out.append(_combine(kind, carried, within).alias(name))
-    return joined.select(*df.columns, *out)
+    restored = {k: F.col("__series").getField(k).alias(k) for k in keys}
+    return joined.select(*[restored.get(c, F.col(c)) for c in df.columns], *out)
