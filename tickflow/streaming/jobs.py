@@ -326,6 +326,7 @@ def run_store_candle_log(
     checkpoint: str,
     trigger: dict = AVAILABLE_NOW,
     sink: str = "tickflow-store",
+    counts: str | None = None,
 ) -> StreamingQuery:
     """Validate candle messages and upsert the newest per key into the table.
 
@@ -334,7 +335,8 @@ def run_store_candle_log(
     per key; the winners are upserted, rewriting only touched dates.  The
     checkpoint commits the batch's offsets after the write, and the upsert
     is idempotent, so a replay is harmless.  Each flush is recorded (rows,
-    duration, success, error text) like the service's write log.
+    duration, success, error text) like the service's write log, and, with
+    ``counts``, the batch's consumed and rejected message counts.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = CL.decode_candle_messages(batch).persist()
@@ -348,6 +350,15 @@ def run_store_candle_log(
                 dead_letter,
                 batch_id,
             )
+            if counts:
+                _write_batch(
+                    decoded.agg(
+                        F.count(F.lit(1)).alias("consumed"),
+                        F.count_if(F.col("status") == "rejected").alias("rejected"),
+                    ),
+                    counts,
+                    batch_id,
+                )
             accepted = CL.accepted_candles(decoded).select("partition", "offset", *CANDLE_COLUMNS)
             winners = CL.latest_per_key(accepted, count_versions=False).select(*CANDLE_COLUMNS)
             rows = ST.upsert_candle_table(spark, winners, table)
@@ -380,7 +391,13 @@ def store_candle_log(spark: SparkSession, root: str) -> DataFrame:
     table = _seeded_table(spark, root, work)
     log = read_table_stream(spark, root, "candle_log", max_files_per_trigger=1)
     run_store_candle_log(
-        spark, log, table, f"{work}/dead_letter", f"{work}/flushes", f"{work}/checkpoint"
+        spark,
+        log,
+        table,
+        f"{work}/dead_letter",
+        f"{work}/flushes",
+        f"{work}/checkpoint",
+        counts=f"{work}/counts",
     )
     return ST.read_candle_table(spark, table)
 
