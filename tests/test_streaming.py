@@ -87,7 +87,8 @@ def test_candle_log_replay_is_harmless(spark, scratch):
         stored = ST.read_candle_table(spark, table).collect()
         assert [(r.symbol, r.close) for r in stored] == [("BTCUSDT", 102.0)]
         flushes = spark.read.parquet(str(scratch / f"flushes{run}")).collect()
-        assert [(r.ok, r.row_count) for r in flushes] == [(True, 1)]
+        # the replay finds the same log position already stored and writes nothing
+        assert [(r.ok, r.row_count) for r in flushes] == [(True, 1 if run == 0 else 0)]
     dead = spark.read.parquet(str(scratch / "dead")).collect()
     assert {(r.offset, r.reason) for r in dead} == {(12, "invalid_json")}
 
@@ -125,3 +126,26 @@ def test_bounded_dedup_counts_copies_once(spark, scratch):
     )
     counts = {r.status: r.frames for r in spark.read.parquet(str(scratch / "counts")).collect()}
     assert counts == {"accepted": 2}
+
+
+def test_store_keeps_highest_offset_across_micro_batches(spark, scratch):
+    from tickflow.operators import store as ST
+    from tickflow.sources.tables import CANDLE_TABLE
+
+    table = str(scratch / "table")
+    ST.create_candle_table(spark, table, seed=spark.createDataFrame([], CANDLE_TABLE))
+
+    def message(close):
+        return (
+            '{"symbol":"X","window_start":"2024-01-01 00:00:00","window_end":"2024-01-01 00:00:10",'
+            f'"vwap":1.0,"volume":1.0,"trade_count":1,"open":1.0,"high":9.0,"low":0.5,"close":{close}}}'
+        ).encode()
+
+    ts = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    # the newest version (offset 20, partition 1) arrives in the first file,
+    # an older one (offset 5, partition 3) in the second
+    spark.createDataFrame([(1, 20, ts, None, message(2.0))], MESSAGE_LOG).write.parquet(str(scratch / "log" / "a"))
+    spark.createDataFrame([(3, 5, ts, None, message(3.0))], MESSAGE_LOG).write.parquet(str(scratch / "log" / "b"))
+    stream = spark.readStream.schema(MESSAGE_LOG).option("maxFilesPerTrigger", 1).parquet(str(scratch / "log" / "*"))
+    S.run_store_candle_log(spark, stream, table, str(scratch / "dead"), str(scratch / "fl"), str(scratch / "ck"))
+    assert [r.close for r in ST.read_candle_table(spark, table).collect()] == [2.0]

@@ -327,17 +327,23 @@ def run_store_candle_log(
     trigger: dict = AVAILABLE_NOW,
     sink: str = "tickflow-store",
     counts: str | None = None,
+    versions: str | None = None,
 ) -> StreamingQuery:
     """Validate candle messages and upsert the newest per key into the table.
 
     Per micro-batch: rejected messages go to the dead letter with reason
     and field; among accepted ones the highest offset (then partition) wins
-    per key; the winners are upserted, rewriting only touched dates.  The
+    per key; a winner is upserted only when it is newer than the log
+    position stored for its key (kept in ``versions``, by default next to
+    the table), so the rule also holds across micro-batches; only touched
+    dates are rewritten.  The
     checkpoint commits the batch's offsets after the write, and the upsert
     is idempotent, so a replay is harmless.  Each flush is recorded (rows,
     duration, success, error text) like the service's write log, and, with
     ``counts``, the batch's consumed and rejected message counts.
     """
+    versions = versions or table.rstrip("/") + "_versions"
+
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = CL.decode_candle_messages(batch).persist()
         started = time.monotonic()
@@ -360,8 +366,8 @@ def run_store_candle_log(
                     batch_id,
                 )
             accepted = CL.accepted_candles(decoded).select("partition", "offset", *CANDLE_COLUMNS)
-            winners = CL.latest_per_key(accepted, count_versions=False).select(*CANDLE_COLUMNS)
-            rows = ST.upsert_candle_table(spark, winners, table)
+            winners = CL.latest_per_key(accepted, count_versions=False)
+            rows = ST.upsert_versioned(spark, winners, table, versions)
         except Exception as exc:
             ok, error = False, str(exc)[:1000]
             raise
