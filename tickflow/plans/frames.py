@@ -65,7 +65,7 @@ def frame_throughput_per_minute(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def accepted_frame_trades(spark: SparkSession, root: str, extra: list[str] | None = None) -> DataFrame:
+def _accepted_frame_trades(spark: SparkSession, root: str, extra: list[str] | None = None) -> DataFrame:
     """Distinct accepted frames as typed trades (plus ``extra`` frame columns)."""
     extra = extra or []
     classified = _classified(spark, root, ["source", "seq", *extra, "value"])
@@ -75,7 +75,7 @@ def accepted_frame_trades(spark: SparkSession, root: str, extra: list[str] | Non
 
 def encode_trades(spark: SparkSession, root: str) -> DataFrame:
     """Each accepted frame's trade as a proto3 ``Trade`` message: source, seq, value."""
-    trades = accepted_frame_trades(spark, root)
+    trades = _accepted_frame_trades(spark, root)
     return trades.select("source", "seq", encode_trade_columns(*TRADE_COLUMNS).alias("value"))
 
 
@@ -85,7 +85,7 @@ def candles_from_frames(spark: SparkSession, root: str) -> DataFrame:
     Open and close follow (trade_time, agg_trade_id), ties broken by
     (received_at, source, seq).
     """
-    trades = accepted_frame_trades(spark, root, extra=["received_at"])
+    trades = _accepted_frame_trades(spark, root, extra=["received_at"])
     return C.candles(
         trades,
         10 * C.SECOND_MS,
