@@ -8,11 +8,12 @@ import math
 import duckdb
 import pytest
 
-from tickflow.plans import health, market, store
+from tickflow.plans import frames, health, market, store
+from tickflow.streaming import jobs as streams
 from tickflow.plans.oracles import oracle_queries
 
-MODULES = [market, health, store]
-TABLES = ["candle_store", "flush_log", "connection_events", "metric_samples", "candle_log"]
+MODULES = [market, health, store, frames, streams]
+TABLES = ["candle_store", "flush_log", "connection_events", "metric_samples", "candle_log", "feed_frames"]
 
 
 def _job(name):

@@ -8,6 +8,7 @@ state, have no entry.
 
 from __future__ import annotations
 
+from tickflow.plans import frames as FR
 from tickflow.plans import health as H
 from tickflow.plans import market as M
 from tickflow.plans import store as ST
@@ -53,4 +54,9 @@ def oracle_queries() -> dict[str, str]:
         "validate_candle_laws": ST.VALIDATE_CANDLE_LAWS_SQL,
         "candle_store_changes": ST.CANDLE_STORE_CHANGES_SQL,
         "upsert_candles": ST.UPSERT_CANDLES_SQL,
+        "parse_frames": FR.PARSE_FRAMES_SQL,
+        "frame_rejects": FR.FRAME_REJECTS_SQL,
+        "frame_status_counts": FR.FRAME_STATUS_COUNTS_SQL,
+        "stream_frame_status_counts": FR.FRAME_STATUS_COUNTS_SQL,
+        "frame_throughput_per_minute": FR.FRAME_THROUGHPUT_PER_MINUTE_SQL,
     }
