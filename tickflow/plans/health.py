@@ -482,3 +482,31 @@ SELECT instance, stat, ts, value,
 FROM l
 """
 )
+
+
+def _service_counters_sql() -> str:
+    from tickflow.plans.frames import _CLASSIFIED_FRAMES
+    from tickflow.plans.store import _DECODED_CANDLES
+
+    frames_part = _CLASSIFIED_FRAMES + """
+SELECT 'frames_' || s.status AS counter, count(c.status) AS value
+FROM (VALUES ('accepted'), ('ignored'), ('rejected')) s(status)
+LEFT JOIN classified c ON c.status = s.status GROUP BY s.status
+"""
+    candles_part = _DECODED_CANDLES + """
+SELECT 'messages_consumed' AS counter, count(*) AS value FROM decoded
+UNION ALL SELECT 'messages_rejected', count(*) FILTER (WHERE status = 'rejected') FROM decoded
+"""
+    flushes_part = """
+SELECT 'batches_flushed' AS counter, count(*) FILTER (WHERE ok) AS value FROM (SELECT DISTINCT * FROM flush_log)
+UNION ALL SELECT 'flush_errors', count(*) FILTER (WHERE NOT ok) FROM (SELECT DISTINCT * FROM flush_log)
+UNION ALL SELECT 'rows_committed', coalesce(sum(row_count) FILTER (WHERE ok), 0) FROM (SELECT DISTINCT * FROM flush_log)
+"""
+    return (
+        f"SELECT counter, CAST(value AS BIGINT) AS value FROM ({frames_part}) "
+        f"UNION ALL SELECT counter, CAST(value AS BIGINT) FROM ({candles_part}) "
+        f"UNION ALL SELECT counter, CAST(value AS BIGINT) FROM ({flushes_part})"
+    )
+
+
+SERVICE_COUNTERS_SQL = _service_counters_sql()

@@ -59,4 +59,7 @@ def oracle_queries() -> dict[str, str]:
         "frame_status_counts": FR.FRAME_STATUS_COUNTS_SQL,
         "stream_frame_status_counts": FR.FRAME_STATUS_COUNTS_SQL,
         "frame_throughput_per_minute": FR.FRAME_THROUGHPUT_PER_MINUTE_SQL,
+        "service_counters": H.SERVICE_COUNTERS_SQL,
+        "rebuild_store_dates": ST.REBUILD_STORE_DATES_SQL,
+        "store_candle_log": ST.UPSERT_CANDLES_SQL,
     }

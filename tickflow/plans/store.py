@@ -260,3 +260,14 @@ SELECT s.symbol, timezone('UTC', s.window_start), timezone('UTC', s.window_end),
 FROM candle_store s ANTI JOIN winners w
   ON s.symbol = w.symbol AND timezone('UTC', s.window_start) = w.window_start
 """
+
+REBUILD_STORE_DATES_SQL = _DECODED_CANDLES + """
+SELECT symbol, window_start, window_end, vwap, volume, trade_count, open, high, low, close,
+       CAST(window_start AS DATE) AS window_date
+FROM winners
+UNION ALL
+SELECT s.symbol, timezone('UTC', s.window_start), timezone('UTC', s.window_end), s.vwap, s.volume,
+       s.trade_count, s.open, s.high, s.low, s.close, s.window_date
+FROM candle_store s
+WHERE s.window_date NOT IN (SELECT DISTINCT CAST(window_start AS DATE) FROM winners)
+"""
