@@ -272,21 +272,37 @@ GROUP BY sink, minute
 
 FLUSH_LATENCY_HISTOGRAM_SQL = """
 WITH d AS (SELECT DISTINCT sink, batch_seq, duration_s FROM flush_log WHERE ok AND duration_s IS NOT NULL),
-b AS (SELECT * FROM (VALUES ('0.001', 0.001), ('0.005', 0.005), ('0.01', 0.01), ('0.025', 0.025),
-      ('0.05', 0.05), ('0.1', 0.1), ('0.25', 0.25), ('0.5', 0.5), ('1', 1.0), ('2.5', 2.5),
-      ('+Inf', 'inf'::DOUBLE)) t(le, bound))
-SELECT d.sink, b.le, count(*) FILTER (WHERE d.duration_s <= b.bound) AS count,
-       sum(d.duration_s) AS sum_s, count(*) AS total
-FROM d CROSS JOIN b GROUP BY d.sink, b.le
+a AS (
+  SELECT sink,
+         count(*) FILTER (WHERE duration_s <= 0.001) AS "0.001",
+         count(*) FILTER (WHERE duration_s <= 0.005) AS "0.005",
+         count(*) FILTER (WHERE duration_s <= 0.01) AS "0.01",
+         count(*) FILTER (WHERE duration_s <= 0.025) AS "0.025",
+         count(*) FILTER (WHERE duration_s <= 0.05) AS "0.05",
+         count(*) FILTER (WHERE duration_s <= 0.1) AS "0.1",
+         count(*) FILTER (WHERE duration_s <= 0.25) AS "0.25",
+         count(*) FILTER (WHERE duration_s <= 0.5) AS "0.5",
+         count(*) FILTER (WHERE duration_s <= 1.0) AS "1",
+         count(*) FILTER (WHERE duration_s <= 2.5) AS "2.5",
+         count(*) AS "+Inf",
+         sum(duration_s) AS sum_s, count(*) AS total
+  FROM d GROUP BY sink
+)
+SELECT sink, le, count, sum_s, total FROM (
+  UNPIVOT a ON "0.001", "0.005", "0.01", "0.025", "0.05", "0.1", "0.25", "0.5", "1", "2.5", "+Inf"
+  INTO NAME le VALUE count
+)
 """
 
 FLUSH_DURATION_PERCENTILES_SQL = """
 WITH d AS (SELECT DISTINCT sink, batch_seq, duration_s FROM flush_log WHERE ok AND duration_s IS NOT NULL),
 r AS (SELECT sink, duration_s, row_number() OVER (PARTITION BY sink ORDER BY duration_s) AS rn,
-             count(*) OVER (PARTITION BY sink) AS n FROM d),
-q AS (SELECT unnest([0.5::DOUBLE, 0.95::DOUBLE, 0.99::DOUBLE]) AS quantile)
-SELECT r.sink, q.quantile, r.duration_s AS value, r.n
-FROM r CROSS JOIN q WHERE r.rn = ceil(CAST(q.quantile AS DECIMAL(10, 4)) * r.n)
+             count(*) OVER (PARTITION BY sink) AS n FROM d)
+SELECT sink, 0.5::DOUBLE AS quantile, duration_s AS value, n FROM r WHERE rn = ceil(0.5 * n)
+UNION ALL
+SELECT sink, 0.95::DOUBLE, duration_s, n FROM r WHERE rn = ceil(CAST(0.95 AS DECIMAL(10, 4)) * n)
+UNION ALL
+SELECT sink, 0.99::DOUBLE, duration_s, n FROM r WHERE rn = ceil(CAST(0.99 AS DECIMAL(10, 4)) * n)
 """
 
 CONNECTION_ERROR_MESSAGES_SQL = """
@@ -444,11 +460,13 @@ FLUSH_LATENCY_QUANTILES_SQL = (
     + """)),
 c AS (SELECT instance, t, max(rate) FILTER (WHERE le = '+Inf') AS total FROM r
       GROUP BY instance, t HAVING count(*) = 11),
-q AS (SELECT unnest([0.5::DOUBLE, 0.95::DOUBLE, 0.99::DOUBLE]) AS quantile),
-x AS (SELECT r.instance, r.t, q.quantile, r.le_num, r.rate, c.total, q.quantile * c.total AS rank,
-             coalesce(lag(r.le_num) OVER w, 0) AS b0, coalesce(lag(r.rate) OVER w, 0) AS c0
-      FROM r JOIN c ON r.instance = c.instance AND r.t = c.t CROSS JOIN q
-      WINDOW w AS (PARTITION BY r.instance, r.t, q.quantile ORDER BY r.le_num)),
+rq AS (SELECT r.instance, r.t, r.le_num, r.rate, c.total,
+             unnest([0.5::DOUBLE, 0.95::DOUBLE, 0.99::DOUBLE]) AS quantile
+      FROM r JOIN c ON r.instance = c.instance AND r.t = c.t),
+x AS (SELECT instance, t, quantile, le_num, rate, total, quantile * total AS rank,
+             coalesce(lag(le_num) OVER w, 0) AS b0, coalesce(lag(rate) OVER w, 0) AS c0
+      FROM rq
+      WINDOW w AS (PARTITION BY instance, t, quantile ORDER BY le_num)),
 f AS (SELECT instance, t, quantile, any_value(total) AS total,
              arg_min(struct_pack(le_num := le_num, rate := rate, b0 := b0, c0 := c0, rank := rank), le_num)
                FILTER (WHERE rate >= rank) AS h
