@@ -339,3 +339,81 @@ def test_frame_trades_match_plain_python(spark, data_dir, scale):
         assert _same(r.open, items[0][1]) and _same(r.close, items[-1][1])
         volume = sum(q for _, _, q in items)
         assert _same(r.volume, volume)
+
+
+def test_candle_messages_round_trip_on_sample(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tickflow.operators import candle_log as CL
+
+    root = str(data_dir / "sf0.01")
+    candles = PT.candles_10s(spark, root)
+    messages = PT.encode_candle_log(spark, root).select(
+        F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+        F.col("value").cast("binary").alias("value"),
+    )
+    decoded = CL.decode_candle_messages(messages)
+    back = CL.accepted_candles(decoded).select(*CANDLE_KEYS)
+    kept = candles.where(~F.isnan("vwap"))
+    assert back.exceptAll(kept).count() == 0 and kept.exceptAll(back).count() == 0
+    assert CL.rejected_candles(decoded).count() == candles.where(F.isnan("vwap")).count()
+
+
+def test_approx_flush_quantiles_within_bound_on_sample(spark, data_dir):
+    from tickflow.plans import health as PH
+
+    rows = pq.read_table(data_dir / "sf0.1" / "flush_log.parquet").to_pylist()
+    per_sink = defaultdict(dict)
+    for r in rows:
+        if r["ok"] and r["duration_s"] is not None:
+            per_sink[r["sink"]][r["batch_seq"]] = r["duration_s"]
+    for r in PH.flush_duration_quantiles_approx(spark, str(data_dir / "sf0.1")).collect():
+        values = sorted(per_sink[r.sink].values())
+        n = len(values)
+        rank = sum(1 for v in values if v <= r.value)
+        assert r.n == n and values[0] <= r.value <= values[-1]
+        assert abs(rank - r.quantile * n) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_frames_to_store_matches_plain_python(spark, data_dir, scale):
+    from tickflow.streaming import jobs as S
+
+    rows = {}
+    for row in pq.read_table(data_dir / scale / "feed_frames.parquet").to_pylist():
+        rows[(row["source"], row["seq"])] = row
+    trades = []
+    for (source, seq), row in rows.items():
+        status, f = _classify(row["value"])
+        if status == "accepted" and INT64[0] // 1000 <= f["T"] <= INT64[1] // 1000:
+            trades.append(((row["received_at"], source, seq), f))
+    # one micro-batch: every trade counts; the final watermark closes windows
+    watermark = max(f["T"] for _, f in trades) - 5_000
+    groups = defaultdict(list)
+    for key, f in trades:
+        start = f["T"] - f["T"] % 10_000
+        if start + 10_000 <= watermark:
+            groups[(f["s"], start)].append((key, f["p"], f["q"]))
+    want = {}
+    for (symbol, start), items in groups.items():
+        items.sort(key=lambda x: x[0])
+        volume = sum(q for _, _, q in items)
+        if volume == 0 or math.isnan(volume):
+            continue
+        vwap = sum(p * q for _, p, q in items) / volume
+        if math.isnan(vwap):
+            continue
+        want[(symbol, start)] = (len(items), items[0][1], items[-1][1])
+    stored = {}
+    for r in pq.read_table(data_dir / scale / "candle_store.parquet").to_pylist():
+        key = (r["symbol"], round(r["window_start"].timestamp() * 1000))
+        stored[key] = (r["trade_count"], r["open"], r["close"])
+    stored.update(want)
+    got = {}
+    for r in S.frames_to_store(spark, str(data_dir / scale)).collect():
+        got[(r.symbol, round(r.window_start.replace(tzinfo=timezone.utc).timestamp() * 1000))] = (
+            r.trade_count, r.open, r.close,
+        )
+    assert set(got) == set(stored)
+    for k, v in stored.items():
+        assert got[k][0] == v[0] and _same(got[k][1], v[1]) and _same(got[k][2], v[2]), k
