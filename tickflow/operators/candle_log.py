@@ -21,7 +21,6 @@ from tickflow.functions.time import format_utc_millis, parse_utc_datetime
 from tickflow.sources.tables import CANDLE_COLUMNS
 
 STRING_KEYS = ["symbol", "window_start", "window_end"]
-NUMBER_KEYS = ["vwap", "volume", "trade_count", "open", "high", "low", "close"]
 DOUBLE_KEYS = ["vwap", "volume", "open", "high", "low", "close"]
 
 
