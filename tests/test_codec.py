@@ -155,3 +155,27 @@ def test_udfs_round_trip_in_spark(spark):
         for name, v in zip(TRADE_COLUMNS, want):
             g = got[name]
             assert (math.isnan(v) and math.isnan(g)) if isinstance(v, float) and math.isnan(v) else g == v
+
+
+def test_compiled_and_plain_readers_agree_on_odd_records():
+    from tickflow.functions.protobuf import _record_decoder
+
+    compiled = _record_decoder()
+    samples = [
+        bytes.fromhex(BASE_HEX),
+        bytes.fromhex(BASE_HEX)[:-1],
+        b"",
+        b"\x0e",
+        b"\x0a\x02\xff\xfe",
+        b"\x58\x05" + b"\x08\x07" + bytes.fromhex(BASE_HEX),
+        bytes.fromhex(BASE_HEX) + b"\x20\x05",
+        b"\x10" + b"\xff" * 9 + b"\x01",
+    ]
+    for raw in samples:
+        outcomes = []
+        for decode in (compiled, decode_trade):
+            try:
+                outcomes.append(decode(raw))
+            except CorruptRecord:
+                outcomes.append("corrupt")
+        assert outcomes[0] == outcomes[1], raw

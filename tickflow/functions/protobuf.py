@@ -8,8 +8,9 @@ Message fields, by number::
     10 buyer_is_market_maker (bool)
 
 The image has no ``spark-protobuf`` package, so the wire format is read and
-written here in plain Python and applied per Arrow batch through Arrow
-UDFs (Arrow-native): Spark ships only the ``value`` column to the Python worker, keeps the
+written here (reading uses the compiled protobuf runtime when it is
+installed, with a plain-Python reader of the same rules otherwise) and
+applied per Arrow batch through Arrow UDFs (Arrow-native): Spark ships only the ``value`` column to the Python worker, keeps the
 other columns in the JVM, and partitions the work like any other projection.
 On a cluster that has ``spark-protobuf``, ``from_protobuf`` / ``to_protobuf``
 with a descriptor file does the same in the JVM.
@@ -124,46 +125,98 @@ def _skip_value(buf: bytes, i: int, n: int, wire: int, number: int) -> int:
 
 
 def decode_trade(buf: bytes) -> tuple:
-    """Decode one ``Trade`` message into a tuple in ``TRADE_COLUMNS`` order."""
-    values = list(_DEFAULTS)
+    """Decode one ``Trade`` message into a tuple in ``TRADE_COLUMNS`` order.
+
+    A single pass over the bytes with varints read inline: this loop runs
+    once per trade-log record, so it avoids per-field function calls.
+    """
+    event_type, event_time, symbol, agg_trade_id = "", 0, "", 0
+    price, quantity, first_id, last_id, trade_time, maker = 0.0, 0.0, 0, 0, 0, False
     n = len(buf)
     i = 0
     while i < n:
-        tag, i = _read_varint(buf, i, n)
-        if tag > 0xFFFFFFFF:
-            raise CorruptRecord("tag out of range")
+        tag = buf[i]
+        i += 1
+        if tag >= 0x80:
+            tag, i = _read_varint(buf, i - 1, n)
+            if tag > 0xFFFFFFFF:
+                raise CorruptRecord("tag out of range")
         number = tag >> 3
         wire = tag & 7
         if number == 0:
             raise CorruptRecord("field number 0")
-        spec = _FIELDS.get(number)
-        if spec is None or spec[1] != wire:
-            if wire == 4:
-                raise CorruptRecord("end group without start")
-            i = _skip_value(buf, i, n, wire, number)
-            continue
-        pos, _, kind = spec
-        if kind == _INT64:
-            raw, i = _read_varint(buf, i, n)
-            values[pos] = raw - (1 << 64) if raw & _SIGN64 else raw
-        elif kind == _BOOL:
-            raw, i = _read_varint(buf, i, n)
-            values[pos] = raw != 0
-        elif kind == _DOUBLE:
+        if wire == 0 and number in (2, 4, 7, 8, 9, 10):
+            if i >= n:
+                raise CorruptRecord("truncated varint")
+            b = buf[i]
+            i += 1
+            if b < 0x80:
+                raw = b
+            else:
+                raw = b & 0x7F
+                shift = 7
+                while True:
+                    if i >= n:
+                        raise CorruptRecord("truncated varint")
+                    b = buf[i]
+                    i += 1
+                    if shift < 64:
+                        raw |= (b & 0x7F) << shift
+                    if b < 0x80:
+                        break
+                    shift += 7
+                    if shift >= 70:
+                        raise CorruptRecord("varint longer than ten bytes")
+                raw &= _MASK64
+            if number == 10:
+                maker = raw != 0
+                continue
+            value = raw - (1 << 64) if raw & _SIGN64 else raw
+            if number == 9:
+                trade_time = value
+            elif number == 4:
+                agg_trade_id = value
+            elif number == 2:
+                event_time = value
+            elif number == 7:
+                first_id = value
+            else:
+                last_id = value
+        elif wire == 1 and (number == 5 or number == 6):
             if i + 8 > n:
                 raise CorruptRecord("truncated double")
-            values[pos] = struct.unpack_from("<d", buf, i)[0]
+            if number == 5:
+                price = struct.unpack_from("<d", buf, i)[0]
+            else:
+                quantity = struct.unpack_from("<d", buf, i)[0]
             i += 8
-        else:
-            length, i = _read_varint(buf, i, n)
+        elif wire == 2 and (number == 1 or number == 3):
+            if i >= n:
+                raise CorruptRecord("truncated varint")
+            length = buf[i]
+            if length < 0x80:
+                i += 1
+            else:
+                length, i = _read_varint(buf, i, n)
             if length > n - i:
                 raise CorruptRecord("length past the end")
             try:
-                values[pos] = bytes(buf[i : i + length]).decode("utf-8")
+                text = bytes(buf[i : i + length]).decode("utf-8")
             except UnicodeDecodeError as exc:
                 raise CorruptRecord("string is not UTF-8") from exc
             i += length
-    return tuple(values)
+            if number == 1:
+                event_type = text
+            else:
+                symbol = text
+        else:
+            if wire == 4:
+                raise CorruptRecord("end group without start")
+            i = _skip_value(buf, i, n, wire, number)
+    return (
+        event_type, event_time, symbol, agg_trade_id, price,
+        quantity, first_id, last_id, trade_time, maker,
+    )
 
 
 def _varint(value: int) -> bytes:
@@ -211,7 +264,75 @@ _ARROW_TYPES = {
 }
 
 
+def _compiled_trade_class():
+    """The ``Trade`` message class of the compiled protobuf runtime, if installed.
+
+    Built from a descriptor in code (no generated module).  Only the
+    compiled ``upb`` backend is used: it reads a record several times faster
+    than ``decode_trade`` and applies the same proto3 rules; without it
+    (or with the slow pure-Python backend) ``decode_trade`` is used.
+    """
+    try:
+        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+        from google.protobuf.internal import api_implementation
+    except ImportError:
+        return None
+    if api_implementation.Type() != "upb":
+        return None
+    proto = descriptor_pb2.FileDescriptorProto(
+        name="tickflow_trade.proto", package="tickflow", syntax="proto3"
+    )
+    message = proto.message_type.add(name="Trade")
+    F_ = descriptor_pb2.FieldDescriptorProto
+    kinds = {
+        T.StringType: F_.TYPE_STRING,
+        T.LongType: F_.TYPE_INT64,
+        T.DoubleType: F_.TYPE_DOUBLE,
+        T.BooleanType: F_.TYPE_BOOL,
+    }
+    for number, (name, dtype) in enumerate(TRADE_FIELDS, start=1):
+        message.field.add(
+            name=name, number=number, type=kinds[type(dtype)], label=F_.LABEL_OPTIONAL
+        )
+    pool = descriptor_pool.DescriptorPool()
+    pool.Add(proto)
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName("tickflow.Trade"))
+
+
+def _record_decoder():
+    """A function bytes -> tuple (raising ``CorruptRecord``), built once per worker task."""
+    cls = _compiled_trade_class()
+    if cls is None:
+        return decode_trade
+    from google.protobuf.message import DecodeError
+
+    def decode(buf: bytes) -> tuple:
+        msg = cls()
+        try:
+            msg.ParseFromString(buf)
+        except DecodeError as exc:
+            raise CorruptRecord(str(exc)) from exc
+        return (
+            msg.event_type,
+            msg.event_time,
+            msg.symbol,
+            msg.agg_trade_id,
+            msg.price,
+            msg.quantity,
+            msg.first_trade_id,
+            msg.last_trade_id,
+            msg.trade_time,
+            msg.buyer_is_market_maker,
+        )
+
+    return decode
+
+
 def _decode_array(values: pa.Array) -> pa.Array:
+    return _decode_values(values, _record_decoder())
+
+
+def _decode_values(values: pa.Array, decode) -> pa.Array:
     columns: list[list] = [[] for _ in range(len(TRADE_FIELDS) + 1)]
     blank = (None,) * len(TRADE_FIELDS)
     for buf in values.to_pylist():
@@ -219,7 +340,7 @@ def _decode_array(values: pa.Array) -> pa.Array:
             row, corrupt = blank, None
         else:
             try:
-                row, corrupt = decode_trade(buf), False
+                row, corrupt = decode(buf), False
             except CorruptRecord:
                 row, corrupt = blank, True
         for col, v in zip(columns, row):
@@ -255,8 +376,9 @@ def decode_trade_batches(df, keep: list[str], value: str = "value"):
     names = [f.name for f in out_schema.fields]
 
     def decode(batches):
+        record = _record_decoder()
         for batch in batches:
-            decoded = _decode_array(batch.column(value))
+            decoded = _decode_values(batch.column(value), record)
             arrays = [batch.column(k) for k in keep]
             arrays += [decoded.field(i) for i in range(decoded.type.num_fields)]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
