@@ -169,3 +169,17 @@ def test_scan_matches_brute_force_with_many_chunks(spark):
             last = v if v is not None else last
             assert got[(k, t)] == (prev, total, last)
             prev = v
+
+
+def test_read_samples_attaches_labels(spark, data_dir):
+    from tickflow.sources.tables import read_samples
+
+    root = str(data_dir / "sf0.001")
+    rows = read_samples(spark, root).select("instance", "le", "labels").collect()
+    assert rows and all(r.labels["instance"] == r.instance for r in rows)
+    assert all(("le" in r.labels) == (r.le is not None) for r in rows)
+    instance = rows[0].instance
+    tagged = read_samples(spark, root, {instance: {"region": "eu", "job": "other"}})
+    tagged = tagged.select("instance", "job", "labels").collect()
+    assert all((r.labels.get("region") == "eu") == (r.instance == instance) for r in tagged)
+    assert all(r.labels["job"] == r.job for r in tagged)

@@ -225,3 +225,49 @@ def work_folder(spark: SparkSession, job: str) -> str:
     """
     root = checkpoint_folder(spark)
     return f"{root.rstrip('/')}/tickflow/{job}/{uuid.uuid4().hex}"
+
+
+def read_samples(
+    spark: SparkSession,
+    root: str,
+    target_labels: dict[str, dict[str, str]] | None = None,
+) -> DataFrame:
+    """Metric samples with their labels gathered in one ``labels`` map.
+
+    The stored label columns (job, service, instance, le when set) form the
+    map; ``target_labels`` adds the labels a scrape configuration attaches
+    to each target (instance -> {label: value}).  The target table comes from
+    configuration, one row per scraped instance, so it is broadcast.
+    """
+    from pyspark.sql import functions as F
+
+    samples = read_table(spark, root, "metric_samples")
+    base = F.map_filter(
+        F.create_map(
+            F.lit("job"), F.col("job"),
+            F.lit("service"), F.col("service"),
+            F.lit("instance"), F.col("instance"),
+            F.lit("le"), F.col("le"),
+        ),
+        lambda k, v: v.isNotNull(),
+    )
+    samples = samples.withColumn("labels", base)
+    if not target_labels:
+        return samples
+    rows = [(instance, labels) for instance, labels in target_labels.items()]
+    targets = spark.createDataFrame(rows, "instance string, target_labels map<string,string>")
+    joined = samples.join(F.broadcast(targets), "instance", "left")
+    return joined.withColumn(
+        "labels",
+        F.when(
+            F.col("target_labels").isNull(), F.col("labels")
+        ).otherwise(
+            # stored labels win over configured ones with the same name
+            F.map_concat(
+                F.map_filter(
+                    "target_labels", lambda k, v: ~F.array_contains(F.map_keys("labels"), k)
+                ),
+                "labels",
+            )
+        ),
+    ).drop("target_labels")
