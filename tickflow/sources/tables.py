@@ -271,3 +271,30 @@ def read_samples(
             )
         ),
     ).drop("target_labels")
+
+
+def write_kafka_stream(
+    records: DataFrame,
+    servers: str,
+    topic: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+):
+    """Append a stream of records (``value`` binary, optional ``key``) to a Kafka topic.
+
+    The trade log is written without a key (the broker spreads records over
+    partitions); the candle log uses the symbol as key, so each symbol keeps
+    to one partition.  Offsets are committed with the checkpoint.  Needs the
+    Kafka connector on the cluster's class path.
+    """
+    columns = [c for c in ("key", "value") if c in records.columns]
+    writer = (
+        records.select(*columns)
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
