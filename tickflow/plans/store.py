@@ -135,7 +135,7 @@ def _ts_ok(col: str) -> str:
     return f"(regexp_full_match({col}, '{_TS_PATTERN}') AND try_cast({col} AS TIMESTAMP) IS NOT NULL)"
 
 
-def _field_checks() -> str:
+def _first_bad_field_sql() -> str:
     checks = []
     for k in CANDLE_COLUMNS:
         if k in _STRING_KEYS:
@@ -169,7 +169,7 @@ g AS (
   FROM f
 ),
 h AS (
-  SELECT *, {_field_checks()} AS bad FROM g
+  SELECT *, {_first_bad_field_sql()} AS bad FROM g
 ),
 d AS (
   SELECT "partition", "offset", text,
