@@ -417,3 +417,16 @@ def test_frames_to_store_matches_plain_python(spark, data_dir, scale):
     assert set(got) == set(stored)
     for k, v in stored.items():
         assert got[k][0] == v[0] and _same(got[k][1], v[1]) and _same(got[k][2], v[2]), k
+
+
+def test_symbol_activity_by_hour_matches_plain_python(spark, data_dir):
+    want = defaultdict(lambda: [0, 0.0, set()])
+    for t in _decoded_trades(data_dir / "sf0.01" / "trade_log.parquet"):
+        key = (t[2], (t[8] % 86_400_000) // 3_600_000)
+        want[key][0] += 1
+        want[key][1] += t[5]
+        want[key][2].add(t[8] // 86_400_000)
+    got = {(r.symbol, r.hour): r for r in PT.symbol_activity_by_hour(spark, str(data_dir / "sf0.01")).collect()}
+    assert set(got) == set(want)
+    for key, (n, volume, days) in want.items():
+        assert got[key].trades == n and _same(got[key].volume, volume) and got[key].days == len(days)

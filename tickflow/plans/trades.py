@@ -122,3 +122,22 @@ def late_trades(spark: SparkSession, root: str) -> DataFrame:
     trades = _trades(spark, root, keep=["timestamp", "partition", "offset"])
     decoded = trades.select("partition", "offset", "timestamp", "symbol", "trade_time")
     return TR.late_trades(materialize(decoded))
+
+
+def symbol_activity_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Trades, volume and notional per symbol and UTC hour of day, over all days.
+
+    Sizes capacity for the busiest symbols and hours.  One hash aggregate on
+    (symbol, hour): a busy symbol spreads over its 24 hours and arrives as
+    partial rows from each task.
+    """
+    trades = _trades(spark, root).select("symbol", "price", "quantity", "trade_time")
+    hour = (F.pmod(F.col("trade_time"), F.lit(86_400_000)) / F.lit(3_600_000)).cast("int")
+    return trades.groupBy("symbol", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.sum("quantity").alias("volume"),
+        F.sum(F.col("price") * F.col("quantity")).alias("notional"),
+        F.countDistinct(
+            (F.col("trade_time") - F.pmod(F.col("trade_time"), F.lit(86_400_000)))
+        ).alias("days"),
+    )
