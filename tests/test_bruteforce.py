@@ -430,3 +430,28 @@ def test_symbol_activity_by_hour_matches_plain_python(spark, data_dir):
     assert set(got) == set(want)
     for key, (n, volume, days) in want.items():
         assert got[key].trades == n and _same(got[key].volume, volume) and got[key].days == len(days)
+
+
+def test_candle_series_filled_matches_plain_python(spark, data_dir):
+    from datetime import datetime as dt_
+
+    from tickflow.plans import market as PM
+
+    root = str(data_dir / "sf0.01")
+    start, end = dt_(2024, 5, 5, 0, 0, tzinfo=timezone.utc), dt_(2024, 5, 5, 2, 0, tzinfo=timezone.utc)
+    rows = [r for r in pq.read_table(data_dir / "sf0.01" / "candle_store.parquet").to_pylist() if r["symbol"] == "KVXUSD"]
+    by_time = {r["window_start"]: r for r in rows}
+    before = [r for r in rows if r["window_start"] < start]
+    last = max(before, key=lambda r: r["window_start"])["close"] if before else None
+    got = PM.candle_series_filled(spark, root, "KVXUSD", start, end).collect()
+    assert len(got) == 2 * 360 + 1
+    from datetime import timedelta
+    for i, r in enumerate(got):
+        t = start + timedelta(seconds=10 * i)
+        assert r.time.replace(tzinfo=timezone.utc) == t
+        if t in by_time:
+            c = by_time[t]
+            last = c["close"]
+            assert (r.filled, r.open, r.close, r.trade_count) == (False, c["open"], c["close"], c["trade_count"])
+        else:
+            assert r.filled and r.close == last and r.open == last and r.volume in (0.0, None) and r.trade_count == 0

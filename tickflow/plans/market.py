@@ -251,3 +251,74 @@ SELECT window_date, count(*) AS candles, count(DISTINCT symbol) AS symbols,
        sum(trade_count) AS trades, sum(volume) AS volume
 FROM candle_store GROUP BY window_date
 """
+
+
+def candle_series_filled(
+    spark: SparkSession,
+    root: str,
+    symbol: str = DEFAULT_SYMBOL,
+    start: datetime = DEFAULT_FROM,
+    end: datetime = DEFAULT_TO,
+    window_s: int = 10,
+) -> DataFrame:
+    """One symbol's candles on a regular axis: every window from start to end.
+
+    A window without a stored candle repeats the last close before it as
+    open, high, low and close, with zero volume and trades (``filled`` is
+    true); before the symbol's first candle the prices stay null.  The last
+    close is carried by a chunked scan (one-day chunks), so a long range
+    does not gather in one task; the candle before ``start`` seeds it.
+    """
+    from tickflow.operators.sequence import scan
+
+    step_us = window_s * 1_000_000
+    first_us = int(start.timestamp()) * 1_000_000 + start.microsecond
+    last_us = int(end.timestamp()) * 1_000_000 + end.microsecond
+    first_us += (-first_us) % step_us
+    count = max(0, (last_us - first_us) // step_us + 1)
+    grid = spark.range(count).select(
+        F.timestamp_micros(F.lit(first_us) + F.col("id") * F.lit(step_us)).alias("time")
+    )
+    stored = candle_range(spark, root, symbol, start, end).select(
+        F.col("window_start").alias("time"), "open", "high", "low", "close", "volume", "trade_count"
+    )
+    store = _store(spark, root)
+    # The symbol's last candle before the range seeds the carried close: it
+    # joins the scan as one extra row and is dropped afterwards.
+    seed = (
+        store.where((F.col("symbol") == F.lit(symbol)) & (F.col("window_start") < instant(start)))
+        .groupBy()
+        .agg(
+            F.max("window_start").alias("time"),
+            F.max_by("close", F.unix_micros("window_start")).alias("close"),
+        )
+        .where(F.col("time").isNotNull())
+        .select(
+            "time",
+            *[F.lit(None).cast("double").alias(c) for c in ("open", "high", "low")],
+            "close",
+            F.lit(None).cast("double").alias("volume"),
+            F.lit(None).cast("long").alias("trade_count"),
+            F.lit(True).alias("__seed"),
+        )
+    )
+    rows = grid.join(stored, "time", "left").withColumn("__seed", F.lit(False))
+    carried = scan(
+        rows.unionByName(seed),
+        keys=[],
+        order=["time"],
+        chunk=F.floor(F.unix_micros("time") / F.lit(86_400_000_000)),
+        specs=[("__last", "last", "close")],
+    ).where(~F.col("__seed"))
+    filled = F.col("close").isNull()
+    price = F.col("__last")
+    return carried.select(
+        "time",
+        F.when(filled, price).otherwise(F.col("open")).alias("open"),
+        F.when(filled, price).otherwise(F.col("high")).alias("high"),
+        F.when(filled, price).otherwise(F.col("low")).alias("low"),
+        F.when(filled, price).otherwise(F.col("close")).alias("close"),
+        F.when(filled, F.lit(0.0)).otherwise(F.col("volume")).alias("volume"),
+        F.when(filled, F.lit(0).cast("long")).otherwise(F.col("trade_count")).alias("trade_count"),
+        filled.alias("filled"),
+    ).orderBy("time")
