@@ -168,8 +168,6 @@ def stream_frame_status_counts(spark: SparkSession, root: str) -> DataFrame:
 # --- frames to the trade log ---------------------------------------------------
 
 TRADE_LOG_OUT = "source string, seq bigint, received_at timestamp, value binary"
-DEAD_LETTER_OUT = "source string, seq bigint, value string, reason string, field string"
-COUNTS_OUT = "status string, frames bigint"
 
 
 def run_ingest_frames(
