@@ -35,7 +35,7 @@ def connection_state(events: DataFrame) -> DataFrame:
             ("__state", "last", _state_change()),
             ("__opens", "sum", F.when(F.col("event") == "open", F.lit(1)).otherwise(F.lit(0))),
         ],
-        dedup=["seq"],
+        drop_copies=True,
     )
     return rows.select(
         "source",
@@ -86,7 +86,7 @@ def connection_uptime(events: DataFrame, until: datetime) -> DataFrame:
         chunk=F.floor(F.col("seq") / F.lit(SEQ_CHUNK)),
         specs=[("__before", "last", _state_change()), ("__prev_ts", "prev", "ts")],
         inclusive=False,
-        dedup=["seq"],
+        drop_copies=True,
     )
     before = F.coalesce("__before", F.lit(0))
     span_us = F.unix_micros("ts") - F.unix_micros("__prev_ts")

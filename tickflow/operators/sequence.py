@@ -61,7 +61,7 @@ def scan(
     chunk: Column,
     specs: Sequence[tuple[str, str, Column | str]],
     inclusive: bool = True,
-    dedup: Sequence[str] | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add one column per ``(name, kind, column)`` spec: an ordered scan per series.
 
@@ -83,7 +83,7 @@ def scan(
     payload = [c for c in df.columns if c not in keys]
     staged = df.select(series.alias("__series"), chunk.alias("__chunk"), *payload)
     part = ["__series", "__chunk"]
-    if dedup:
+    if drop_copies:
         # Copies agree in every column: a hash distinct drops them, and the
         # exchange on (series, chunk) already clusters every copy together.
         staged = staged.repartition(*part).distinct()
