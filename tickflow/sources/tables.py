@@ -139,8 +139,13 @@ def spread(df: DataFrame) -> DataFrame:
     redistributed round-robin; large inputs already have enough splits and
     are left alone, so no extra shuffle is added at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's split.
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
 
