@@ -322,3 +322,33 @@ def candle_series_filled(
         F.when(filled, F.lit(0).cast("long")).otherwise(F.col("trade_count")).alias("trade_count"),
         filled.alias("filled"),
     ).orderBy("time")
+
+CANDLE_SERIES_FILLED_SQL = f"""
+WITH grid AS (
+  SELECT unnest(generate_series(TIMESTAMP '2024-05-05 00:00:00', TIMESTAMP '2024-05-06 00:00:00',
+                                INTERVAL 10 SECOND)) AS time
+),
+stored AS (
+  SELECT timezone('UTC', window_start) AS time, open, high, low, close, volume, trade_count
+  FROM candle_store WHERE {_RANGE_FILTER}
+),
+seed AS (
+  SELECT arg_max(close, window_start) AS close FROM candle_store
+  WHERE symbol = 'KVXUSD' AND window_start < TIMESTAMPTZ '2024-05-05 00:00:00+00'
+),
+joined AS (
+  SELECT g.time, s.open, s.high, s.low, s.close, s.volume, s.trade_count,
+         coalesce(last_value(s.close IGNORE NULLS) OVER (ORDER BY g.time
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), (SELECT close FROM seed)) AS carried
+  FROM grid g LEFT JOIN stored s ON g.time = s.time
+)
+SELECT time,
+       CASE WHEN close IS NULL THEN carried ELSE open END AS open,
+       CASE WHEN close IS NULL THEN carried ELSE high END AS high,
+       CASE WHEN close IS NULL THEN carried ELSE low END AS low,
+       CASE WHEN close IS NULL THEN carried ELSE close END AS close,
+       CASE WHEN close IS NULL THEN 0.0 ELSE volume END AS volume,
+       CASE WHEN close IS NULL THEN 0 ELSE trade_count END AS trade_count,
+       close IS NULL AS filled
+FROM joined ORDER BY time
+"""

@@ -30,6 +30,7 @@ def oracle_queries() -> dict[str, str]:
         "rollup_store_1h": M.ROLLUP_STORE_1H_SQL,
         "missing_windows": M.MISSING_WINDOWS_SQL,
         "store_partition_summary": M.STORE_PARTITION_SUMMARY_SQL,
+        "candle_series_filled": M.CANDLE_SERIES_FILLED_SQL,
         "flush_errors_by_reason": H.FLUSH_ERRORS_BY_REASON_SQL,
         "flush_throughput_per_minute": H.FLUSH_THROUGHPUT_PER_MINUTE_SQL,
         "flush_latency_histogram": H.FLUSH_LATENCY_HISTOGRAM_SQL,
