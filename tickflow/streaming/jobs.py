@@ -47,9 +47,11 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless the session chose a provider.
 
-    Deduplication keys and open windows for many symbols outgrow executor
-    memory in the default in-memory provider; RocksDB keeps them on local
-    disk and snapshots them to the checkpoint.  The provider is fixed when a
+    The frame jobs remember every (source, seq) seen, state that grows with
+    the capture and outgrows executor memory in the default in-memory
+    provider; RocksDB keeps it on local disk and snapshots it to the
+    checkpoint.  Jobs whose state is bounded (windows still open under the
+    watermark) keep the session's provider.  The provider is fixed when a
     query first starts on a checkpoint.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -293,7 +295,6 @@ def run_aggregate_trade_log(
 def aggregate_trade_log(spark: SparkSession, root: str) -> DataFrame:
     """Closed 10-second candles a stream over the trade log emits to the candle log."""
     use_utc(spark)
-    use_rocksdb_state(spark)
     work = work_folder(spark, "aggregate_trade_log")
     log = read_table_stream(spark, root, "trade_log", max_files_per_trigger=1)
     run_aggregate_trade_log(
@@ -390,7 +391,6 @@ def _seeded_table(spark: SparkSession, root: str, work: str) -> str:
 def store_candle_log(spark: SparkSession, root: str) -> DataFrame:
     """The candle table after streaming the whole candle log into it."""
     use_utc(spark)
-    use_rocksdb_state(spark)
     work = work_folder(spark, "store_candle_log")
     table = _seeded_table(spark, root, work)
     log = read_table_stream(spark, root, "candle_log", max_files_per_trigger=1)
@@ -573,7 +573,6 @@ def run_candle_delivery_latency(
 def candle_delivery_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per micro-batch and candle: how long after its trades arrived the candle was stored."""
     use_utc(spark)
-    use_rocksdb_state(spark)
     work = work_folder(spark, "candle_delivery_latency")
     log = read_table_stream(spark, root, "trade_log", max_files_per_trigger=1)
     run_candle_delivery_latency(
