@@ -85,7 +85,8 @@ def exact_quantiles(
         chunk=value_bucket(F.col(value)),
         specs=[("__cum", "sum", "__c")],
     )
-    totals = values.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+    # Totals come from the per-value counts, whose exchange Spark reuses.
+    totals = counts.groupBy(group).agg(F.sum("__c").alias("n"))
     qs = F.array(*[F.lit(q).cast("decimal(10,6)") for q in quantiles])
     needed = running.join(totals, group).select(
         group, value, "__cum", "n", F.explode(qs).alias("__q")
