@@ -455,3 +455,36 @@ def test_candle_series_filled_matches_plain_python(spark, data_dir):
             assert (r.filled, r.open, r.close, r.trade_count) == (False, c["open"], c["close"], c["trade_count"])
         else:
             assert r.filled and r.close == last and r.open == last and r.volume in (0.0, None) and r.trade_count == 0
+
+
+def test_arrival_order_candles_match_plain_python(spark, data_dir):
+    groups = defaultdict(list)
+    for rec, t in _log_records(data_dir / "sf0.01" / "trade_log.parquet"):
+        if t is None:
+            continue
+        start = t[8] - t[8] % 10_000
+        groups[(t[2], start)].append(((rec["timestamp"], rec["partition"], rec["offset"]), t[4]))
+    got = {}
+    for r in PT.candles_arrival_order(spark, str(data_dir / "sf0.01")).collect():
+        got[(r.symbol, round(r.window_start.replace(tzinfo=timezone.utc).timestamp() * 1000))] = r
+    assert set(got) == set(groups)
+    for key, items in groups.items():
+        items.sort(key=lambda x: x[0])
+        assert _same(got[key].open, items[0][1]) and _same(got[key].close, items[-1][1])
+
+
+def test_backfill_matches_plain_python(spark, data_dir):
+    from tickflow.plans import store as PS
+
+    root = str(data_dir / "sf0.01")
+    table = {}
+    for r in pq.read_table(data_dir / "sf0.01" / "candle_store.parquet").to_pylist():
+        table[(r["symbol"], round(r["window_start"].timestamp() * 1000))] = r["trade_count"]
+    for r in PT.candles_10s(spark, root).collect():
+        if r.vwap is not None and not math.isnan(r.vwap):
+            table[(r.symbol, round(r.window_start.replace(tzinfo=timezone.utc).timestamp() * 1000))] = r.trade_count
+    got = {}
+    for r in PS.backfill_candles(spark, root).collect():
+        got[(r.symbol, round(r.window_start.replace(tzinfo=timezone.utc).timestamp() * 1000))] = r.trade_count
+        assert r.window_date == r.window_start.date()
+    assert got == table
