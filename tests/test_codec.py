@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import struct
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tickflow.functions.protobuf import (
     CorruptRecord,
+    decode_records,
     decode_trade,
     decode_trade_column,
     encode_trade,
@@ -157,25 +159,21 @@ def test_udfs_round_trip_in_spark(spark):
             assert (math.isnan(v) and math.isnan(g)) if isinstance(v, float) and math.isnan(v) else g == v
 
 
-def test_compiled_and_plain_readers_agree_on_odd_records():
-    from tickflow.functions.protobuf import _record_decoder
-
-    compiled = _record_decoder()
-    samples = [
-        bytes.fromhex(BASE_HEX),
-        bytes.fromhex(BASE_HEX)[:-1],
-        b"",
-        b"\x0e",
-        b"\x0a\x02\xff\xfe",
-        b"\x58\x05" + b"\x08\x07" + bytes.fromhex(BASE_HEX),
-        bytes.fromhex(BASE_HEX) + b"\x20\x05",
-        b"\x10" + b"\xff" * 9 + b"\x01",
+def test_bulk_and_single_readers_agree():
+    good = encode_trade(BASE)
+    wide = encode_trade((*BASE[:1], -5, "ÄÖ", 1 << 62, float("nan"), -0.0, *BASE[6:]))
+    # made-up odd and corrupt records
+    records = [
+        good, None, b"", good[:-1], good + good, b"\x00", b"\x0a\xff", wide, b"\x08" + b"\xff" * 11,
+        b"\x22\x03abc" + good, good + b"\x50\x00", b"\x1a\x02\xff\xfe", b"\x29\x01", b"\x1a\x80\x80\x80\x80\x80\x80\x80\x80\x80\x01",
     ]
-    for raw in samples:
-        outcomes = []
-        for decode in (compiled, decode_trade):
+    for values in (pa.array(records, pa.binary()), pa.array([b"x", *records], pa.binary())[1:], pa.array([], pa.binary())):
+        for record, row in zip(values.to_pylist(), decode_records(values).to_pylist()):
+            if record is None:
+                assert set(row.values()) == {None}
+                continue
             try:
-                outcomes.append(decode(raw))
+                want = (*decode_trade(record), False)
             except CorruptRecord:
-                outcomes.append("corrupt")
-        assert outcomes[0] == outcomes[1], raw
+                want = (*[None] * 10, True)
+            assert repr(tuple(row.values())) == repr(want)

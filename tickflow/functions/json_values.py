@@ -36,8 +36,10 @@ def with_strict_json(df: DataFrame, text: str, out: str) -> DataFrame:
 
     The text is parsed inside ``[text, marker]``.  Trailing characters after
     the first value make that array invalid or cut it short, so only a
-    complete, single JSON value passes.  Blank and null text give null.
+    complete, single JSON value passes.  Blank and null text give null.  Of a
+    repeated key the last value counts.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = f"""try_parse_json(concat('[', {q(text)}, ' ,"{_END_MARK}"]'))"""
     staged = df.selectExpr("*", f"{wrapped} AS __wrapped")
     closed = (

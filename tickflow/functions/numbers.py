@@ -24,9 +24,6 @@ _HEX = r"^\s*([+-]?)0[xX]([0-9a-fA-F]*)(?:\.([0-9a-fA-F]*))?(?:[pP]([+-]?\d+))?"
 _SPECIAL = r"^\s*([+-]?)((?i:infinity|inf|nan))"
 _DECIMAL = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
 
-# Hex fractions beyond 13 digits (52 bits) cannot change a double.
-_MAX_HEX_FRACTION_DIGITS = 13
-
 _INF = "CAST('Infinity' AS DOUBLE)"
 
 
@@ -44,19 +41,28 @@ def with_number_prefix(df: DataFrame, text: str, out: str) -> DataFrame:
         "*",
         f"regexp_extract({t}, r'{_HEX}', 1) AS {hsign}",
         f"regexp_extract({t}, r'{_HEX}', 2) AS {hwhole}",
-        f"substring(regexp_extract({t}, r'{_HEX}', 3), 1, {_MAX_HEX_FRACTION_DIGITS}) AS {hfrac}",
+        f"regexp_extract({t}, r'{_HEX}', 3) AS {hfrac}",
         f"regexp_extract({t}, r'{_HEX}', 4) AS {hexp}",
         f"regexp_extract({t}, r'{_SPECIAL}', 1) AS {ssign}",
         f"lower(regexp_extract({t}, r'{_SPECIAL}', 2)) AS {sword}",
         f"regexp_extract({t}, r'{_DECIMAL}', 1) AS {dec}",
     )
-    whole_v = f"CASE WHEN {hwhole} = '' THEN 0.0D ELSE CAST(conv({hwhole}, 16, 10) AS DOUBLE) END"
-    frac_v = (
-        f"CASE WHEN {hfrac} = '' THEN 0.0D "
-        f"ELSE CAST(conv({hfrac}, 16, 10) AS DOUBLE) / power(16.0D, length({hfrac})) END"
+    # The first 15 significant digits hold more bits than a double.  A 16th
+    # digit of 0 or 1 says whether anything follows, which decides rounding.
+    digits = f"regexp_replace(concat({hwhole}, {hfrac}), '^0+', '')"
+    lead = (
+        f"CASE WHEN length({digits}) > 15 THEN concat(substring({digits}, 1, 15), "
+        f"CASE WHEN rtrim('0', substring({digits}, 16)) = '' THEN '0' ELSE '1' END) ELSE {digits} END"
     )
     exp_v = f"CASE WHEN {hexp} = '' THEN 0.0D ELSE CAST({hexp} AS DOUBLE) END"
-    hex_mag = f"(({whole_v}) + ({frac_v})) * power(2.0D, {exp_v})"
+    scale = f"({exp_v} + 4 * greatest(length({digits}) - 16, 0) - 4 * length({hfrac}))"
+    # Two factors, so that neither leaves the range of a double on its own.
+    half = f"floor(greatest(least({scale}, 9999.0D), -9999.0D) / 2)"
+    rest = f"(greatest(least({scale}, 9999.0D), -9999.0D) - {half})"
+    hex_mag = (
+        f"CASE WHEN {digits} = '' THEN 0.0D ELSE "
+        f"CAST(conv({lead}, 16, 10) AS DOUBLE) * power(2.0D, {half}) * power(2.0D, {rest}) END"
+    )
     hex_v = f"CASE WHEN {hsign} = '-' THEN -({hex_mag}) ELSE {hex_mag} END"
     finite = (
         f"CASE WHEN {hwhole} != '' OR {hfrac} != '' THEN {hex_v} "

@@ -8,10 +8,10 @@ Message fields, by number::
     10 buyer_is_market_maker (bool)
 
 The image has no ``spark-protobuf`` package, so the wire format is read and
-written here (reading uses the compiled protobuf runtime when it is
-installed, with a plain-Python reader of the same rules otherwise) and
-applied per Arrow batch through Arrow UDFs (Arrow-native): Spark ships only the ``value`` column to the Python worker, keeps the
-other columns in the JVM, and partitions the work like any other projection.
+written here, per Arrow batch: Spark ships only the columns a job needs to
+the Python worker and partitions the work like any other projection.  Reading
+goes field by field over all records of a batch at once; only unusual records
+are read one by one.
 On a cluster that has ``spark-protobuf``, ``from_protobuf`` / ``to_protobuf``
 with a descriptor file does the same in the JVM.
 
@@ -27,7 +27,9 @@ from __future__ import annotations
 import struct
 import sys
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -127,8 +129,8 @@ def _skip_value(buf: bytes, i: int, n: int, wire: int, number: int) -> int:
 def decode_trade(buf: bytes) -> tuple:
     """Decode one ``Trade`` message into a tuple in ``TRADE_COLUMNS`` order.
 
-    A single pass over the bytes with varints read inline: this loop runs
-    once per trade-log record, so it avoids per-field function calls.
+    This is the full rule set, for records that ``decode_records`` cannot read
+    in bulk.
     """
     event_type, event_time, symbol, agg_trade_id = "", 0, "", 0
     price, quantity, first_id, last_id, trade_time, maker = 0.0, 0.0, 0, 0, 0, False
@@ -264,98 +266,112 @@ _ARROW_TYPES = {
 }
 
 
-def _compiled_trade_class():
-    """The ``Trade`` message class of the compiled protobuf runtime, if installed.
+class _Batch:
+    """Reads the ordinary records of an Arrow batch field by field, all records at once.
 
-    Built from a descriptor in code (no generated module).  Only the
-    compiled ``upb`` backend is used: it reads a record several times faster
-    than ``decode_trade`` and applies the same proto3 rules; without it
-    (or with the slow pure-Python backend) ``decode_trade`` is used.
+    ``data`` holds the bytes of all records, ``at`` the next unread byte of each
+    and ``end`` its end.  A record that is not plainly a list of known fields,
+    in order, each at most once and in at most eight bytes, is marked ``odd`` and left to
+    ``decode_trade``.
     """
-    try:
-        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
-        from google.protobuf.internal import api_implementation
-    except ImportError:
-        return None
-    if api_implementation.Type() != "upb":
-        return None
-    proto = descriptor_pb2.FileDescriptorProto(
-        name="tickflow_trade.proto", package="tickflow", syntax="proto3"
-    )
-    message = proto.message_type.add(name="Trade")
-    F_ = descriptor_pb2.FieldDescriptorProto
-    kinds = {
-        T.StringType: F_.TYPE_STRING,
-        T.LongType: F_.TYPE_INT64,
-        T.DoubleType: F_.TYPE_DOUBLE,
-        T.BooleanType: F_.TYPE_BOOL,
-    }
-    for number, (name, dtype) in enumerate(TRADE_FIELDS, start=1):
-        message.field.add(
-            name=name, number=number, type=kinds[type(dtype)], label=F_.LABEL_OPTIONAL
-        )
-    pool = descriptor_pool.DescriptorPool()
-    pool.Add(proto)
-    return message_factory.GetMessageClass(pool.FindMessageTypeByName("tickflow.Trade"))
-
-
-def _record_decoder():
-    """A function bytes -> tuple (raising ``CorruptRecord``), built once per worker task."""
-    cls = _compiled_trade_class()
-    if cls is None:
-        return decode_trade
-    from google.protobuf.message import DecodeError
-
-    def decode(buf: bytes) -> tuple:
-        msg = cls()
+
+    def __init__(self, data: np.ndarray, at: np.ndarray, end: np.ndarray):
+        # Padding lets every read run past the last record; ``end`` tells.
+        self.data = np.concatenate([data, np.zeros(16, np.uint8)])
+        self.at, self.end = at.copy(), end
+        self.odd = np.zeros(len(at), bool)
+
+    def words(self, rows: np.ndarray, kind: str) -> np.ndarray:
+        """The next eight bytes of each row as one number."""
+        overlapping = np.ndarray(len(self.data) - 7, kind, self.data, strides=(1,))
+        return overlapping[np.minimum(self.at[rows], len(overlapping) - 1)]
+
+    def varints(self, rows: np.ndarray) -> np.ndarray:
+        word = self.words(rows, "<u8")
+        # The lowest clear top bit marks the last byte.
+        last = ~word & np.uint64(0x8080808080808080)
+        last &= ~last + np.uint64(1)
+        self.odd[rows[last == 0]] = True
+        self.at[rows] += np.frexp(last.astype(np.float64))[1] // 8
+        word &= (last - np.uint64(1)) & np.uint64(0x7F7F7F7F7F7F7F7F)
+        # Close the gaps between the groups of 7, 14 and 28 bits.
+        for gap, low in ((1, 0x007F007F007F007F), (2, 0x00003FFF00003FFF), (4, 0x000000000FFFFFFF)):
+            low = np.uint64(low)
+            word = (word & low) | ((word & ~low) >> np.uint64(gap))
+        return word
+
+    def read(self) -> list[np.ndarray]:
+        """One array per field; strings as pairs (start, length)."""
+        n = len(self.at)
+        kinds = {_STRING: np.int64, _INT64: np.uint64, _DOUBLE: np.float64, _BOOL: bool}
+        fields = [np.zeros((n, 2) if kind == _STRING else n, kinds[kind]) for _, _, kind in _FIELDS.values()]
+        for number, (place, wire, kind) in _FIELDS.items():
+            tags = self.data[np.minimum(self.at, len(self.data) - 1)]
+            rows = np.flatnonzero((tags == (number << 3 | wire)) & (self.at < self.end) & ~self.odd)
+            self.at[rows] += 1
+            if kind == _DOUBLE:
+                fields[place][rows] = self.words(rows, "<f8")
+                self.at[rows] += 8
+                continue
+            value = self.varints(rows)
+            if kind == _STRING:
+                length = np.minimum(value, np.uint64(len(self.data))).astype(np.int64)
+                fields[place][rows] = np.stack([self.at[rows], length], 1)
+                self.at[rows] += length
+            else:
+                fields[place][rows] = value != 0 if kind == _BOOL else value
+        self.odd |= self.at != self.end
+        return fields
+
+    def strings(self, spans: np.ndarray) -> pa.Array:
+        """Texts of (start, length) spans; records with other than ASCII text become odd."""
+        lengths = np.where(self.odd, 0, spans[:, 1])
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        index = np.repeat(spans[:, 0] - offsets[:-1], lengths) + np.arange(offsets[-1])
+        text = self.data[index]
+        if (text >= 0x80).any():
+            self.odd[np.searchsorted(offsets, np.flatnonzero(text >= 0x80), "right") - 1] = True
+            return self.strings(spans)
+        return pa.LargeStringArray.from_buffers(
+            len(spans), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(text)
+        ).cast(pa.string())
+
+
+def decode_records(values: pa.Array) -> pa.Array:
+    """Structs of the ten trade fields and ``corrupt`` for an array of binary records.
+
+    A null record gives nulls, a corrupt one nulls and ``corrupt`` = true.
+    """
+    values = values.cast(pa.large_binary())
+    offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+    data = values.buffers()[2]
+    present = values.is_valid().to_numpy(zero_copy_only=False)
+    batch = _Batch(np.frombuffer(data or b"", np.uint8), offsets[:-1], np.where(present, offsets[1:], offsets[:-1]))
+    fields = batch.read()
+    texts = [batch.strings(f) if f.ndim == 2 else None for f in fields]
+    # A text may have made a record odd after another text was read; odd rows are replaced anyway.
+    rows = np.flatnonzero(batch.odd & present)
+    odd, corrupt = [], np.zeros(len(values), bool)
+    for i in rows.tolist():
         try:
-            msg.ParseFromString(buf)
-        except DecodeError as exc:
-            raise CorruptRecord(str(exc)) from exc
-        return (
-            msg.event_type,
-            msg.event_time,
-            msg.symbol,
-            msg.agg_trade_id,
-            msg.price,
-            msg.quantity,
-            msg.first_trade_id,
-            msg.last_trade_id,
-            msg.trade_time,
-            msg.buyer_is_market_maker,
-        )
-
-    return decode
-
-
-def _decode_array(values: pa.Array) -> pa.Array:
-    return _decode_values(values, _record_decoder())
-
-
-def _decode_values(values: pa.Array, decode) -> pa.Array:
-    columns: list[list] = [[] for _ in range(len(TRADE_FIELDS) + 1)]
-    blank = (None,) * len(TRADE_FIELDS)
-    for buf in values.to_pylist():
-        if buf is None:
-            row, corrupt = blank, None
-        else:
-            try:
-                row, corrupt = decode(buf), False
-            except CorruptRecord:
-                row, corrupt = blank, True
-        for col, v in zip(columns, row):
-            col.append(v)
-        columns[-1].append(corrupt)
-    arrays = [
-        pa.array(col, type=_ARROW_TYPES[type(dtype)])
-        for (_, dtype), col in zip(TRADE_FIELDS, columns)
-    ]
-    arrays.append(pa.array(columns[-1], type=pa.bool_()))
+            odd.append(decode_trade(values[i].as_py()))
+        except CorruptRecord:
+            corrupt[i] = True
+            odd.append(_DEFAULTS)
+    missing = pa.array(corrupt | ~present)
+    arrays = []
+    for k, (_, dtype) in enumerate(TRADE_FIELDS):
+        kind = _ARROW_TYPES[type(dtype)]
+        column = texts[k] if texts[k] is not None else pa.array(fields[k].view(np.int64) if kind == pa.int64() else fields[k], kind)
+        if odd:
+            column = pc.replace_with_mask(column, pa.array(batch.odd & present), pa.array([o[k] for o in odd], kind))
+        arrays.append(pc.if_else(missing, pa.scalar(None, kind), column))
+    arrays.append(pa.array(corrupt, mask=~present))
     return pa.StructArray.from_arrays(arrays, names=[*TRADE_COLUMNS, "corrupt"])
 
 
 # Arrow-native UDFs: NaN prices stay NaN (a pandas round trip would turn them into nulls).
-_decode_udf = F.arrow_udf(_decode_array, DECODED_TYPE)
+_decode_udf = F.arrow_udf(decode_records, DECODED_TYPE)
 
 
 def decode_trade_column(value: Column | str) -> Column:
@@ -376,9 +392,8 @@ def decode_trade_batches(df, keep: list[str], value: str = "value"):
     names = [f.name for f in out_schema.fields]
 
     def decode(batches):
-        record = _record_decoder()
         for batch in batches:
-            decoded = _decode_values(batch.column(value), record)
+            decoded = decode_records(batch.column(value))
             arrays = [batch.column(k) for k in keep]
             arrays += [decoded.field(i) for i in range(decoded.type.num_fields)]
             yield pa.RecordBatch.from_arrays(arrays, names=names)

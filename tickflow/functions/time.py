@@ -24,9 +24,9 @@ def _col(c: Column | str) -> Column:
 
 
 def floor_to(value: Column | str, step: int) -> Column:
-    """Largest multiple of ``step`` that is <= ``value`` (exact, on longs)."""
+    """Largest multiple of ``step`` that is <= ``value`` (exact, on longs); null below the range of a long."""
     v = _col(value)
-    return v - F.pmod(v, F.lit(step))
+    return F.try_subtract(v, F.pmod(v, F.lit(step)))
 
 
 def millis_to_timestamp(millis: Column | str) -> Column:
@@ -49,9 +49,12 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def utc_date_of_millis(millis: Column | str) -> Column:
-    """UTC calendar date of epoch milliseconds."""
-    days = floor_to(_col(millis), MILLIS_PER_DAY) / F.lit(MILLIS_PER_DAY)
-    return F.date_from_unix_date(days.cast("int"))
+    """UTC calendar date of epoch milliseconds; null when outside the timestamp range."""
+    m = _col(millis)
+    days = floor_to(m, MILLIS_PER_DAY) / F.lit(MILLIS_PER_DAY)
+    return F.when(
+        m.between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS), F.date_from_unix_date(days.try_cast("int"))
+    )
 
 
 def utc_date_start(date_col: Column | str) -> Column:
@@ -98,7 +101,7 @@ def format_utc_millis(ts: Column | str) -> Column:
 
 # yyyy-MM-dd HH:mm:ss with an optional fraction of one to six digits.
 UTC_DATETIME_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?$"
+    r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?\z"
 )
 
 

@@ -77,7 +77,7 @@ def candles(
     return agg.select(
         "symbol",
         millis_to_timestamp("__start_ms").alias("window_start"),
-        millis_to_timestamp(F.col("__start_ms") + F.lit(window_ms)).alias("window_end"),
+        millis_to_timestamp(F.try_add("__start_ms", F.lit(window_ms))).alias("window_end"),
         vwap(F.col("__notional"), F.col("volume")).alias("vwap"),
         "volume",
         "trade_count",
@@ -149,7 +149,7 @@ def rollup_candles(stored: DataFrame, window_ms: int = HOUR_MS) -> DataFrame:
     return agg.select(
         "symbol",
         millis_to_timestamp("__start_ms").alias("window_start"),
-        millis_to_timestamp(F.col("__start_ms") + F.lit(window_ms)).alias("window_end"),
+        millis_to_timestamp(F.try_add("__start_ms", F.lit(window_ms))).alias("window_end"),
         vwap(F.col("__notional"), F.col("volume")).alias("vwap"),
         "volume",
         "trade_count",

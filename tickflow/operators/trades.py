@@ -102,8 +102,8 @@ def late_trades(
         specs=[("__m", "max", "trade_time")],
         inclusive=False,
     )
-    end_ms = floor_to(F.col("trade_time"), window_ms) + F.lit(window_ms)
-    watermark_ms = F.col("__m") - F.lit(delay_ms)
+    end_ms = F.try_add(floor_to(F.col("trade_time"), window_ms), F.lit(window_ms))
+    watermark_ms = F.try_subtract(F.col("__m"), F.lit(delay_ms))
     return scanned.where(F.col("__m").isNotNull() & (end_ms <= watermark_ms)).select(
         "partition",
         "offset",
@@ -111,5 +111,5 @@ def late_trades(
         "trade_time",
         millis_to_timestamp(end_ms).alias("window_end"),
         millis_to_timestamp(watermark_ms).alias("watermark"),
-        (F.col("__m") - F.col("trade_time")).alias("behind_ms"),
+        F.try_subtract(F.col("__m"), F.col("trade_time")).alias("behind_ms"),
     )

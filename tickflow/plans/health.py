@@ -17,7 +17,7 @@ from tickflow.operators import flushes as FL
 from tickflow.operators import frames as FR
 from tickflow.operators import metrics as M
 from tickflow.operators.candle_log import decode_candle_messages
-from tickflow.sources.tables import read_table, spread, use_utc
+from tickflow.sources.tables import read_table, use_utc
 
 UTC = timezone.utc
 RATE_START = datetime(2024, 5, 6, 21, 1, tzinfo=UTC)
@@ -226,12 +226,12 @@ def service_counters(spark: SparkSession, root: str) -> DataFrame:
     """
     use_utc(spark)
     frames = read_table(spark, root, "feed_frames").select("source", "seq", "value")
-    frames = FR.classify_frames(spread(frames), keep=["source", "seq", "value"])
+    frames = FR.classify_frames(frames, keep=["source", "seq", "value"])
     frame_counts = FR.distinct_frames(frames.select("source", "seq", "status")).agg(
         *[F.count_if(F.col("status") == s).alias(f"frames_{s}") for s in FR.STATUSES]
     )
     log = read_table(spark, root, "candle_log").select("partition", "offset", "value")
-    candles = decode_candle_messages(spread(log))
+    candles = decode_candle_messages(log)
     candle_counts = candles.agg(
         F.count(F.lit(1)).alias("messages_consumed"),
         F.count_if(F.col("status") == "rejected").alias("messages_rejected"),

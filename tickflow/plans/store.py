@@ -10,17 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from tickflow.functions.time import floor_to
 from tickflow.operators import candle_log as CL
 from tickflow.operators import store as ST
 from tickflow.plans import trades as TP
-from tickflow.sources.tables import CANDLE_COLUMNS, read_table, spread, use_utc, work_folder
+from tickflow.sources.tables import CANDLE_COLUMNS, read_table, use_utc, work_folder
 
 
 def _decoded(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
     use_utc(spark)
     log = read_table(spark, root, "candle_log").select("partition", "offset", "value")
-    return CL.decode_candle_messages(spread(log), keep=keep)
+    return CL.decode_candle_messages(log, keep=keep)
 
 
 def decode_candle_log(spark: SparkSession, root: str) -> DataFrame:
@@ -124,6 +126,41 @@ def candle_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return ST.reconcile(stored, fresh)
 
 
+def stream_consumer_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per log partition and minute, how far the candle writers trail the candle log.
+
+    Values describe the end of the minute.  A lower offset committed later is a
+    replay and changes nothing.  While nothing is written yet, the whole log
+    so far counts as lag.  Records are reduced to one row per partition and
+    minute before the running maxima.
+    """
+    use_utc(spark)
+    none = F.lit(None).cast("bigint")
+    minute = F.timestamp_micros(floor_to(F.unix_micros("at"), 60 * 1_000_000))
+    log = read_table(spark, root, "candle_log").select("partition", F.col("timestamp").alias("at"), "offset", none.alias("last_offset"))
+    commits = read_table(spark, root, "commit_log").select("partition", F.col("ts").alias("at"), none.alias("offset"), "last_offset")
+    minutes = (
+        log.union(commits)
+        .groupBy("partition", minute.alias("minute"))
+        .agg(F.max("offset").alias("high"), F.min("offset").alias("low"), F.max("last_offset").alias("written"))
+    )
+    so_far = Window.partitionBy("partition").orderBy("minute")
+    newest, oldest = F.max("high").over(so_far), F.min("low").over(so_far)
+    return minutes.select(
+        "partition", "minute", newest.alias("newest_offset"), oldest.alias("oldest"), F.max("written").over(so_far).alias("committed_offset")
+    ).select(
+        "partition",
+        "minute",
+        "newest_offset",
+        "committed_offset",
+        F.when(F.col("newest_offset").isNull(), 0)
+        .when(F.col("committed_offset").isNull(), F.col("newest_offset") - F.col("oldest") + 1)
+        .otherwise(F.greatest(F.col("newest_offset") - F.col("committed_offset"), F.lit(0)))
+        .cast("bigint")
+        .alias("lag"),
+    )
+
+
 # --- DuckDB SQL stating what each job returns (tables registered as views by name) ---
 
 _NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"

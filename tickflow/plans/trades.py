@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.time import utc_date_of_millis
+from tickflow.functions.time import floor_to, millis_to_timestamp, utc_date_of_millis
 from tickflow.operators import candles as C
 from tickflow.operators import trades as TR
 from tickflow.operators.candle_log import encode_candles
-from tickflow.sources.tables import materialize, read_table, spread, use_utc
+from tickflow.sources.tables import materialize, read_table, use_utc
 
 TRADE_FIELDS_FOR_CANDLES = ["symbol", "price", "quantity", "trade_time", "agg_trade_id"]
 
@@ -17,7 +17,7 @@ TRADE_FIELDS_FOR_CANDLES = ["symbol", "price", "quantity", "trade_time", "agg_tr
 def _trades(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
     use_utc(spark)
     log = read_table(spark, root, "trade_log").select("partition", "offset", "timestamp", "value")
-    return TR.decode_trade_log(spread(log), keep=keep or [])
+    return TR.decode_trade_log(log, keep=keep or [])
 
 
 def _candles(spark: SparkSession, root: str, window_ms: int) -> DataFrame:
@@ -108,7 +108,7 @@ def trade_log_corrupt(spark: SparkSession, root: str) -> DataFrame:
     """Trade-log records whose non-null value does not decode."""
     use_utc(spark)
     log = read_table(spark, root, "trade_log").select("partition", "offset", "timestamp", "value")
-    return TR.corrupt_records(spread(log))
+    return TR.corrupt_records(log)
 
 
 def repeated_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -141,3 +141,30 @@ def symbol_activity_by_hour(spark: SparkSession, root: str) -> DataFrame:
             (F.col("trade_time") - F.pmod(F.col("trade_time"), F.lit(86_400_000)))
         ).alias("days"),
     )
+
+
+def taker_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Aggressive buying and selling per symbol and 10-second window, to see which side moved the price.
+
+    When the buyer was the market maker, the seller took a waiting order:
+    the trade is a sell.  Any other trade is a buy.
+    """
+    trades = _trades(spark, root).select("symbol", "quantity", "trade_time", "buyer_is_market_maker")
+    start = floor_to(F.col("trade_time"), 10 * C.SECOND_MS)
+    sell = F.col("buyer_is_market_maker")
+    flow = trades.groupBy("symbol", start.alias("start")).agg(
+        F.count_if(~sell).alias("buys"),
+        F.count_if(sell).alias("sells"),
+        F.sum(F.when(~sell, F.col("quantity")).otherwise(0.0)).alias("buy_volume"),
+        F.sum(F.when(sell, F.col("quantity")).otherwise(0.0)).alias("sell_volume"),
+    )
+    both = F.col("buy_volume") + F.col("sell_volume")
+    return flow.select(
+        "symbol",
+        millis_to_timestamp("start").alias("window_start"),
+        "buys",
+        "sells",
+        "buy_volume",
+        "sell_volume",
+        F.when(both != 0, F.col("buy_volume") / both).alias("buy_share"),
+    )

@@ -14,6 +14,7 @@ Tables:
 * ``metric_samples`` - scraped health samples.
 * ``connection_events`` - feed connection open/close/error events.
 * ``flush_log`` - candle-table write batches.
+* ``commit_log`` - log positions that the candle writers have committed.
 """
 
 from __future__ import annotations
@@ -110,6 +111,16 @@ FLUSH_LOG = T.StructType(
     ]
 )
 
+COMMIT_LOG = T.StructType(
+    [
+        T.StructField("sink", T.StringType()),
+        T.StructField("commit_seq", T.LongType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("last_offset", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "feed_frames": FEED_FRAMES,
     "trade_log": MESSAGE_LOG,
@@ -118,6 +129,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "metric_samples": METRIC_SAMPLES,
     "connection_events": CONNECTION_EVENTS,
     "flush_log": FLUSH_LOG,
+    "commit_log": COMMIT_LOG,
 }
 
 
@@ -130,42 +142,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before costly per-row work (parsing, decoding).
-
-    A scan yields one task per file split, and a small file or a single
-    row group gives one task for everything.  When the plan has fewer
-    partitions than the cluster's default parallelism, rows are
-    redistributed round-robin; large inputs already have enough splits and
-    are left alone, so no extra shuffle is added at scale.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's split.
-        return df
-    if partitions < target:
-        return df.repartition(target)
-    return df
-
-
-def read_table_stream(
-    spark: SparkSession,
-    root: str,
-    name: str,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
+def read_table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Streaming read of a table.
 
     A folder table is streamed file by file.  A single-file table is
     streamed from its parent folder with a glob filter, since a file stream
     source takes folders only.
+
+    A micro-batch takes every file there is.  Taken one by one, files that
+    cover the same time span would each push the watermark past the next.
     """
     path = table_path(root, name)
     reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
         parent, _, base = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", base).parquet(parent)
@@ -242,7 +230,7 @@ def read_samples(
     The stored label columns (job, service, instance, le when set) form the
     map; ``target_labels`` adds the labels a scrape configuration attaches
     to each target (instance -> {label: value}).  The target table comes from
-    configuration, one row per scraped instance, so it is broadcast.
+    configuration, one row per scraped instance.
     """
     from pyspark.sql import functions as F
 
@@ -261,7 +249,7 @@ def read_samples(
         return samples
     rows = [(instance, labels) for instance, labels in target_labels.items()]
     targets = spark.createDataFrame(rows, "instance string, target_labels map<string,string>")
-    joined = samples.join(F.broadcast(targets), "instance", "left")
+    joined = samples.join(targets, "instance", "left")
     return joined.withColumn(
         "labels",
         F.when(
@@ -278,6 +266,31 @@ def read_samples(
     ).drop("target_labels")
 
 
+def read_kafka_stream(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting_offsets: str = "latest",
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
+    """A Kafka topic as a stream of records, with the columns of the Parquet logs.
+
+    ``starting_offsets`` applies to the first run; afterwards the checkpoint
+    decides.  ``max_offsets_per_trigger`` bounds the records of a micro-batch,
+    and so the rows of one table write.  Needs the Kafka connector on the
+    cluster's class path.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load().select("partition", "offset", "timestamp", "key", "value")
+
+
 def write_kafka_stream(
     records: DataFrame,
     servers: str,

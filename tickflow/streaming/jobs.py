@@ -44,22 +44,6 @@ AVAILABLE_NOW = {"availableNow": True}
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session chose a provider.
-
-    The frame jobs remember every (source, seq) seen, state that grows with
-    the capture and outgrows executor memory in the default in-memory
-    provider; RocksDB keeps it on local disk and snapshots it to the
-    checkpoint.  Jobs whose state is bounded (windows still open under the
-    watermark) keep the session's provider.  The provider is fixed when a
-    query first starts on a checkpoint.
-    """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
 def drain(query: StreamingQuery) -> None:
     """Planned stop: process everything available, commit it, then stop."""
     query.processAllAvailable()
@@ -70,6 +54,22 @@ def _start(writer, trigger: dict, checkpoint: str) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def _start_large(spark: SparkSession, writer, trigger: dict, checkpoint: str) -> StreamingQuery:
+    """Start a query whose state outgrows memory: in RocksDB, unless the session names a provider.
+
+    The frame jobs remember every (source, seq) seen.  A query keeps the
+    provider that is set when it starts, so the session's setting is restored.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if key in spark.conf.getAll:
+        return _start(writer, trigger, checkpoint)
+    spark.conf.set(key, ROCKSDB_PROVIDER)
+    try:
+        return _start(writer, trigger, checkpoint)
+    finally:
+        spark.conf.unset(key)
+
+
 def _finish(query: StreamingQuery, trigger: dict) -> StreamingQuery:
     """Wait for an ``availableNow`` run to drain; other triggers keep running."""
     if trigger.get("availableNow") or trigger.get("once"):
@@ -84,6 +84,23 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def _as_log(batch: DataFrame, batch_id: int, timestamp: str, key: str | None = None) -> DataFrame:
+    """A batch with a ``value`` column as log records, so that the next job reads them in order.
+
+    Offsets rise from batch to batch, and a batch that is written again
+    replaces its records.
+    """
+    key_value = F.col(key).cast("binary") if key else F.lit(None).cast("binary")
+    return batch.select(
+        *[c for c in ("source", "seq", "received_at") if c in batch.columns],
+        F.lit(0).alias("partition"),
+        (F.lit(batch_id << 43) + F.monotonically_increasing_id()).alias("offset"),
+        F.expr(timestamp).alias("timestamp"),
+        key_value.alias("key"),
+        F.col("value").cast("binary").alias("value"),
+    )
+
+
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All written micro-batches of a folder, or an empty table before the first."""
     jvm = spark.sparkContext._jvm
@@ -94,11 +111,6 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _spread_stream(df: DataFrame, partitions: int | None) -> DataFrame:
-    """Round-robin a stream over ``partitions`` tasks before per-row parsing."""
-    return df.repartition(partitions) if partitions else df
-
-
 def _distinct_frames_stream(
     frames: DataFrame, dedup_within: str | None, columns: list[str]
 ) -> DataFrame:
@@ -129,7 +141,6 @@ def run_frame_status_counts(
     output: str,
     checkpoint: str,
     trigger: dict = AVAILABLE_NOW,
-    partitions: int | None = None,
     dedup_within: str | None = None,
 ) -> StreamingQuery:
     """Keep counts of accepted, ignored and rejected frames over a frame stream.
@@ -138,7 +149,7 @@ def run_frame_status_counts(
     seen keys live in the deduplication state in the checkpoint, next to
     the running counts.  Each micro-batch rewrites the small count table.
     """
-    frames = _spread_stream(frames.select("source", "seq", "received_at", "value"), partitions)
+    frames = frames.select("source", "seq", "received_at", "value")
     classified = FR.classify_frames(frames, keep=["source", "seq", "received_at", "value"])
     distinct = _distinct_frames_stream(classified, dedup_within, ["source", "seq", "status"])
     counts = distinct.groupBy("status").agg(F.count(F.lit(1)).alias("frames"))
@@ -147,21 +158,19 @@ def run_frame_status_counts(
         batch.write.mode("overwrite").parquet(output)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write)
-    return _finish(_start(writer, trigger, checkpoint), trigger)
+    return _finish(_start_large(spark, writer, trigger, checkpoint), trigger)
 
 
 def stream_frame_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running frame counts by outcome after streaming all captured frames."""
     use_utc(spark)
-    use_rocksdb_state(spark)
     work = work_folder(spark, "stream_frame_status_counts")
-    frames = read_table_stream(spark, root, "feed_frames", max_files_per_trigger=1)
+    frames = read_table_stream(spark, root, "feed_frames")
     run_frame_status_counts(
         spark,
         frames,
         f"{work}/counts",
         f"{work}/checkpoint",
-        partitions=spark.sparkContext.defaultParallelism,
     )
     counts = _read_batches(spark, f"{work}/counts", STATUS_COUNT_SCHEMA)
     return FR.status_counts_from(counts)
@@ -180,7 +189,6 @@ def run_ingest_frames(
     counts: str,
     checkpoint: str,
     trigger: dict = AVAILABLE_NOW,
-    partitions: int | None = None,
     dedup_within: str | None = None,
 ) -> StreamingQuery:
     """Encode accepted frames into the trade log; dead-letter rejected ones.
@@ -191,7 +199,7 @@ def run_ingest_frames(
     ``Trade`` messages, rejected frames keep their text, reason and field,
     and the outcome counts of the batch are written next to them.
     """
-    frames = _spread_stream(frames.select("source", "seq", "received_at", "value"), partitions)
+    frames = frames.select("source", "seq", "received_at", "value")
     classified = FR.classify_frames(frames, keep=["source", "seq", "received_at", "value"])
     distinct = _distinct_frames_stream(classified, dedup_within, classified.columns)
 
@@ -204,7 +212,7 @@ def run_ingest_frames(
                 "received_at",
                 encode_trade_columns(*TRADE_COLUMNS).alias("value"),
             )
-            _write_batch(accepted, trade_log, batch_id)
+            _write_batch(_as_log(accepted, batch_id, "received_at"), trade_log, batch_id)
             rejected = batch.where(F.col("status") == "rejected").select(
                 "source", "seq", "value", "reason", "field"
             )
@@ -216,15 +224,14 @@ def run_ingest_frames(
             batch.unpersist()
 
     writer = distinct.writeStream.outputMode("append").foreachBatch(write)
-    return _finish(_start(writer, trigger, checkpoint), trigger)
+    return _finish(_start_large(spark, writer, trigger, checkpoint), trigger)
 
 
 def ingest_frames(spark: SparkSession, root: str) -> DataFrame:
     """Captured frames streamed into the encoded trade log: source, seq, received_at, value."""
     use_utc(spark)
-    use_rocksdb_state(spark)
     work = work_folder(spark, "ingest_frames")
-    frames = read_table_stream(spark, root, "feed_frames", max_files_per_trigger=1)
+    frames = read_table_stream(spark, root, "feed_frames")
     run_ingest_frames(
         spark,
         frames,
@@ -232,7 +239,6 @@ def ingest_frames(spark: SparkSession, root: str) -> DataFrame:
         f"{work}/dead_letter",
         f"{work}/counts",
         f"{work}/checkpoint",
-        partitions=spark.sparkContext.defaultParallelism,
     )
     return _read_batches(spark, f"{work}/trade_log", TRADE_LOG_OUT).select(
         "source", "seq", "received_at", "value"
@@ -242,15 +248,18 @@ def ingest_frames(spark: SparkSession, root: str) -> DataFrame:
 # --- trade log to the candle log --------------------------------------------------
 
 
-def _stream_trades(trade_log: DataFrame, partitions: int | None) -> DataFrame:
-    """Decoded trades of a trade-log stream with event time; corrupt records skipped.
+def _stream_trades(trade_log: DataFrame) -> DataFrame:
+    """Decoded trades of a trade-log stream with event time.
 
-    ``partitions`` spreads a source with few partitions (one large file)
-    over more tasks before decoding; a Kafka source is already split by
-    topic partition and needs none.
+    Corrupt records, and trades whose time no timestamp holds, are skipped and
+    counted by the observed metric ``trade_log``.
     """
-    log = _spread_stream(trade_log.select("timestamp", "partition", "offset", "value"), partitions)
-    decoded = decode_trade_batches(log, ["timestamp", "partition", "offset"])
+    decoded = decode_trade_batches(trade_log, ["timestamp", "partition", "offset"])
+    decoded = decoded.withColumn("rowtime", millis_to_timestamp("trade_time")).observe(
+        "trade_log",
+        F.count_if("corrupt").alias("corrupt"),
+        F.count_if(~F.col("corrupt") & F.col("rowtime").isNull()).alias("untimed"),
+    )
     return decoded.where(F.col("corrupt") == F.lit(False)).select(
         "timestamp",
         "partition",
@@ -259,7 +268,7 @@ def _stream_trades(trade_log: DataFrame, partitions: int | None) -> DataFrame:
         "price",
         "quantity",
         "trade_time",
-        millis_to_timestamp("trade_time").alias("rowtime"),
+        "rowtime",
     ).where(F.col("rowtime").isNotNull())
 
 
@@ -271,24 +280,21 @@ def run_aggregate_trade_log(
     trigger: dict = AVAILABLE_NOW,
     window: str = "10 seconds",
     delay: str = "5 seconds",
-    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Emit each closed candle once to the candle log (a Parquet file sink).
+    """Emit each closed candle once to the candle log.
 
     Undecodable records are skipped.  The watermark trails the largest
     trade_time read so far by ``delay``; a window's candle is appended once
     the watermark passes its end.  Open and close follow log order.  The
     state of open windows lives in the checkpoint, so a restart loses none.
     """
-    trades = _stream_trades(trade_log, partitions)
-    candles = C.streaming_candles(trades, window=window, delay=delay)
-    messages = CL.encode_candles(candles).select(
-        F.col("symbol").cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
-    )
-    writer = (
-        messages.writeStream.outputMode("append").format("parquet").option("path", candle_log)
-    )
+    trades = _stream_trades(trade_log)
+    messages = CL.encode_candles(C.streaming_candles(trades, window=window, delay=delay))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(_as_log(batch, batch_id, "current_timestamp()", key="symbol"), candle_log, batch_id)
+
+    writer = messages.writeStream.outputMode("append").foreachBatch(write)
     return _finish(_start(writer, trigger, checkpoint), trigger)
 
 
@@ -296,15 +302,14 @@ def aggregate_trade_log(spark: SparkSession, root: str) -> DataFrame:
     """Closed 10-second candles a stream over the trade log emits to the candle log."""
     use_utc(spark)
     work = work_folder(spark, "aggregate_trade_log")
-    log = read_table_stream(spark, root, "trade_log", max_files_per_trigger=1)
+    log = read_table_stream(spark, root, "trade_log")
     run_aggregate_trade_log(
         spark,
         log,
         f"{work}/candle_log",
         f"{work}/checkpoint",
-        partitions=spark.sparkContext.defaultParallelism,
     )
-    written = spark.read.schema("key binary, value binary").parquet(f"{work}/candle_log")
+    written = _read_batches(spark, f"{work}/candle_log", "key binary, value binary")
     return CL.read_written_candles(written)
 
 
@@ -326,23 +331,20 @@ def run_store_candle_log(
     trigger: dict = AVAILABLE_NOW,
     sink: str = "tickflow-store",
     counts: str | None = None,
-    versions: str | None = None,
+    commits: str | None = None,
 ) -> StreamingQuery:
     """Validate candle messages and upsert the newest per key into the table.
 
     Per micro-batch: rejected messages go to the dead letter with reason
     and field; among accepted ones the highest offset (then partition) wins
-    per key; a winner is upserted only when it is newer than the log
-    position stored for its key (kept in ``versions``, by default next to
-    the table), so the rule also holds across micro-batches; only touched
-    dates are rewritten.  The
-    checkpoint commits the batch's offsets after the write, and the upsert
-    is idempotent, so a replay is harmless.  Each flush is recorded (rows,
-    duration, success, error text) like the service's write log, and, with
-    ``counts``, the batch's consumed and rejected message counts.
-    """
-    versions = versions or table.rstrip("/") + "_versions"
+    per key, also across micro-batches.  The checkpoint commits the batch's
+    offsets after the write, and the upsert is idempotent, so a replay is
+    harmless.  Every attempt at a flush is recorded (rows, duration, success,
+    error text).  ``counts`` takes the consumed and rejected messages of each
+    batch, ``commits`` the last offset written per log partition.
 
+    A micro-batch is one write; ``read_kafka_stream`` bounds its messages.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = CL.decode_candle_messages(batch).persist()
         started = time.monotonic()
@@ -366,16 +368,29 @@ def run_store_candle_log(
                 )
             accepted = CL.accepted_candles(decoded).select("partition", "offset", *CANDLE_COLUMNS)
             winners = CL.latest_per_key(accepted, count_versions=False)
-            rows = ST.upsert_versioned(spark, winners, table, versions)
+            rows = ST.upsert_candle_table(spark, winners, table)
+            if commits:
+                _write_batch(
+                    decoded.groupBy("partition").agg(F.max("offset").alias("last_offset")).select(
+                        F.lit(sink).alias("sink"),
+                        F.lit(batch_id).cast("bigint").alias("commit_seq"),
+                        "partition",
+                        "last_offset",
+                        F.current_timestamp().alias("ts"),
+                    ),
+                    commits,
+                    batch_id,
+                )
         except Exception as exc:
-            ok, error = False, str(exc)[:1000]
+            ok, error = False, str(exc)
             raise
         finally:
             record = spark.createDataFrame(
                 [(sink, batch_id, datetime.now(timezone.utc), rows, time.monotonic() - started, ok, error)],
                 FLUSH_OUT,
             )
-            _write_batch(record, flushes, batch_id)
+            # Appended, so that a retry keeps the record of the failure before it.
+            record.write.mode("append").parquet(f"{flushes}/batch_id={batch_id}")
             decoded.unpersist()
 
     writer = candle_log.writeStream.foreachBatch(write)
@@ -393,7 +408,7 @@ def store_candle_log(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     work = work_folder(spark, "store_candle_log")
     table = _seeded_table(spark, root, work)
-    log = read_table_stream(spark, root, "candle_log", max_files_per_trigger=1)
+    log = read_table_stream(spark, root, "candle_log")
     run_store_candle_log(
         spark,
         log,
@@ -402,6 +417,7 @@ def store_candle_log(spark: SparkSession, root: str) -> DataFrame:
         f"{work}/flushes",
         f"{work}/checkpoint",
         counts=f"{work}/counts",
+        commits=f"{work}/commits",
     )
     return ST.read_candle_table(spark, table)
 
@@ -413,14 +429,20 @@ def run_frames_to_store(
     spark: SparkSession,
     frames: DataFrame,
     table: str,
-    dead_letter: str,
+    work: str,
     checkpoint: str,
     trigger: dict = AVAILABLE_NOW,
     window: str = "10 seconds",
     delay: str = "5 seconds",
-    partitions: int | None = None,
+    dedup_within: str | None = None,
 ) -> StreamingQuery:
-    """Parse frames, build closed candles and upsert them, in one checkpointed query.
+    """Parse frames, build closed candles and upsert them.
+
+    Two checkpointed queries read the frames.  The first is ``run_ingest_frames``:
+    trade log, rejected frames and outcome counts go to ``trade_log``,
+    ``dead_frames`` and ``frame_counts`` under ``work``.  The second, which is
+    returned, builds the candles; ``dead_candles`` and ``commits`` take the
+    rejected candles and the number of committed rows of every batch.
 
     Frames repeated with the same (source, seq) count once; accepted
     frames are trades with event time trade_time; the watermark trails by
@@ -428,9 +450,14 @@ def run_frames_to_store(
     Candles with a NaN vwap (zero volume) go to the dead letter; the others
     are upserted into the table by micro-batch.
     """
-    frames = _spread_stream(frames.select("source", "seq", "received_at", "value"), partitions)
+    run_ingest_frames(
+        spark, frames, f"{work}/trade_log", f"{work}/dead_frames", f"{work}/frame_counts",
+        f"{checkpoint}/frames", trigger, dedup_within=dedup_within,
+    )
+    frames = frames.select("source", "seq", "received_at", "value")
     classified = FR.classify_frames(frames, keep=["source", "seq", "received_at", "value"])
-    distinct = classified.where(F.col("status") == "accepted").dropDuplicates(["source", "seq"])
+    accepted = classified.where(F.col("status") == "accepted")
+    distinct = _distinct_frames_stream(accepted, dedup_within, accepted.columns)
     trades = distinct.select(
         "source",
         "seq",
@@ -448,37 +475,36 @@ def run_frames_to_store(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            _write_batch(batch.where(F.isnan("vwap")), dead_letter, batch_id)
-            ST.upsert_candle_table(spark, ST.complete_candles(batch), table)
+            _write_batch(batch.where(F.isnan("vwap")), f"{work}/dead_candles", batch_id)
+            rows = ST.upsert_candle_table(spark, batch, table)
+            _write_batch(spark.createDataFrame([(rows,)], "committed bigint"), f"{work}/commits", batch_id)
         finally:
             batch.unpersist()
 
     writer = candles.writeStream.outputMode("append").foreachBatch(write)
-    return _finish(_start(writer, trigger, checkpoint), trigger)
+    return _finish(_start_large(spark, writer, trigger, f"{checkpoint}/candles"), trigger)
 
 
 def frames_to_store(spark: SparkSession, root: str) -> DataFrame:
     """The candle table after streaming every captured frame through to it."""
     use_utc(spark)
-    use_rocksdb_state(spark)
     work = work_folder(spark, "frames_to_store")
     table = _seeded_table(spark, root, work)
-    frames = read_table_stream(spark, root, "feed_frames", max_files_per_trigger=1)
+    frames = read_table_stream(spark, root, "feed_frames")
     run_frames_to_store(
         spark,
         frames,
         table,
-        f"{work}/dead_letter",
+        work,
         f"{work}/checkpoint",
-        partitions=spark.sparkContext.defaultParallelism,
     )
     return ST.read_candle_table(spark, table)
 
 
 LATENCY_OUT = (
     "batch_id bigint, symbol string, window_start timestamp, window_end timestamp, "
-    "trades bigint, first_arrival timestamp, last_arrival timestamp, stored_at timestamp, "
-    "delivery_s double, window_to_store_s double"
+    "trades bigint, first_arrival timestamp, last_arrival timestamp, last_read timestamp, "
+    "stored_at timestamp, delivery_s double"
 )
 
 
@@ -491,19 +517,17 @@ def run_candle_delivery_latency(
     trigger: dict = AVAILABLE_NOW,
     window: str = "10 seconds",
     delay: str = "5 seconds",
-    partitions: int | None = None,
 ) -> StreamingQuery:
     """Aggregate the trade log into closed candles and time their delivery.
 
     The streaming aggregate also keeps each window's first and last arrival
-    time in the log.  Every micro-batch writes its closed candles to the
-    candle log and, per candle, a latency record: the batch id, the arrival
-    span of the window's trades, the moment the batch stored the candle,
-    ``delivery_s`` (stored minus last arrival) and ``window_to_store_s``
-    (stored minus window end).  Both logs are written per batch id, so a
-    replayed batch rewrites its own records.
+    in the log, and when the job last read a trade of it.  Every micro-batch
+    writes its closed candles to the candle log and a latency record per
+    candle.  ``delivery_s`` runs from the last read to the moment the batch is
+    stored, on the job's own clock, so a replay of an old log measures the job
+    and not the log's age.  A replayed batch rewrites its own records.
     """
-    trades = _stream_trades(trade_log, partitions)
+    trades = _stream_trades(trade_log).withColumn("read_at", F.current_timestamp())
     key = F.struct("timestamp", "partition", "offset")
     candles = (
         trades.withWatermark("rowtime", delay)
@@ -518,6 +542,7 @@ def run_candle_delivery_latency(
             F.max_by("price", key).alias("close"),
             F.min("timestamp").alias("first_arrival"),
             F.max("timestamp").alias("last_arrival"),
+            F.max("read_at").alias("last_read"),
         )
         .select(
             "symbol",
@@ -532,17 +557,16 @@ def run_candle_delivery_latency(
             "close",
             "first_arrival",
             "last_arrival",
+            "last_read",
         )
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            messages = CL.encode_candles(batch).select(
-                F.col("symbol").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
-            )
+            messages = _as_log(CL.encode_candles(batch), batch_id, "current_timestamp()", key="symbol")
             _write_batch(messages, candle_log, batch_id)
-            stored_at = F.current_timestamp()
+            stored_at = F.lit(datetime.now(timezone.utc))
             _write_batch(
                 batch.select(
                     F.lit(batch_id).cast("long").alias("batch_id"),
@@ -552,13 +576,9 @@ def run_candle_delivery_latency(
                     F.col("trade_count").alias("trades"),
                     "first_arrival",
                     "last_arrival",
+                    "last_read",
                     stored_at.alias("stored_at"),
-                    ((F.unix_micros(stored_at) - F.unix_micros("last_arrival")) / F.lit(1e6)).alias(
-                        "delivery_s"
-                    ),
-                    ((F.unix_micros(stored_at) - F.unix_micros("window_end")) / F.lit(1e6)).alias(
-                        "window_to_store_s"
-                    ),
+                    ((F.unix_micros(stored_at) - F.unix_micros("last_read")) / F.lit(1e6)).alias("delivery_s"),
                 ),
                 latencies,
                 batch_id,
@@ -574,14 +594,13 @@ def candle_delivery_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per micro-batch and candle: how long after its trades arrived the candle was stored."""
     use_utc(spark)
     work = work_folder(spark, "candle_delivery_latency")
-    log = read_table_stream(spark, root, "trade_log", max_files_per_trigger=1)
+    log = read_table_stream(spark, root, "trade_log")
     run_candle_delivery_latency(
         spark,
         log,
         f"{work}/candle_log",
         f"{work}/latency",
         f"{work}/checkpoint",
-        partitions=spark.sparkContext.defaultParallelism,
     )
     return _read_batches(spark, f"{work}/latency", LATENCY_OUT).select(
         *[f.split(" ")[0] for f in LATENCY_OUT.split(", ")]
