@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.sources.tables import table_path
+from tickflow.sources.tables import materialize, table_path
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -107,11 +107,14 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def ledger(docs: DataFrame) -> DataFrame:
-    """Measurements and ``failed``, the bits of the rules that each document fails."""
+    """Measurements and ``failed``, the bits of the rules that each document fails.
+
+    The ledger is stored, so that filters on it never reach back into the texts.
+    """
     bits = F.lit(0).cast("bigint")
     for place, rule in enumerate(RULES):
         bits = bits.bitwiseOR(F.when(F.expr(rule.fails), F.lit(1 << place)).otherwise(F.lit(0)).cast("bigint"))
-    return measured(docs).withColumn("failed", bits)
+    return materialize(measured(docs).withColumn("failed", bits))
 
 
 def passes(version: int) -> Column:
