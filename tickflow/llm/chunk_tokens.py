@@ -1,8 +1,9 @@
-"""Token ids of whole texts through a per-process cache of white-space separated chunks.
+"""Token ids of whole texts through per-process caches of chunks and words.
 
 For tokenizers whose pre-tokenization drops white space and never looks
-across it, a text's ids are the ids of its chunks, one after another.  Common
-chunks repeat over and over, so each process encodes a chunk once.
+across it, a text's ids are the ids of its white-space separated chunks, one
+after another.  Common chunks repeat over and over, so each process encodes a
+chunk once, and a new chunk reuses the words it shares with earlier ones.
 
 The rules are those of lower-casing BPE with word ends: a word is a run of
 letters, one digit, a run of other characters or an English contraction.
@@ -15,58 +16,89 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHE_CHUNKS = 1_000_000
+CACHED = 1_000_000
 # Longer chunks are rare and are encoded anew each time.
 CACHED_BYTES = 40
 
-_LETTER = "a-zA-Z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+_LETTER = "a-zA-Z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-ɏ"
 _NUMBER = "0-9\xb2\xb3\xb9\xbc-\xbe"
 WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_NUMBER}]|[^\s{_LETTER}{_NUMBER}]+")
-# Characters that Python and the tokenizer lower and classify alike; "<|" may open a special token.
-LATIN = re.compile("(?!.*<\\|)[\x21-\x7e\xa1-\u012f\u0131-\u017e]*")
+# Characters that Python and the tokenizer lower and classify alike.
+LATIN = re.compile("[\x21-\x7e\xa1-įı-ž]*")
 
 
-class ChunkEncoder:
-    """Encodes texts to unsigned little-endian ids, two bytes each where the vocabulary allows."""
+def byte_characters() -> dict[int, str]:
+    """The printable character that byte-level vocabularies write for every byte.
+
+    Printable Latin-1 characters stand for themselves, the others for the
+    characters from U+0100 on, in order.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(0x100 + i) for i, b in enumerate(others)}
+
+
+_BYTES = byte_characters()
+
+
+def byte_level(text: str) -> str:
+    """A text as byte-level vocabularies write it."""
+    return text.encode().decode("latin-1").translate(_BYTES)
+
+
+def load(definition: str):
+    """A tokenizer from the text of its JSON file, without truncation or padding."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+class _Words(dict):
+    def __init__(self, model, id_type: np.dtype):
+        super().__init__()
+        self.model, self.id_type = model, id_type
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array([t.id for t in self.model.tokenize(byte_level(word))], self.id_type).tobytes()
+        if len(word) <= CACHED_BYTES:
+            self[word] = ids
+        return ids
+
+
+class ChunkEncoder(dict):
+    """Encodes texts to unsigned little-endian ids, two bytes each where the vocabulary allows.
+
+    As a dictionary it maps a chunk to its ids, and encodes what it lacks.
+    """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        super().__init__()
+        self.tokenizer = load(definition)
+        self.vocabulary = self.tokenizer.get_vocab_size()
+        self.id_type = np.dtype("<u2" if self.vocabulary <= 1 << 16 else "<u4")
+        self.words = _Words(self.tokenizer.model, self.id_type)
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.cache: dict[bytes, bytes] = {}
-        self.words: dict[str, bytes] = {}
+    def __missing__(self, chunk: bytes) -> bytes:
+        text = chunk.decode()
+        # "<|" may open a special token written out.
+        if LATIN.fullmatch(text) and "<|" not in text:
+            ids = b"".join(map(self.words.__getitem__, WORDS.findall(text.lower())))
+        else:
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.id_type).tobytes()
+        if len(chunk) <= CACHED_BYTES:
+            self[chunk] = ids
+        return ids
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, text: bytes | None) -> bytes:
+        """The ids of a UTF-8 text; a null text has none."""
+        for cache in (self, self.words):
+            if len(cache) > CACHED:
+                cache.clear()
         # bytes.split() splits at the ASCII white space only, which every rule set agrees on.
-        chunked = [(text or "").encode().split() for text in texts]
-        if len(self.cache) > CACHE_CHUNKS:
-            self.cache.clear()
-        cache, long = self.cache, {}
-        missing = list({chunk for chunks in chunked for chunk in chunks if chunk not in cache})
-        for chunk, ids in zip(missing, self._encode_chunks(missing)):
-            (cache if len(chunk) <= CACHED_BYTES else long)[chunk] = ids
-        if long:
-            return [b"".join([cache[c] if c in cache else long[c] for c in chunks]) for chunks in chunked]
-        return [b"".join(map(cache.__getitem__, chunks)) for chunks in chunked]
-
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        """Ids of each chunk.  Chunks of Latin letters are put together from the ids of their words."""
-        split = [WORDS.findall(c.decode().lower()) if LATIN.fullmatch(c.decode()) else None for c in chunks]
-        if len(self.words) > CACHE_CHUNKS:
-            self.words.clear()
-        known = self.words
-        whole = [c.decode() for c, words in zip(chunks, split) if words is None]
-        missing = list({w for words in split if words for w in words if w not in known})
-        encoded = [
-            np.array(e.ids, self.id_type).tobytes()
-            for e in self.tokenizer.encode_batch_fast(whole + missing, add_special_tokens=False)
-        ]
-        rest = iter(encoded[: len(whole)])
-        known.update(zip(missing, encoded[len(whole) :]))
-        return [next(rest) if words is None else b"".join(map(known.__getitem__, words)) for words in split]
+        return b"".join(map(self.__getitem__, (text or b"").split()))
 
 
 @lru_cache(maxsize=2)

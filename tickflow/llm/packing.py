@@ -1,7 +1,7 @@
 """Pack documents into fixed-length training sequences along a space-filling curve.
 
-Every document becomes a vector: its distinct token ids, each hashed to a
-random direction, summed and scaled to a few coordinates.  A Hilbert curve
+Every document becomes a vector: its token ids, each hashed to a random
+direction, summed and scaled to a few coordinates.  A Hilbert curve
 turns the coordinates into one key that keeps near documents near.
 Documents are range-sorted by that key and laid end to end, so neighbours in
 a sequence share vocabulary, language and topic.
@@ -73,13 +73,12 @@ def hilbert_keys(points: np.ndarray, bits: int = CURVE_BITS) -> np.ndarray:
 
 def directions(vocabulary: int) -> np.ndarray:
     """A fixed random unit-variance direction for every token id."""
-    return np.random.default_rng(1).standard_normal((vocabulary, DIMENSIONS)).astype(np.float32)
+    return np.random.default_rng(1).standard_normal((DIMENSIONS, vocabulary)).astype(np.float32)
 
 
 def curve_point(ids: np.ndarray, towards: np.ndarray) -> np.ndarray:
     """The document's place in the unit cube, in steps of the curve's resolution."""
-    distinct = np.unique(ids)
-    v = towards[distinct].sum(0) / np.sqrt(len(distinct))
+    v = towards.take(ids, 1).sum(1) / np.sqrt(len(ids))
     return np.minimum((v / (1 + np.abs(v)) + 1) / 2 * (1 << CURVE_BITS), (1 << CURVE_BITS) - 1)
 
 
@@ -88,11 +87,11 @@ def tokenized(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFra
 
     def make():
         tokens = encoder(definition)
-        towards = directions(max(tokens.tokenizer.get_vocab_size(), end_id + 1))
+        towards = directions(max(tokens.vocabulary, end_id + 1))
         end = np.array([end_id], tokens.id_type).tobytes()
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            rows = [ids + end for ids in tokens.encode(batch.column(1).to_pylist())]
+            rows = [tokens.encode(text) + end for text in batch.column(1).to_pylist()]
             views = [np.frombuffer(ids, tokens.id_type) for ids in rows]
             keys = hilbert_keys(np.array([curve_point(v, towards) for v in views]))
             return pa.RecordBatch.from_arrays(
@@ -102,7 +101,7 @@ def tokenized(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFra
 
         return work
 
-    source = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    source = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string").cast("binary"))
     return map_rows(source, make, "doc_id bigint, curve_key bigint, tokens bigint, ids binary")
 
 

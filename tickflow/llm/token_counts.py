@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.arrow import map_rows
+from tickflow.llm.chunk_tokens import byte_level, load
 from tickflow.sources.tables import table_path
 
 MAX_TOKENS = 512
@@ -47,17 +48,23 @@ PRE_TOKEN = re.compile(
 LATIN = re.compile("[\t\n\r\x20-\x7e\xa1-ɏ]*")
 
 
-class PreTokenCounter:
-    """Counts tokens through the two tiers; ``cache`` lives as long as its process."""
+class PreTokenCounter(dict):
+    """Maps a pre-token to its number of tokens, and encodes what it lacks.
 
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+    It lives as long as its worker process.
+    """
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, definition: str):
+        super().__init__()
+        self.tokenizer = load(definition)
+        self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.cache: dict[str, int] = {}
+
+    def __missing__(self, pre_token: str) -> int:
+        length = len(self.model.tokenize(byte_level(pre_token)))
+        if len(pre_token) <= CACHED_CHARS:
+            self[pre_token] = length
+        return length
 
     def pre_tokens(self, text: str) -> list[str] | None:
         """The text's pre-tokens, or None where only the tokenizer itself may split it."""
@@ -65,29 +72,16 @@ class PreTokenCounter:
             return None
         return PRE_TOKEN.findall(text)
 
-    def lengths(self, pre_tokens: list[str]) -> list[int]:
-        return [len(e) for e in self.tokenizer.encode_batch_fast(pre_tokens, add_special_tokens=False)]
-
-    def count(self, texts: list[str | None], frequent: dict[str, int]) -> list[int]:
-        split = [self.pre_tokens(text or "") for text in texts]
-        if len(self.cache) > CACHE_SIZE:
-            self.cache.clear()
-        if not self.cache:
-            self.cache.update(frequent)
-        cache = self.cache
-        missing = list({p for pre_tokens in split if pre_tokens for p in pre_tokens if p not in cache})
-        long = {}
-        for p, n in zip(missing, self.lengths(missing)):
-            (cache if len(p) <= CACHED_CHARS else long)[p] = n
-        counts = []
-        for text, pre_tokens in zip(texts, split):
-            if pre_tokens is None:
-                counts.append(len(self.tokenizer.encode(text, add_special_tokens=False)))
-            elif long:
-                counts.append(sum(cache[p] if p in cache else long[p] for p in pre_tokens))
-            else:
-                counts.append(sum(map(cache.__getitem__, pre_tokens)))
-        return counts
+    def count(self, text: str | None, frequent: dict[str, int]) -> int:
+        """Tokens of a text; ``frequent`` fills the table where it is empty."""
+        if len(self) > CACHE_SIZE:
+            self.clear()
+        if not self:
+            self.update(frequent)
+        pre_tokens = self.pre_tokens(text or "")
+        if pre_tokens is None:
+            return len(self.tokenizer.encode(text, add_special_tokens=False))
+        return sum(map(self.__getitem__, pre_tokens))
 
 
 @lru_cache(maxsize=2)
@@ -107,7 +101,7 @@ def frequent_lengths(docs: DataFrame, definition: str, texts: int = TABLE_TEXTS,
                 seen.update(own.pre_tokens(text.as_py() or "") or ())
         top = [p for p, _ in sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:size] if len(p) <= CACHED_CHARS]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(top, pa.string()), pa.array(own.lengths(top), pa.int32())], ["pre_token", "tokens"]
+            [pa.array(top, pa.string()), pa.array([own[p] for p in top], pa.int32())], ["pre_token", "tokens"]
         )
 
     texts_of = docs.join(F.broadcast(chosen), "doc_id").select(F.col("text").cast("string"))
@@ -128,7 +122,7 @@ def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
                 [
                     batch.column(0),
                     pa.array([len((t or "").encode()) for t in texts], pa.int64()),
-                    pa.array(own.count(texts, frequent), pa.int64()),
+                    pa.array([own.count(t, frequent) for t in texts], pa.int64()),
                 ],
                 ["doc_id", "n_bytes", "n_tokens"],
             )
