@@ -72,11 +72,12 @@ def fit(texts: list[str | None], labels: np.ndarray, steps: int = 150, l2: float
     weights = np.zeros(1 << TABLE_BITS, np.float32)
     if labels.min(initial=1) == labels.max(initial=0):
         return Model(weights, float(np.log(base / (1 - base))))
-    rows = [ngram_buckets(t) for t in texts]
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    feature = np.concatenate(rows)
-    in_toxic = np.bincount(feature, labels[owner], 1 << TABLE_BITS)
-    in_all = np.bincount(feature, minlength=1 << TABLE_BITS)
+    # Texts are read twice, so that only counts, never all their n-grams, are held.
+    in_toxic, in_all = np.zeros(1 << TABLE_BITS), np.zeros(1 << TABLE_BITS)
+    for text, label in zip(texts, labels):
+        buckets = ngram_buckets(text)
+        in_all[buckets] += 1
+        in_toxic[buckets] += label
     toxic = labels.sum()
     p = (in_toxic + 0.5) / (toxic + 1)
     q = (in_all - in_toxic + 0.5) / (len(labels) - toxic + 1)
@@ -87,10 +88,11 @@ def fit(texts: list[str | None], labels: np.ndarray, steps: int = 150, l2: float
     spread = np.sqrt(share * (1 - share) * (1 / toxic + 1 / (len(labels) - toxic)))
     excess = np.where(in_all >= MIN_TEXTS, (p - q) / spread, 0)
     kept = np.flatnonzero(excess >= MIN_EXCESS)
-    slot = np.full(1 << TABLE_BITS, -1)
+    slot = np.full(1 << TABLE_BITS, -1, np.int32)
     slot[kept] = np.arange(len(kept))
-    held = slot[feature] >= 0
-    owner, feature = owner[held], slot[feature[held]]
+    rows = [places[places >= 0] for places in (slot[ngram_buckets(text)] for text in texts)]
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
+    feature = np.concatenate(rows)
     scale = ratio[kept][feature]
 
     # Adam on the full batch.
