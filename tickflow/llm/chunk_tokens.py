@@ -16,7 +16,9 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED = 1_000_000
+# Entries of the two caches, about 200 MB together in every worker process.
+CACHED_CHUNKS = 500_000
+CACHED_WORDS = 500_000
 # Longer chunks are rare and are encoded anew each time.
 CACHED_BYTES = 40
 
@@ -94,8 +96,8 @@ class ChunkEncoder(dict):
 
     def encode(self, text: bytes | None) -> bytes:
         """The ids of a UTF-8 text; a null text has none."""
-        for cache in (self, self.words):
-            if len(cache) > CACHED:
+        for cache, most in ((self, CACHED_CHUNKS), (self.words, CACHED_WORDS)):
+            if len(cache) > most:
                 cache.clear()
         # bytes.split() splits at the ASCII white space only, which every rule set agrees on.
         return b"".join(map(self.__getitem__, (text or b"").split()))
