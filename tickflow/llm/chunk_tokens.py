@@ -1,8 +1,8 @@
-"""Token ids of whole texts through per-process caches of chunks and words.
+"""Token ids of whole texts through caches of chunks and words.
 
 For tokenizers whose pre-tokenization drops white space and never looks
 across it, a text's ids are the ids of its white-space separated chunks, one
-after another.  Common chunks repeat over and over, so each process encodes a
+after another.  Common chunks repeat over and over, so each task encodes a
 chunk once, and a new chunk reuses the words it shares with earlier ones.
 
 The rules are those of lower-casing BPE with word ends: a word is a run of
@@ -16,9 +16,9 @@ from functools import lru_cache
 
 import numpy as np
 
-# Entries of the two caches, about 200 MB together in every worker process.
-CACHED_CHUNKS = 500_000
-CACHED_WORDS = 500_000
+# Entries of the two caches, about 150 MB together in every running task.
+CACHED_CHUNKS = 350_000
+CACHED_WORDS = 350_000
 # Longer chunks are rare and are encoded anew each time.
 CACHED_BYTES = 40
 
@@ -48,8 +48,9 @@ def byte_level(text: str) -> str:
     return text.encode().decode("latin-1").translate(_BYTES)
 
 
+@lru_cache(maxsize=2)
 def load(definition: str):
-    """A tokenizer from the text of its JSON file, without truncation or padding."""
+    """This process's tokenizer from the text of its JSON file, without truncation or padding."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
@@ -74,6 +75,7 @@ class ChunkEncoder(dict):
     """Encodes texts to unsigned little-endian ids, two bytes each where the vocabulary allows.
 
     As a dictionary it maps a chunk to its ids, and encodes what it lacks.
+    Make one for each task: idle workers then hold no caches.
     """
 
     def __init__(self, definition: str):
@@ -101,9 +103,3 @@ class ChunkEncoder(dict):
                 cache.clear()
         # bytes.split() splits at the ASCII white space only, which every rule set agrees on.
         return b"".join(map(self.__getitem__, (text or b"").split()))
-
-
-@lru_cache(maxsize=2)
-def encoder(definition: str) -> ChunkEncoder:
-    """This process's encoder for a tokenizer definition (the text of its JSON file)."""
-    return ChunkEncoder(definition)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.arrow import map_rows
-from tickflow.llm.chunk_tokens import encoder
+from tickflow.llm.chunk_tokens import ChunkEncoder
 from tickflow.sources.tables import materialize, table_path
 
 LENGTH = 4096
@@ -86,7 +86,7 @@ def tokenized(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFra
     """(doc_id, curve_key, tokens, ids): ids as little-endian unsigned integers, the end token last."""
 
     def make():
-        tokens = encoder(definition)
+        tokens = ChunkEncoder(definition)
         towards = directions(max(tokens.vocabulary, end_id + 1))
         end = np.array([end_id], tokens.id_type).tobytes()
 
@@ -180,7 +180,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
     stored once, so neither sorting nor a lost executor encodes a text again.
     """
     definition = Path(tokenizer).read_text()
-    return packed(materialize(tokenized(docs, definition)), encoder(definition).id_type.str, length)
+    return packed(materialize(tokenized(docs, definition)), ChunkEncoder(definition).id_type.str, length)
 
 
 def document_packing(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
