@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import json_values as J
 from tickflow.functions.metrics import observe_counts
-from tickflow.functions.time import format_utc_millis, parse_utc_datetime
+from tickflow.functions.time import floor_to, format_utc_millis, parse_utc_datetime
+from tickflow.operators.sequence import scan
 from tickflow.sources.tables import CANDLE_COLUMNS
 
 STRING_KEYS = ["symbol", "window_start", "window_end"]
@@ -163,6 +164,27 @@ def latest_per_key(
     return accepted.groupBy(*keys).agg(*aggs)
 
 
+def candle_versions(accepted: DataFrame, chunk_offsets: int = 100_000) -> DataFrame:
+    """Every version of each candle, with the time it was current.
+
+    ``accepted`` needs partition, offset, timestamp and the candle columns.  Per
+    (symbol, window_start), messages count by offset, then partition.  One that
+    repeats the values before it starts no version; a return to older values
+    does.  ``valid_to`` is null for the newest version.  Chunked scans spread a
+    candle with very many messages over several tasks.
+    """
+    keys = ["symbol", "window_start"]
+    order = ["offset", "partition"]
+    chunk = floor_to(F.col("offset"), chunk_offsets)
+    values = F.struct(*[c for c in CANDLE_COLUMNS if c not in keys])
+    seen = scan(accepted, keys, order, chunk, [("before", "prev", values)])
+    starts = seen.where(~values.eqNullSafe(F.col("before"))).drop("before")
+    numbered = scan(starts, keys, order, chunk, [("version", "sum", F.lit(1).cast("bigint"))])
+    backwards = [F.desc(c) for c in order]
+    ended = scan(numbered, keys, backwards, -chunk, [("valid_to", "prev", "timestamp")])
+    return ended.select(*CANDLE_COLUMNS, "version", F.col("timestamp").alias("valid_from"), "valid_to")
+
+
 def candle_law_violations(candles: DataFrame, window_us: int = 10_000_000) -> DataFrame:
     """One row per candle and broken law: symbol, window_start, rule."""
     low, high = F.col("low"), F.col("high")

@@ -113,3 +113,46 @@ def late_trades(
         millis_to_timestamp(watermark_ms).alias("watermark"),
         F.try_subtract(F.col("__m"), F.col("trade_time")).alias("behind_ms"),
     )
+
+
+def trades_of_late_windows(trades: DataFrame, window_ms: int = 10_000) -> DataFrame:
+    """All trades, late and on time, of every (symbol, window) that has a late trade."""
+    window = floor_to(F.col("trade_time"), window_ms)
+    late = late_trades(trades, window_ms).select("symbol", window.alias("window")).distinct()
+    return trades.withColumn("window", window).join(late, ["symbol", "window"], "left_semi").drop("window")
+
+
+def missing_trade_ids(trades: DataFrame, chunk_ids: int = 1_000_000) -> DataFrame:
+    """Runs of trade ids that no record covers, per symbol, with the trades beside them.
+
+    A record covers ``first_trade_id`` to ``last_trade_id``; a symbol's ids have
+    no gaps at the exchange.  Records that start below 1 or end before they
+    start cover nothing.  In order of first id, a run is missing where a record
+    starts beyond all that earlier ones reach.  The running reach is a
+    chunked scan over ranges of ids, so a busy symbol spreads over many tasks.
+    """
+    starts = (
+        trades.where("first_trade_id >= 1 and last_trade_id >= first_trade_id")
+        .groupBy("symbol", "first_trade_id")
+        .agg(
+            F.max(F.struct("last_trade_id", "trade_time")).alias("reach"),
+            F.max("trade_time").alias("after_time"),
+        )
+    )
+    scanned = scan(
+        starts,
+        keys=["symbol"],
+        order=["first_trade_id"],
+        chunk=floor_to(F.col("first_trade_id"), chunk_ids),
+        specs=[("before", "max", "reach")],
+        inclusive=False,
+    )
+    last = F.col("before.last_trade_id")
+    return scanned.where(last < F.col("first_trade_id") - 1).select(
+        "symbol",
+        (last + 1).alias("missing_from"),
+        (F.col("first_trade_id") - 1).alias("missing_to"),
+        (F.col("first_trade_id") - 1 - last).alias("missing"),
+        F.col("before.trade_time").alias("before_time"),
+        "after_time",
+    )

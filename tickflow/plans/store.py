@@ -52,6 +52,15 @@ def latest_candle_per_key(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def candle_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each candle and when it was current, to show what was known at any moment."""
+    use_utc(spark)
+    log = read_table(spark, root, "candle_log").select("partition", "offset", "timestamp", "value")
+    decoded = CL.decode_candle_messages(log, keep=["partition", "offset", "timestamp"])
+    accepted = CL.accepted_candles(decoded).select("partition", "offset", "timestamp", *CANDLE_COLUMNS)
+    return CL.candle_versions(accepted)
+
+
 def candle_store_changes(spark: SparkSession, root: str) -> DataFrame:
     """What upserting the candle log would do to each key: insert, update or same."""
     winners = _winners(spark, root, count_versions=False).select(*CANDLE_COLUMNS)
@@ -99,6 +108,18 @@ def backfill_candles(spark: SparkSession, root: str, table: str | None = None) -
     return ST.read_candle_table(spark, path)
 
 
+def repair_late_candles(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Recompute the candles that closed before all their trades arrived, and upsert them.
+
+    Only windows with late trades are computed, and only their dates are
+    rewritten.  Candles with a NaN vwap (zero volume) are not written.
+    """
+    use_utc(spark)
+    path = _target_table(spark, root, "repair_late_candles", table)
+    ST.upsert_candle_table(spark, TP.late_window_candles(spark, root), path)
+    return ST.read_candle_table(spark, path)
+
+
 def rebuild_store_dates(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Rebuild every date partition the candle log covers from the log alone.
 

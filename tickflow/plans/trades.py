@@ -124,6 +124,19 @@ def late_trades(spark: SparkSession, root: str) -> DataFrame:
     return TR.late_trades(materialize(decoded))
 
 
+def missing_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Trades the exchange made but the log never received, as breaks in each symbol's trade ids."""
+    trades = _trades(spark, root).select("symbol", "first_trade_id", "last_trade_id", "trade_time")
+    return TR.missing_trade_ids(trades)
+
+
+def late_window_candles(spark: SparkSession, root: str) -> DataFrame:
+    """10-second candles, over all their trades, of the windows that a stream closed too early."""
+    columns = ["partition", "offset", "timestamp", *TRADE_FIELDS_FOR_CANDLES]
+    trades = materialize(_trades(spark, root, keep=["timestamp", "partition", "offset"]).select(*columns))
+    return C.candles(TR.trades_of_late_windows(trades).select(*TRADE_FIELDS_FOR_CANDLES), 10 * C.SECOND_MS)
+
+
 def symbol_activity_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Trades, volume and notional per symbol and UTC hour of day, over all days.
 
