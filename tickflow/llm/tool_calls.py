@@ -9,7 +9,8 @@ serialised with sorted keys and no optional white space.
 
 One result row per call keeps a conversation of any length out of a single
 task: sorted by (depth, turn, call_id), the rows are the conversation's
-tool trace.
+tool trace.  Turns that are neither call nor result are rows of their own, so
+the rows together hold the whole conversation.
 
 Defined results for odd input: a call without a result has status ``no_result``, a
 result without a call ``no_call``; a repeated id keeps its first call and
@@ -103,12 +104,14 @@ def _first(rows: DataFrame, *columns: str) -> DataFrame:
     return named.groupBy("conv_id", "call_id").agg(first).select("conv_id", "call_id", "row.*")
 
 
-def linked_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
+def linked_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict], others: DataFrame | None = None) -> DataFrame:
     """Tool calls with their results: (conv_id, call_id, depth, turn, status, errors, message).
 
     ``calls`` has conv_id, turn, call_id, after_id, tool, arguments (JSON text);
-    ``results`` has conv_id, turn, call_id, content.  ``status`` is ok, invalid,
-    no_result or no_call; ``errors`` says what is wrong with the arguments.
+    ``results`` has conv_id, turn, call_id, content; ``others``, the plain
+    messages, conv_id, turn, role, content.  ``status`` is ok, invalid,
+    no_result, no_call or, for plain messages, message; ``errors`` says what is
+    wrong with the arguments.
     """
     own = materialize(_first(calls, "after_id", "tool", "arguments"))
     answers = _first(results, "content").withColumnRenamed("turn", "result_turn").withColumn("answered", F.lit(True))
@@ -119,14 +122,22 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict])
         .select(
             "conv_id", "call_id", F.col("depth").cast("bigint"), F.coalesce("turn", "result_turn").cast("bigint").alias("turn"),
             F.coalesce("called", F.lit(False)).alias("called"), F.coalesce("answered", F.lit(False)).alias("answered"),
-            "tool", "arguments", "content",
+            "tool", "arguments", "content", F.lit(None).cast("string").alias("role"),
         )
     )
+    if others is not None:
+        plain = others.select("conv_id", F.col("turn").cast("bigint"), "role", "content", F.lit(False).alias("called"), F.lit(False).alias("answered"))
+        joined = joined.unionByName(plain, allowMissingColumns=True)
 
     def make():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             status, errors, messages = [], [], []
-            for row in batch.select(["call_id", "called", "answered", "tool", "arguments", "content"]).to_pylist():
+            for row in batch.select(["call_id", "called", "answered", "tool", "arguments", "content", "role"]).to_pylist():
+                if not row["called"] and not row["answered"]:
+                    status.append("message")
+                    errors.append([])
+                    messages.append(canonical({"role": row["role"], "content": row["content"]}))
+                    continue
                 wrong, arguments = [], None
                 if row["called"]:
                     try:
