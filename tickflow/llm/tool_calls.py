@@ -13,9 +13,11 @@ tool trace.  Turns that are neither call nor result are rows of their own, so
 the rows together hold the whole conversation.
 
 Defined results for odd input: a call without a result has status ``no_result``, a
-result without a call ``no_call``; a repeated id keeps its first call and
-first result by turn, then text; a call that uses an unknown call has depth 0,
-one in a circle of calls has a null depth; null ids never match.
+result without a call ``no_call``; of a repeated id the first call and the
+first result by turn, then text, are linked, and every other one is a row of its
+own with status ``repeated_id``; calls and results whose conv_id or call_id is
+null match nothing and have status ``no_id``; a call that uses an unknown call has
+depth 0; one in a circle of calls, or not linked, has a null depth.
 """
 
 from __future__ import annotations
@@ -97,30 +99,48 @@ def depths(calls: DataFrame) -> DataFrame:
     return state.select("conv_id", "call_id", F.when(F.col("back").isNull(), F.col("depth")).alias("depth"))
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with a lasting ``row_id``, which tells equal rows apart."""
+    return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
+
+
 def _first(rows: DataFrame, *columns: str) -> DataFrame:
-    """The first row of every (conv_id, call_id), by turn and content; null ids stay apart."""
+    """The first row of every (conv_id, call_id), by turn and ``columns``; null ids have none."""
     named = rows.where("conv_id is not null and call_id is not null")
-    first = F.min(F.struct("turn", *columns)).alias("row")
+    first = F.min(F.struct("turn", *columns, "row_id")).alias("row")
     return named.groupBy("conv_id", "call_id").agg(first).select("conv_id", "call_id", "row.*")
 
 
+def _placed(rows: DataFrame, first: DataFrame, side: int) -> DataFrame:
+    """``rows`` with ``slot``: 0 for the ``first`` of an id, else a number that no other row has.
+
+    Joined on the slot too, rows that are not linked match nothing and spread
+    over all tasks, however many share an id or have none.
+    """
+    marked = rows.join(first.withColumn("first", F.lit(True)), "row_id", "left")
+    return marked.withColumn("slot", F.when(F.col("first"), 0).otherwise(side * (F.col("row_id") + 1))).drop("row_id", "first")
+
+
 def linked_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict], others: DataFrame | None = None) -> DataFrame:
     """Tool calls with their results: (conv_id, call_id, depth, turn, status, errors, message).
 
     ``calls`` has conv_id, turn, call_id, after_id, tool, arguments (JSON text);
     ``results`` has conv_id, turn, call_id, content; ``others``, the plain
     messages, conv_id, turn, role, content.  ``status`` is ok, invalid,
-    no_result, no_call or, for plain messages, message; ``errors`` says what is
-    wrong with the arguments.
+    no_result, no_call, repeated_id, no_id or, for plain messages, message;
+    ``errors`` says what is wrong with the arguments.
     """
-    own = materialize(_first(calls, "after_id", "tool", "arguments"))
-    answers = _first(results, "content").withColumnRenamed("turn", "result_turn").withColumn("answered", F.lit(True))
+    calls, results = _numbered(calls), _numbered(results)
+    first = materialize(_first(calls, "after_id", "tool", "arguments").select("conv_id", "call_id", "after_id", "row_id"))
+    known = first.join(depths(first), ["conv_id", "call_id"]).select("row_id", "depth")
+    answers = _placed(results, _first(results, "content").select("row_id"), -1)
     joined = (
-        own.withColumn("called", F.lit(True))
-        .join(depths(own), ["conv_id", "call_id"], "left")
-        .join(answers, ["conv_id", "call_id"], "full")
+        _placed(calls, known, 1)
+        .withColumn("called", F.lit(True))
+        .join(answers.withColumnRenamed("turn", "result_turn").withColumn("answered", F.lit(True)), ["conv_id", "call_id", "slot"], "full")
         .select(
             "conv_id", "call_id", F.col("depth").cast("bigint"), F.coalesce("turn", "result_turn").cast("bigint").alias("turn"),
+            F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), "no_id").when(F.col("slot") != 0, "repeated_id").alias("apart"),
             F.coalesce("called", F.lit(False)).alias("called"), F.coalesce("answered", F.lit(False)).alias("answered"),
             "tool", "arguments", "content", F.lit(None).cast("string").alias("role"),
         )
@@ -132,7 +152,7 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict],
     def make():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             status, errors, messages = [], [], []
-            for row in batch.select(["call_id", "called", "answered", "tool", "arguments", "content", "role"]).to_pylist():
+            for row in batch.select(["call_id", "called", "answered", "tool", "arguments", "content", "role", "apart"]).to_pylist():
                 if not row["called"] and not row["answered"]:
                     status.append("message")
                     errors.append([])
@@ -153,7 +173,8 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict],
                 if row["answered"]:
                     message["result"] = row["content"]
                 status.append(
-                    "no_call" if not row["called"] else "invalid" if wrong else "ok" if row["answered"] else "no_result"
+                    row["apart"]
+                    or ("no_call" if not row["called"] else "invalid" if wrong else "ok" if row["answered"] else "no_result")
                 )
                 errors.append(wrong)
                 messages.append(canonical(message))
