@@ -26,6 +26,8 @@ from tickflow.llm.shingles import shingle_hashes
 SIZE = 128
 # Neighbouring rows often hold the same text in different columns.
 RECENT = 8
+# Keys that a task holds before it passes their fingerprints on.
+HELD_KEYS = 50_000
 
 
 def fingerprint(text: str | None) -> np.ndarray:
@@ -112,11 +114,12 @@ def with_fingerprints(rows: DataFrame, texts: dict[str, str], alike: dict[str, t
     return source.mapInArrow(run, schema)
 
 
-def merged(rows: DataFrame, key: str, column: str = "fingerprint") -> DataFrame:
+def merged(rows: DataFrame, key: str, column: str = "fingerprint", held_keys: int = HELD_KEYS) -> DataFrame:
     """One fingerprint per ``key``, of all its rows together.
 
     Every task merges its own rows first, so a key with a third of all rows
-    reaches the second merge as one row per task.
+    reaches the second merge as few rows per task.  The second merge reads its rows
+    in order of the key, so it can pass a key on when the next one begins.
     """
     kind = rows.schema[key].dataType.simpleString()
 
@@ -126,12 +129,26 @@ def merged(rows: DataFrame, key: str, column: str = "fingerprint") -> DataFrame:
             for k, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 part = decode(text or "")
                 held[k] = merge(held[k], part) if k in held else part
-            if len(held) > 50_000:
+            if len(held) > held_keys:
                 yield _rows(held, batch.schema.field(0).type)
                 held = {}
         if held:
             yield _rows(held, batch.schema.field(0).type)
 
+    def in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict = {}
+        for batch in batches:
+            for k, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                part = decode(text or "")
+                held[k] = merge(held[k], part) if k in held else part
+            if len(held) > 1:
+                # The last key may go on in the next batch.
+                last = held.pop(k)
+                yield _rows(held, batch.schema.field(0).type)
+                held = {k: last}
+        if held:
+            yield _rows(held, batch.schema.field(0).type)
+
     def _rows(held: dict, key_type: pa.DataType) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array(list(held), key_type), pa.array([encode(v) for v in held.values()])], [key, column]
@@ -139,4 +156,4 @@ def merged(rows: DataFrame, key: str, column: str = "fingerprint") -> DataFrame:
 
     schema = f"`{key}` {kind}, `{column}` string"
     parts = rows.select(key, column).mapInArrow(within, schema)
-    return parts.repartition(F.col(key)).mapInArrow(within, schema)
+    return parts.repartition(F.col(key)).sortWithinPartitions(F.col(key)).mapInArrow(in_order, schema)
