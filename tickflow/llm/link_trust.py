@@ -4,10 +4,15 @@ Rules name a host and a path; the longest fitting one decides.  For the rest,
 hosts are judged by whom they are linked with: trust starts at hosts whose
 pages the rules allow and follows links, distrust starts at blocked hosts and
 follows links backwards, since a page answers for what it links to.  Both are
-personalised PageRanks.  A host is blocked when its distrust exceeds its trust.
+personalised PageRanks.  An ordinary PageRank, which starts at every page, tells
+how much of either a host would get by its place alone.  A host is blocked when
+the distrust that reaches it from others exceeds its trust, and clearly exceeds
+its ordinary rank.  Its own blocked pages do not count: a rule for some paths of
+a host says nothing about the rest.
 
 Edges are the absolute links of the pages, and host names themselves: a host
-and its parent domain are run together, so they are linked both ways.
+and its parent domain are run together, so they are linked both ways.  Top-level
+names such as ``com`` are no such domain and link nothing.
 
 Null URLs and URLs without ``://`` have an empty host and path, fit no rule
 and are allowed.  Repeated pages are judged one by one and count as repeated links.
@@ -26,7 +31,10 @@ DAMPING = 0.85
 ROUNDS = 12
 # Lineage is cut after so many rounds.
 CUT_EVERY = 4
+# Distrust counts from so many times the ordinary rank.
+CLEARLY = 1.5
 
+RANKS = ("trust", "distrust", "rank")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
@@ -80,11 +88,11 @@ def host_links(pages: DataFrame) -> DataFrame:
         F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1))).alias("to"),
     ).select("source", F.translate("to", _UPPER, _LOWER).alias("target"))
     hosts = pages.select("host").distinct()
-    # a.b.c belongs to b.c, and b.c to c.
+    # a.b.c belongs to b.c, but b.c not to c.
     levels = hosts.select(F.split("host", "\\.").alias("parts")).select(
         "parts", F.explode(F.sequence(F.lit(1), F.size("parts"))).alias("k")
     )
-    names = levels.where(F.col("k") < F.size("parts")).select(
+    names = levels.where(F.col("k") < F.size("parts") - 1).select(
         F.array_join(F.expr("slice(parts, k, size(parts))"), ".").alias("child"),
         F.array_join(F.expr("slice(parts, k + 1, size(parts))"), ".").alias("parent"),
     ).distinct()
@@ -100,11 +108,11 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(host, trust, distrust): personalised PageRanks over (source, target, links).
+    """(host, trust, distrust, rank): PageRanks over (source, target, links).
 
-    ``seeds`` has host, trust and distrust, each summing to 1 or 0.  Both ranks
-    travel in one table: forwards with weights by outgoing links, backwards by
-    incoming ones.  Rank of a host without further links returns to the seeds.
+    ``seeds`` has host, trust, distrust and rank, each summing to 1 or 0.  All
+    travel in one table: trust and rank forwards with weights by outgoing links,
+    distrust backwards by incoming ones.  Rank of a host without further links returns to the seeds.
     """
     outgoing = edges.groupBy("source").agg(F.sum("links").alias("total"))
     incoming = edges.groupBy("target").agg(F.sum("links").alias("total"))
@@ -124,13 +132,14 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             .agg(
                 F.sum(F.when(F.col("way") == 1, F.col("share") * F.col("trust")).otherwise(0.0)).alias("trust"),
                 F.sum(F.when(F.col("way") == -1, F.col("share") * F.col("distrust")).otherwise(0.0)).alias("distrust"),
+                F.sum(F.when(F.col("way") == 1, F.col("share") * F.col("rank")).otherwise(0.0)).alias("rank"),
             )
         )
         rank = (
-            moved.select("host", (F.col("trust") * DAMPING).alias("trust"), (F.col("distrust") * DAMPING).alias("distrust"))
-            .union(seeds.select("host", F.col("trust") * (1 - DAMPING), F.col("distrust") * (1 - DAMPING)))
+            moved.select("host", *[(F.col(c) * DAMPING).alias(c) for c in RANKS])
+            .union(seeds.select("host", *[F.col(c) * (1 - DAMPING) for c in RANKS]))
             .groupBy("host")
-            .agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+            .agg(*[F.sum(c).alias(c) for c in RANKS])
         )
         if step % CUT_EVERY == 0:
             rank = materialize(rank)
@@ -144,16 +153,22 @@ def verdicts(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     seeds = judged.groupBy("host").agg(
         F.count_if(F.col("found.verdict") == "allow").alias("allowed"),
         F.count_if(F.col("found.verdict") == "block").alias("blocked"),
-    ).where("host <> '' and allowed + blocked > 0")
+        F.count("*").alias("pages"),
+    ).where("host <> ''")
     seeds = materialize(seeds)
-    allowed, blocked = seeds.agg(F.sum("allowed"), F.sum("blocked")).first()
+    allowed, blocked, total = seeds.agg(F.sum("allowed"), F.sum("blocked"), F.sum("pages")).first()
     shares = seeds.select(
         "host",
         (F.col("allowed") / F.lit(float(allowed or 1))).alias("trust"),
         (F.col("blocked") / F.lit(float(blocked or 1))).alias("distrust"),
+        (F.col("pages") / F.lit(float(total or 1))).alias("rank"),
     )
     ranked = spread(host_links(parsed.select("host", "html")), shares)
-    distrusted = ranked.where("distrust > trust").select("host", F.lit(True).alias("distrusted"))
+    own = shares.select("host", (F.col("distrust") * (1 - DAMPING)).alias("own"))
+    received = ranked.join(own, "host").withColumn("received", F.col("distrust") - F.col("own"))
+    distrusted = received.where((F.col("received") > F.col("trust")) & (F.col("received") > CLEARLY * F.col("rank"))).select(
+        "host", F.lit(True).alias("distrusted")
+    )
     return judged.drop("html").join(distrusted, "host", "left").select(
         "page_id",
         "host",
