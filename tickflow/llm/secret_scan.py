@@ -3,7 +3,7 @@
 Patterns find credentials by their form: assignments to a password-like name,
 access key ids and long hexadecimal runs.  Keys of unknown form give
 themselves away by being random.  Every long unbroken run of key characters
-is tested: its encoding is inferred (hexadecimal, base 32 or base 64), and
+is tested, without the parts that a pattern has found: its encoding is inferred (hexadecimal, base 32 or base 64), and
 three tests compare it with ordinary text written in the same characters:
 
 * chi-squared distance of its characters from a uniform alphabet,
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,8 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 # Runs are maximal, so a minimum length finds the same ones as a later filter.
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+MIN_RUN = 20
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RUN},}}")
 MIN_ASSIGNED, MIN_ACCESS = 6, 20
 
 FALSE_DISCOVERIES = 0.01
@@ -108,15 +110,31 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def unknown_runs(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """(start, end) of the long runs of key characters that are left when the known spans are cut out."""
+    spans, first = sorted(known), 0
+    for m in CANDIDATE.finditer(text):
+        at = m.start()
+        while first < len(spans) and spans[first][0] < m.end():
+            start, end, _ = spans[first]
+            if start - at >= MIN_RUN:
+                yield at, start
+            at = max(at, end)
+            if end > m.end():
+                break
+            first += 1
+        if m.end() - at >= MIN_RUN:
+            yield at, m.end()
+
+
 def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, str, int]]:
     """Tested runs outside the known spans, with the step of their p-value."""
     found = []
-    for m in CANDIDATE.finditer(text):
-        if any(start < m.end() and m.start() < end for start, end, _ in known):
-            continue
-        encoding = encoding_of(m[0])
-        p = max(p_value(m[0], encoding), 10.0 ** (-P_STEPS / 4))
-        found.append((m.start(), m.end(), encoding, int(-4 * math.log10(p))))
+    for start, end in unknown_runs(text, known):
+        run = text[start:end]
+        encoding = encoding_of(run)
+        p = max(p_value(run, encoding), 10.0 ** (-P_STEPS / 4))
+        found.append((start, end, encoding, int(-4 * math.log10(p))))
     return found
 
 
