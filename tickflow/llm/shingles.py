@@ -1,7 +1,7 @@
-"""64-bit hashes of word shingles.
+"""64-bit hashes of words and word shingles.
 
 Words are maximal runs of characters other than space, tab, newline, vertical
-tab, form feed and carriage return; A-Z count as a-z.  A text's shingles are
+tab, form feed and carriage return.  In shingles A-Z count as a-z.  A text's shingles are
 all runs of five words; a shorter text is one shingle, and a text without
 words has none.  Hashes depend on the words alone, so they agree across
 tasks, runs and machines.
@@ -27,13 +27,14 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _U64(31))
 
 
-def _byte_values() -> np.ndarray:
-    lowered = np.arange(256, dtype=np.uint64)
-    lowered[ord("A") : ord("Z") + 1] += _U64(32)
-    return _mix(lowered + _U64(1))
+def _byte_values(lower: bool) -> np.ndarray:
+    codes = np.arange(256, dtype=np.uint64)
+    if lower:
+        codes[ord("A") : ord("Z") + 1] += _U64(32)
+    return _mix(codes + _U64(1))
 
 
-_VALUES = _byte_values()
+_VALUES = {lower: _byte_values(lower) for lower in (True, False)}
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -51,8 +52,8 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One hash per word, in text order."""
+def word_hashes(text: str | None, lower: bool = True) -> np.ndarray:
+    """One hash per word, in text order; with ``lower``, A-Z count as a-z."""
     data = np.frombuffer((text or "").encode(), np.uint8)
     blank = np.ones(len(data) + 2, bool)
     blank[1:-1] = _SPACES[data]
@@ -62,10 +63,26 @@ def word_hashes(text: str | None) -> np.ndarray:
         return np.empty(0, np.uint64)
     powers, inverses = _power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * powers[: len(data)], out=total[1:])
+    np.cumsum(_VALUES[lower][data] * powers[: len(data)], out=total[1:])
     return _mix((total[ends] - total[starts]) * inverses[starts])
 
 
+def window_hashes(text: str | None, width: int) -> np.ndarray:
+    """The Rabin-Karp hash of every run of ``width`` words as written, in text order.
+
+    Prefix sums of the polynomial give every window at once: a window is the
+    difference of two of them, moved back to the start.
+    """
+    words = word_hashes(text, lower=False)
+    n = len(words) - width + 1
+    if n < 1:
+        return np.empty(0, np.uint64)
+    powers, inverses = _power_tables(len(words) + 1)
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers[: len(words)], out=total[1:])
+    return _mix((total[width:] - total[:n]) * inverses[:n])
+
+
 def shingle_hashes(text: str | None) -> np.ndarray:
     """Sorted distinct shingle hashes of a text."""
     words = word_hashes(text)
