@@ -46,8 +46,7 @@ _PACK = "place int, known boolean, docs binary, counts binary, hashes binary"
 def repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """(doc_id, hashes): the windows of a document that a document with a smaller doc_id holds too.
 
-    ``hashes`` is binary, 64-bit numbers one after the other.  A document may
-    have several rows.
+    ``hashes`` is binary, 64-bit numbers one after the other.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("doc_id is not null")
@@ -55,7 +54,8 @@ def repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), chars // 6 // RANGE_WINDOWS + 1)
     packs = docs.mapInArrow(_packer(width, ranges), _PACK)
-    return packs.groupBy("place").applyInArrow(_judge, "doc_id bigint, hashes binary")
+    answers = packs.groupBy("place").applyInArrow(_judge(ranges), _PACK)
+    return answers.groupBy("place").applyInArrow(_per_document, "doc_id bigint, hashes binary")
 
 
 def _packer(width: int, ranges: int):
@@ -66,23 +66,8 @@ def _packer(width: int, ranges: int):
         hashes, owner = np.concatenate(windows), np.repeat(np.array(ids, np.int64), lengths)
         first = _first_owner(hashes, owner)
         known = owner > first
-        for name, rows in (("range", ~known), ("document", known)):
-            h, o = hashes[rows], owner[rows]
-            if name == "range":
-                place = (((h >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).astype(np.int64)
-            else:
-                place = o % ranges
-            order = np.argsort(place, kind="stable")
-            h, o, place = h[order], o[order], place[order]
-            edges = np.searchsorted(place, np.arange(ranges + 1))
-            for k in np.flatnonzero(np.diff(edges)):
-                part = slice(edges[k], edges[k + 1])
-                docs, counts = _runs(o[part])
-                columns = [[int(k)], [name == "document"], [docs.tobytes()], [counts.tobytes()], [h[part].tobytes()]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.bool_(), *[pa.binary()] * 3))],
-                    ["place", "known", "docs", "counts", "hashes"],
-                )
+        for rows in (~known, known):
+            yield from _dealt(hashes[rows], owner[rows], ranges, rows is known).to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, windows, held = [], [], 0
@@ -115,7 +100,7 @@ def _first_owner(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The value and length of each run of equal neighbours."""
-    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))[: len(values)]
     return values[starts], np.diff(np.append(starts, len(values))).astype(np.uint32)
 
 
@@ -123,23 +108,54 @@ def _column(table: pa.Table, name: str, kind) -> np.ndarray:
     return np.concatenate([*(np.frombuffer(x.as_buffer(), kind) for x in table[name]), np.empty(0, kind)])
 
 
-def _judge(table: pa.Table) -> pa.Table:
-    """The repeated windows of every document, of one range of hashes."""
-    told = table.filter(table["known"])
-    asked = table.filter(pc.invert(table["known"]))
-    found = []
-    for part in (told, asked):
-        hashes, owner = _column(part, "hashes", np.uint64), np.repeat(_column(part, "docs", np.int64), _column(part, "counts", np.uint32))
-        if part is asked and len(hashes):
+def _dealt(hashes: np.ndarray, owner: np.ndarray, ranges: int, known: bool) -> pa.Table:
+    """Hashes and their owners, one row per place: by document if ``known`` to repeat, else by range of the hash."""
+    if known:
+        place = owner % ranges
+    else:
+        place = (((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).astype(np.int64)
+    order = np.lexsort((owner, place)) if known else np.argsort(place, kind="stable")
+    hashes, owner, place = hashes[order], owner[order], place[order]
+    edges = np.searchsorted(place, np.arange(ranges + 1))
+    held = np.flatnonzero(np.diff(edges))
+    packed: list[list[bytes]] = [[], [], []]
+    for k in held:
+        part = slice(edges[k], edges[k + 1])
+        for column, values in zip(packed, (*_runs(owner[part]), hashes[part])):
+            column.append(values.tobytes())
+    return pa.table(
+        {
+            "place": pa.array(held, pa.int32()),
+            "known": pa.array(np.full(len(held), known)),
+            **{name: pa.array(column, pa.binary()) for name, column in zip(("docs", "counts", "hashes"), packed)},
+        }
+    )
+
+
+def _owned(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of packed rows, and the owner of each."""
+    return _column(table, "hashes", np.uint64), np.repeat(_column(table, "docs", np.int64), _column(table, "counts", np.uint32))
+
+
+def _judge(ranges: int):
+    """The repeated windows of one range of hashes, dealt by document."""
+
+    def run(table: pa.Table) -> pa.Table:
+        hashes, owner = _owned(table.filter(pc.invert(table["known"])))
+        if len(hashes):
             repeated = owner > _first_owner(hashes, owner)
             hashes, owner = hashes[repeated], owner[repeated]
-        found.append((hashes, owner))
-    hashes, owner = (np.concatenate(x) for x in zip(*found))
+        return pa.concat_tables([table.filter(table["known"]), _dealt(hashes, owner, ranges, True)])
+
+    return run
+
+
+def _per_document(table: pa.Table) -> pa.Table:
+    hashes, owner = _owned(table)
     order = np.argsort(owner, kind="stable")
-    hashes, owner = hashes[order], owner[order]
-    docs, counts = _runs(owner) if len(owner) else (owner, owner)
+    docs, counts = _runs(owner[order])
     offsets = (np.concatenate([[0], np.cumsum(counts, dtype=np.int64)]) * 8).astype(np.int32)
-    held = pa.Array.from_buffers(pa.binary(), len(docs), [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])
+    held = pa.Array.from_buffers(pa.binary(), len(docs), [None, pa.py_buffer(offsets), pa.py_buffer(hashes[order])])
     return pa.table({"doc_id": pa.array(docs, pa.int64()), "hashes": held})
 
 
@@ -150,7 +166,7 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     the end excluded, the longest possible ones in order; ``kept`` is the
     text of the other words, joined by one space.
     """
-    repeats = repeated_windows(docs, width).groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("hashes").alias("hashes"))
+    repeats = repeated_windows(docs, width).withColumnRenamed("doc_id", "of")
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     joined = texts.join(repeats, F.col("doc_id").cast("bigint") == F.col("of"), "left").select("doc_id", "text", "hashes")
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -163,7 +179,7 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                 words = text.encode().split()  # bytes split at just the six ASCII blanks
                 intervals = []
                 if hashes.is_valid:
-                    repeated = np.frombuffer(b"".join(hashes.as_py()), np.uint64)
+                    repeated = np.frombuffer(hashes.as_buffer(), np.uint64)
                     intervals = _intervals(np.isin(window_hashes(text, width), repeated), width)
                 sizes.append(len(words))
                 removed.append([{"start": a, "end": b} for a, b in intervals])
