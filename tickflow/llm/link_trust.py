@@ -33,6 +33,8 @@ ROUNDS = 12
 CUT_EVERY = 4
 # Distrust counts from so many times the ordinary rank.
 CLEARLY = 1.5
+# Shares that the pages of one host are dealt into when verdicts are joined.
+SHARES = 64
 
 RANKS = ("trust", "distrust", "rank")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -108,11 +110,13 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(host, trust, distrust, rank): PageRanks over (source, target, links).
+    """(host, trust, distrust, rank, own): PageRanks over (source, target, links), each adding up to its seeds.
 
     ``seeds`` has host, trust, distrust and rank, each summing to 1 or 0.  All
     travel in one table: trust and rank forwards with weights by outgoing links,
-    distrust backwards by incoming ones.  Rank of a host without further links returns to the seeds.
+    distrust backwards by incoming ones.  Rank of a host without further links returns
+    to the seeds; since they all get it in proportion, scaling the sums at the end does that.
+    ``own`` is the part of a host's distrust that starts at the host itself.
     """
     outgoing = edges.groupBy("source").agg(F.sum("links").alias("total"))
     incoming = edges.groupBy("target").agg(F.sum("links").alias("total"))
@@ -124,6 +128,7 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     )
     steps = materialize(forward.union(backward))
     seeds = materialize(seeds)
+    restart = seeds.select("host", *[(F.col(c) * (1 - DAMPING)).alias(c) for c in RANKS], (F.col("distrust") * (1 - DAMPING)).alias("own"))
     rank = seeds
     for step in range(1, ROUNDS + 1):
         moved = (
@@ -136,14 +141,17 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             )
         )
         rank = (
-            moved.select("host", *[(F.col(c) * DAMPING).alias(c) for c in RANKS])
-            .union(seeds.select("host", *[F.col(c) * (1 - DAMPING) for c in RANKS]))
+            moved.select("host", *[(F.col(c) * DAMPING).alias(c) for c in RANKS], F.lit(0.0).alias("own"))
+            .union(restart)
             .groupBy("host")
-            .agg(*[F.sum(c).alias(c) for c in RANKS])
+            .agg(*[F.sum(c).alias(c) for c in (*RANKS, "own")])
         )
         if step % CUT_EVERY == 0:
             rank = materialize(rank)
-    return rank
+    rank = materialize(rank)
+    reached, started = (rows.agg(*[F.sum(c).alias(c) for c in RANKS]).first() for rows in (rank, seeds))
+    scale = {c: (started[c] or 0.0) / (reached[c] or 1.0) for c in RANKS}
+    return rank.select("host", *[(F.col(c) * scale[c]).alias(c) for c in RANKS], (F.col("own") * scale["distrust"]).alias("own"))
 
 
 def verdicts(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -164,12 +172,12 @@ def verdicts(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         (F.col("pages") / F.lit(float(total or 1))).alias("rank"),
     )
     ranked = spread(host_links(parsed.select("host", "html")), shares)
-    own = shares.select("host", (F.col("distrust") * (1 - DAMPING)).alias("own"))
-    received = ranked.join(own, "host").withColumn("received", F.col("distrust") - F.col("own"))
-    distrusted = received.where((F.col("received") > F.col("trust")) & (F.col("received") > CLEARLY * F.col("rank"))).select(
-        "host", F.lit(True).alias("distrusted")
-    )
-    return judged.drop("html").join(distrusted, "host", "left").select(
+    received = ranked.withColumn("received", F.col("distrust") - F.col("own"))
+    distrusted = received.where((F.col("received") > F.col("trust")) & (F.col("received") > CLEARLY * F.col("rank")))
+    # A host may hold a third of all pages: its pages are dealt over many shares, each with the host's verdict.
+    distrusted = distrusted.select("host", F.lit(True).alias("distrusted"), F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    placed = judged.drop("html").withColumn("share", F.pmod(F.xxhash64("page_id", "path"), F.lit(SHARES)).cast("int"))
+    return placed.join(distrusted, ["host", "share"], "left").select(
         "page_id",
         "host",
         "path",

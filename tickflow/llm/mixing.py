@@ -4,13 +4,13 @@ Every source gets a share of the mix by its weight.  A source whose share
 exceeds ``max_epochs`` passes over its words is clamped there, and the excess
 goes to the others by weight, until no target lies above its cap.  A target
 of 2.3 passes takes every document twice and a seeded 0.3 of the source once
-more: documents follow a seeded hash order, and the one bucket in which the
-target is reached gives the first words of its documents.  So every source
-meets its target to a few words, whatever the document lengths, and the same
-input and seed give the same mix.
+more: documents follow a seeded hash order, and the one at which the target is
+reached gives its first words.  So every source meets its target to a word,
+at most one of its texts is cut, and the same input and seed give the same mix.
 
 Null texts have no words and take nothing.  A null source is a source of its
-own.  Rows that repeat a doc_id are separate documents.
+own.  Rows that repeat a doc_id are separate documents; if the target is reached
+at rows of equal id and length, they share the cut.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from tickflow.sources.tables import materialize, table_path
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 MAX_EPOCHS = 3.0
-# Hash buckets that a source's documents are dealt into for the last, partial pass.
-BUCKETS = 4096
+# A source's documents are first added up in 2^12 buckets, to find where its last pass ends.
+BUCKET_BITS = 12
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
 
@@ -61,59 +61,73 @@ def repeating_weights(sources: list[str | None]) -> list[float]:
     return weights
 
 
-def _bucket(seed: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BUCKETS)).cast("int")
+def _order(seed: int) -> Column:
+    """A document's place in the seeded order: no two texts of a source share it but by repeated ids."""
+    return F.xxhash64(F.lit(seed), "doc_id", "size")
+
+
+def _bucket(place: Column) -> Column:
+    """The bucket of a place; buckets follow the order."""
+    return F.shiftright(place, 64 - BUCKET_BITS)
+
+
+PLAN = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("source_size", T.LongType()),
+        T.StructField("target", T.DoubleType()),
+        T.StructField("passes", T.LongType()),
+        T.StructField("edge", T.LongType()),
+        T.StructField("part", T.LongType()),
+    ]
+)
 
 
 def plan(sized: DataFrame, weigh=repeating_weights, max_epochs: float = MAX_EPOCHS, seed: int = 0) -> DataFrame:
     """One row per source of ``sized`` (doc_id, source, size): its target and how to reach it.
 
-    ``passes`` whole passes, then one more over the buckets below ``cut`` and
-    over the share ``part`` of the words in bucket ``cut``.  Only one row per
-    source reaches the driver.
+    ``passes`` whole passes, then one more over the documents before ``edge`` in the
+    seeded order, and the first ``part`` words of the one at ``edge``.  Only
+    sources, never documents, reach the driver.
     """
-    buckets = materialize(sized.groupBy("source", _bucket(seed).alias("bucket")).agg(F.sum("size").alias("words")))
+    spark = sized.sparkSession
+    placed = sized.select("source", "size", _order(seed).alias("place"))
+    buckets = materialize(placed.groupBy("source", _bucket(F.col("place")).alias("bucket")).agg(F.sum("size").alias("words")))
     sources = buckets.groupBy("source").agg(F.sum("words").alias("size")).collect()
     sizes = [r["size"] for r in sources]
     targets = water_fill(sizes, weigh([r["source"] for r in sources]), sum(sizes), max_epochs)
     rows = []
     for r, target in zip(sources, targets):
         passes = int(target / r["size"] + 1e-9) if r["size"] else 0
-        rows.append((r["source"], r["size"], target, passes, max(0.0, target - passes * r["size"])))
-    schema = T.StructType(
-        [
-            T.StructField("source", T.StringType()),
-            T.StructField("source_size", T.LongType()),
-            T.StructField("target", T.DoubleType()),
-            T.StructField("passes", T.LongType()),
-            T.StructField("rest", T.DoubleType()),
-        ]
-    )
-    targets = F.broadcast(sized.sparkSession.createDataFrame(rows, schema))
+        rows.append((r["source"], r["size"], target, passes, max(0, round(target - passes * r["size"]))))
+    rests = spark.createDataFrame([(r[0], r[4]) for r in rows], "of string, rest bigint")
+
+    # The bucket in which a source's last pass ends, then the document in it.
     before = F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words")
-    running = buckets.withColumn("before", before).withColumnRenamed("source", "of")
-    cuts = (
-        running.join(targets, F.col("of").eqNullSafe(F.col("source")))
-        .where("words > 0 and before <= rest and rest < before + words")
-        .select("of", F.col("bucket").alias("cut"), ((F.col("rest") - F.col("before")) / F.col("words")).alias("part"))
+    ends = (
+        buckets.withColumn("before", before)
+        .join(rests, F.col("source").eqNullSafe(F.col("of")))
+        .where("before <= rest and rest < before + words")
+        .select("of", F.col("bucket").alias("end"), (F.col("rest") - F.col("before")).alias("left"))
+    )
+    ends = spark.createDataFrame(ends.collect(), ends.schema)
+    inside = (
+        placed.join(ends, F.col("source").eqNullSafe(F.col("of")) & (_bucket(F.col("place")) == F.col("end")))
+        .groupBy("of", "left", "place")
+        .agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
     )
-    return targets.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+    before = F.sum("words").over(Window.partitionBy("of").orderBy("place")) - F.col("words")
+    edges = inside.withColumn("before", before).where("before <= left and left < before + words")
+    found = {r["of"]: (r["place"], r["part"]) for r in edges.selectExpr("of", "place", "(left - before) div rows as part").collect()}
+    return spark.createDataFrame([(*r[:4], *found.get(r[0], (None, None))) for r in rows], PLAN)
 
 
 def take(sized: DataFrame, planned: DataFrame, seed: int = 0) -> DataFrame:
     """``sized`` with its source's plan, and ``extra``: the words of the last, partial pass."""
-    bucket = _bucket(seed)
-    # A seeded fraction rounds the shares of one bucket up or down without bias.
-    chance = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    joined = sized.join(
-        F.broadcast(planned.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of"))
-    ).drop("of")
+    place = _order(seed)
+    joined = sized.join(planned.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
     return joined.withColumn(
-        "extra",
-        F.when(bucket < F.col("cut"), F.col("size"))
-        .when(bucket == F.col("cut"), F.least("size", F.floor(F.col("size") * F.col("part") + chance)))
-        .otherwise(F.lit(0))
-        .cast("bigint"),
+        "extra", F.when(place < F.col("edge"), F.col("size")).when(place == F.col("edge"), F.col("part")).otherwise(0).cast("bigint")
     )
 
 

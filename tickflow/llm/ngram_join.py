@@ -35,6 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.llm.arrow import map_rows
 from tickflow.llm.components import connected_components
 from tickflow.llm.shingles import shingle_hashes
 from tickflow.sources.tables import materialize, table_path
@@ -57,6 +58,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     document's own without any.  A null doc_id links others but never names a
     component that has another id.
     """
+    return _components(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def _components(docs: DataFrame) -> DataFrame:
+    """``near_duplicates`` with ``node``, the name of the document's shingle set, and ``component``, the smallest node reached."""
     spark = docs.sparkSession
     fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
     packs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
@@ -71,6 +77,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = labelled.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("first"))
     return labelled.join(first, "component", "left").select(
         "doc_id",
+        "node",
+        "component",
         F.col("size").cast("bigint").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("doc_id")).alias("component_id"),
     )
@@ -367,14 +375,40 @@ def _survivors(table: pa.Table) -> pa.Table:
 def one_per_group(docs: DataFrame) -> DataFrame:
     """``docs`` without near duplicates: of each component, the document with the smallest doc_id stays.
 
-    Rows that repeat doc_id and text count once; rows without a doc_id stay.
+    Where a doc_id is repeated, each of its texts is judged on its own, and equal
+    ones count once.  Rows without a doc_id stay, and so do texts without words.
     """
-    found = materialize(near_duplicates(docs))
-    others = found.where("component_id <> doc_id").select("doc_id").distinct()
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").union(once).select(*[F.col(f"`{c}`") for c in docs.columns])
+    found = materialize(_components(docs).where("doc_id is not null"))
+    first = found.where("n_shingles > 0").groupBy("component").agg(F.min(F.struct("doc_id", "node")).alias("first"))
+    repeated = materialize(found.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    gone = found.where("component_id <> doc_id").select("doc_id").join(repeated, "doc_id", "left_anti")
+    once = docs.join(gone, "doc_id", "left_anti").join(repeated, "doc_id", "left_anti")
+
+    # Rows of a repeated doc_id need their text's own shingle set to be told apart.
+    kept = first.select("first.*")
+    rows = _with_node(docs.join(repeated, "doc_id", "left_semi"))
+    blank = F.col("node") == int(_set_hash(np.empty(0, np.uint64)))
+    own = F.struct(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+    worded = rows.where(~blank).join(kept, ["doc_id", "node"], "left_semi").dropDuplicates(["doc_id", "node"])
+    others = rows.where(blank).withColumn("text", F.col("row.text")).dropDuplicates(["doc_id", "text"])
+    apart = worded.select(own.alias("row")).union(others.select(own.alias("row"))).select("row.*")
+    return once.select(*[F.col(f"`{c}`") for c in docs.columns]).union(apart)
+
+
+def _with_node(docs: DataFrame) -> DataFrame:
+    """(doc_id, node, row): every row of ``docs`` with the name of its shingle set."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), row)
+
+    def make():
+        def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+            nodes = [int(_set_hash(shingle_hashes(text.as_py()))) for text in batch.column(1)]
+            return pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), batch.column(2)], ["doc_id", "node", "row"])
+
+        return work
+
+    kinds = rows.schema
+    return map_rows(rows, make, f"doc_id {kinds['doc_id'].dataType.simpleString()}, node bigint, row {kinds['row'].dataType.simpleString()}")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

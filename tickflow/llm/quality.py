@@ -40,6 +40,8 @@ RULES = (
     Rule("repeated_lines", "10 * n_dup_lines > 3 * n_lines"),
     Rule("odd_word_length", "word_chars < 2 * n_words or word_chars > 20 * n_words"),
     Rule("one_word_repeated", "n_words >= 10 and 10 * n_distinct_words < n_words"),
+    # The distinct words of prose grow faster than the root of its length, so books pass.
+    Rule("few_distinct_words", "n_distinct_words * n_distinct_words < n_words"),
 )
 
 # Policies by version: the rules that remove a document.
@@ -47,6 +49,7 @@ BASE = ("few_words", "repeated_windows")
 POLICIES = {
     1: BASE,
     2: (*BASE, "many_symbols", "repeated_lines", "odd_word_length", "one_word_repeated"),
+    3: (*BASE, "many_symbols", "repeated_lines", "odd_word_length", "few_distinct_words"),
 }
 
 

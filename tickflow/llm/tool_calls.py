@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -66,8 +67,39 @@ def schema_errors(value, schema: dict, at: str = "$") -> list[str]:
 
 
 def canonical(value) -> str:
-    """JSON with sorted keys, no optional white space and unescaped Unicode."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no optional white space and unescaped Unicode, but for lone surrogates."""
+    return _storable(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+
+
+def _storable(text: str) -> str:
+    """``text`` with lone surrogates, which UTF-8 can't hold, as JSON escapes."""
+    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", text)
+
+
+def _finite(text: str) -> float:
+    if math.isinf(value := float(text)):
+        raise ValueError(f"{text} is too large")
+    return value
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def checked_arguments(text: str | None, schema: dict | None) -> tuple[object, list[str]]:
+    """Arguments parsed from JSON text, and what is wrong with them.
+
+    Text that is no JSON (NaN and numbers beyond a double included), or too
+    deeply nested to be checked, comes back as it is.
+    """
+    try:
+        value = json.loads(text or "", parse_constant=_no_constant, parse_float=_finite)
+        canonical(value)
+        return value, ["$: unknown tool"] if schema is None else [_storable(e) for e in schema_errors(value, schema)]
+    except ValueError:
+        return text, ["$: not JSON"]
+    except RecursionError:
+        return text, ["$: nested too deeply"]
 
 
 def depths(calls: DataFrame) -> DataFrame:
@@ -137,7 +169,7 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict],
     joined = (
         _placed(calls, known, 1)
         .withColumn("called", F.lit(True))
-        .join(answers.withColumnRenamed("turn", "result_turn").withColumn("answered", F.lit(True)), ["conv_id", "call_id", "slot"], "full")
+        .join(answers.withColumnRenamed("turn", "result_turn").withColumn("answered", F.lit(True)).hint("shuffle_hash"), ["conv_id", "call_id", "slot"], "full")
         .select(
             "conv_id", "call_id", F.col("depth").cast("bigint"), F.coalesce("turn", "result_turn").cast("bigint").alias("turn"),
             F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), "no_id").when(F.col("slot") != 0, "repeated_id").alias("apart"),
@@ -160,16 +192,10 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict],
                     continue
                 wrong, arguments = [], None
                 if row["called"]:
-                    try:
-                        arguments = json.loads(row["arguments"] or "")
-                    except ValueError:
-                        wrong = ["$: not JSON"]
-                    else:
-                        schema = schemas.get(row["tool"])
-                        wrong = ["$: unknown tool"] if schema is None else schema_errors(arguments, schema)
+                    arguments, wrong = checked_arguments(row["arguments"], schemas.get(row["tool"]))
                 message = {"id": row["call_id"]}
                 if row["called"]:
-                    message["call"] = {"name": row["tool"], "arguments": row["arguments"] if wrong == ["$: not JSON"] else arguments}
+                    message["call"] = {"name": row["tool"], "arguments": arguments}
                 if row["answered"]:
                     message["result"] = row["content"]
                 status.append(

@@ -65,10 +65,16 @@ def ngram_buckets(text: str | None) -> np.ndarray:
     return h[np.concatenate([[True], h[1:] != h[:-1]])]
 
 
-def fit(texts: list[str | None], labels: np.ndarray, steps: int = 150, l2: float = 1e-3) -> Model:
-    """Fit the classifier; with fewer than two classes, scores are the (smoothed) base rate."""
+def fit(
+    texts: list[str | None], labels: np.ndarray, counts: np.ndarray | None = None, steps: int = 150, l2: float = 1e-3
+) -> Model:
+    """Fit the classifier; with fewer than two classes, scores are the (smoothed) base rate.
+
+    ``counts`` says how many labelled texts each one stands for, one by default.
+    """
     labels = np.asarray(labels, np.float64)
-    base = (labels.sum() + 0.5) / (len(labels) + 1.0)
+    counts = np.ones(len(labels)) if counts is None else np.asarray(counts, np.float64)
+    base = (labels @ counts + 0.5) / (counts.sum() + 1.0)
     weights = np.zeros(1 << TABLE_BITS, np.float32)
     if labels.min(initial=1) == labels.max(initial=0):
         return Model(weights, float(np.log(base / (1 - base))))
@@ -100,7 +106,7 @@ def fit(texts: list[str | None], labels: np.ndarray, steps: int = 150, l2: float
     m, v = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
     for step in range(1, steps + 1):
         z = np.bincount(owner, w[feature] * scale, len(labels)) + b
-        error = (1 / (1 + np.exp(-np.clip(z, -60, 60))) - labels) / len(labels)
+        error = (1 / (1 + np.exp(-np.clip(z, -60, 60))) - labels) * counts / counts.sum()
         grad = np.append(np.bincount(feature, error[owner] * scale, len(kept)) + l2 * w / len(labels), error.sum())
         m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
         move = 0.02 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
@@ -112,13 +118,21 @@ def fit(texts: list[str | None], labels: np.ndarray, steps: int = 150, l2: float
 def bounded_sample(labelled: DataFrame, per_class: int = MAX_PER_CLASS) -> DataFrame:
     """At most ``per_class`` ids of each class, by id hash, of a (doc_id, toxic) table.
 
-    A document with several labels counts as toxic if one of them says so.
+    ``stands_for`` is the number of labelled documents per sampled one of the
+    class, so that the fit sees the classes in their true shares.  A document
+    with several labels counts as toxic if one of them says so.
     """
     one = labelled.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    return (
-        one.where("toxic = 1").orderBy(*order).limit(per_class).union(one.where("toxic = 0").orderBy(*order).limit(per_class))
-    )
+    toxic, clean = one.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    parts = [
+        one.where(F.col("toxic") == label)
+        .orderBy(*order)
+        .limit(per_class)
+        .withColumn("stands_for", F.lit(max(1.0, held / per_class)))
+        for label, held in ((1, toxic), (0, clean))
+    ]
+    return parts[0].union(parts[1])
 
 
 def train(docs: DataFrame, labelled: DataFrame, per_class: int = MAX_PER_CLASS) -> Model:
@@ -128,11 +142,11 @@ def train(docs: DataFrame, labelled: DataFrame, per_class: int = MAX_PER_CLASS)
     of bounded size; the driver receives only the fitted weights.
     """
     sample = F.broadcast(bounded_sample(labelled, per_class))
-    texts = docs.select("doc_id", F.col("text").cast("string")).join(sample, "doc_id").select("text", "toxic")
+    texts = docs.select("doc_id", F.col("text").cast("string")).join(sample, "doc_id").select("text", "toxic", "stands_for")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [r for batch in batches for r in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
-        model = fit([r[0] for r in rows], np.array([r[1] for r in rows]))
+        rows = [r for batch in batches for r in zip(*(column.to_pylist() for column in batch.columns))]
+        model = fit([r[0] for r in rows], np.array([r[1] for r in rows]), np.array([r[2] for r in rows]))
         held = np.flatnonzero(model.weights).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [pa.array([x.tobytes()], pa.binary()) for x in (held, model.weights[held])]
