@@ -26,6 +26,8 @@ WORD = "[^\\x20\\x09-\\x0D]+"
 MAX_EPOCHS = 3.0
 # A source's documents are first added up in 2^12 buckets, to find where its last pass ends.
 BUCKET_BITS = 12
+# One row per source is broadcast up to so many sources; beyond, Spark joins by source.
+BROADCAST_SOURCES = 100_000
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
 
@@ -83,6 +85,12 @@ PLAN = T.StructType(
 )
 
 
+def _per_source(spark: SparkSession, rows: list, schema) -> DataFrame:
+    """A small table with one row per source, broadcast if it is one."""
+    table = spark.createDataFrame(rows, schema)
+    return F.broadcast(table) if len(rows) <= BROADCAST_SOURCES else table
+
+
 def plan(sized: DataFrame, weigh=repeating_weights, max_epochs: float = MAX_EPOCHS, seed: int = 0) -> DataFrame:
     """One row per source of ``sized`` (doc_id, source, size): its target and how to reach it.
 
@@ -100,7 +108,7 @@ def plan(sized: DataFrame, weigh=repeating_weights, max_epochs: float = MAX_EPOC
     for r, target in zip(sources, targets):
         passes = int(target / r["size"] + 1e-9) if r["size"] else 0
         rows.append((r["source"], r["size"], target, passes, max(0, round(target - passes * r["size"]))))
-    rests = spark.createDataFrame([(r[0], r[4]) for r in rows], "of string, rest bigint")
+    rests = _per_source(spark, [(r[0], r[4]) for r in rows], "of string, rest bigint")
 
     # The bucket in which a source's last pass ends, then the document in it.
     before = F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words")
@@ -110,7 +118,7 @@ def plan(sized: DataFrame, weigh=repeating_weights, max_epochs: float = MAX_EPOC
         .where("before <= rest and rest < before + words")
         .select("of", F.col("bucket").alias("end"), (F.col("rest") - F.col("before")).alias("left"))
     )
-    ends = spark.createDataFrame(ends.collect(), ends.schema)
+    ends = _per_source(spark, ends.collect(), ends.schema)
     inside = (
         placed.join(ends, F.col("source").eqNullSafe(F.col("of")) & (_bucket(F.col("place")) == F.col("end")))
         .groupBy("of", "left", "place")
@@ -119,7 +127,7 @@ def plan(sized: DataFrame, weigh=repeating_weights, max_epochs: float = MAX_EPOC
     before = F.sum("words").over(Window.partitionBy("of").orderBy("place")) - F.col("words")
     edges = inside.withColumn("before", before).where("before <= left and left < before + words")
     found = {r["of"]: (r["place"], r["part"]) for r in edges.selectExpr("of", "place", "(left - before) div rows as part").collect()}
-    return spark.createDataFrame([(*r[:4], *found.get(r[0], (None, None))) for r in rows], PLAN)
+    return _per_source(spark, [(*r[:4], *found.get(r[0], (None, None))) for r in rows], PLAN)
 
 
 def take(sized: DataFrame, planned: DataFrame, seed: int = 0) -> DataFrame:
