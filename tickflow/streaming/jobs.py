@@ -19,6 +19,7 @@ return the job's output read back as a table.
 
 from __future__ import annotations
 
+import json
 import time
 from datetime import datetime, timezone
 
@@ -34,11 +35,14 @@ from tickflow.operators import frames as FR
 from tickflow.operators import store as ST
 from tickflow.sources.tables import (
     CANDLE_COLUMNS,
+    materialize,
     read_table,
     read_table_stream,
+    table_path,
     use_utc,
     work_folder,
 )
+from tickflow.sources.log_stream import read_log_stream
 
 AVAILABLE_NOW = {"availableNow": True}
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -84,21 +88,65 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _as_log(batch: DataFrame, batch_id: int, timestamp: str, key: str | None = None) -> DataFrame:
-    """A batch with a ``value`` column as log records, so that the next job reads them in order.
+POSITIONS = "_positions"
 
-    Offsets rise from batch to batch, and a batch that is written again
-    replaces its records.
+
+def last_positions(log: DataFrame) -> dict[int, int]:
+    """The highest offset of every partition of a log."""
+    return {r[0]: r[1] for r in log.groupBy("partition").agg(F.max("offset")).collect()}
+
+
+def _next_positions(spark: SparkSession, path: str, batch_id: int, after: dict[int, int] | None) -> dict[int, int]:
+    """The next free offset of every partition before a micro-batch: what the newest earlier one recorded."""
+    fs, to_path = ST.file_system(spark, path)
+    folder, earlier = to_path(f"{path}/{POSITIONS}"), None
+    if fs.exists(to_path(f"{path}/{POSITIONS}/{batch_id - 1}.json")):
+        earlier = batch_id - 1
+    elif fs.exists(folder):
+        names = [f.getPath().getName() for f in fs.listStatus(folder)]
+        earlier = max((int(n[:-5]) for n in names if n.endswith(".json") and int(n[:-5]) < batch_id), default=None)
+    if earlier is None:
+        return {p: offset + 1 for p, offset in (after or {}).items()} or {0: 0}
+    return {int(p): n for p, n in json.loads(ST.read_text(spark, f"{path}/{POSITIONS}/{earlier}.json")).items()}
+
+
+def append_to_log(
+    batch: DataFrame, path: str, batch_id: int, timestamp: str, key: str | None = None, after: dict[int, int] | None = None
+) -> None:
+    """Append a micro-batch with a ``value`` column to the log at ``path``, so that readers can resume by offset.
+
+    Offsets follow on from the last record without gaps, in every partition
+    of the log, however many tasks and batches there are.  A batch that is
+    written again takes the same places.  ``after`` holds the last positions of an
+    older log that this one continues; a new log has one partition.  The rows are stored before they are numbered, so
+    a lost executor changes nothing.
     """
+    spark = batch.sparkSession
     key_value = F.col(key).cast("binary") if key else F.lit(None).cast("binary")
-    return batch.select(
-        *[c for c in ("source", "seq", "received_at") if c in batch.columns],
-        F.lit(0).alias("partition"),
-        (F.lit(batch_id << 43) + F.monotonically_increasing_id()).alias("offset"),
-        F.expr(timestamp).alias("timestamp"),
-        key_value.alias("key"),
-        F.col("value").cast("binary").alias("value"),
+    rows = materialize(
+        batch.select(
+            *[c for c in ("source", "seq", "received_at") if c in batch.columns],
+            F.expr(timestamp).alias("timestamp"),
+            key_value.alias("key"),
+            F.col("value").cast("binary").alias("value"),
+        )
+    )
+    ends = _next_positions(spark, path, batch_id, after)
+    places = sorted(ends)
+    starts: dict[int, tuple[int, int]] = {}
+    for task, count in rows.groupBy(F.spark_partition_id()).count().orderBy(F.spark_partition_id()).collect():
+        place = places[task % len(places)]
+        starts[task] = (place, ends[place])
+        ends[place] += count
+    tasks = range(max(starts, default=0) + 1)
+    place, start = (F.array(*[F.lit(starts.get(t, (0, 0))[i]) for t in tasks])[F.spark_partition_id()] for i in (0, 1))
+    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = rows.select(
+        *[c for c in rows.columns if c not in ("timestamp", "key", "value")],
+        place.cast("int").alias("partition"), (start + in_task).cast("bigint").alias("offset"), "timestamp", "key", "value",
     )
+    _write_batch(numbered, path, batch_id)
+    ST.write_text(spark, f"{path}/{POSITIONS}/{batch_id}.json", json.dumps(ends))
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -190,6 +238,7 @@ def run_ingest_frames(
     checkpoint: str,
     trigger: dict = AVAILABLE_NOW,
     dedup_within: str | None = None,
+    after: dict[int, int] | None = None,
 ) -> StreamingQuery:
     """Encode accepted frames into the trade log; dead-letter rejected ones.
 
@@ -197,7 +246,8 @@ def run_ingest_frames(
     deduplication state); trades the exchange repeated under another seq
     are kept.  Per micro-batch: accepted trades are encoded as proto3
     ``Trade`` messages, rejected frames keep their text, reason and field,
-    and the outcome counts of the batch are written next to them.
+    and the outcome counts of the batch are written next to them.  ``after``
+    holds the last positions of an older trade log that this one continues.
     """
     frames = frames.select("source", "seq", "received_at", "value")
     classified = FR.classify_frames(frames, keep=["source", "seq", "received_at", "value"])
@@ -212,7 +262,7 @@ def run_ingest_frames(
                 "received_at",
                 encode_trade_columns(*TRADE_COLUMNS).alias("value"),
             )
-            _write_batch(_as_log(accepted, batch_id, "received_at"), trade_log, batch_id)
+            append_to_log(accepted, trade_log, batch_id, "received_at", after=after)
             rejected = batch.where(F.col("status") == "rejected").select(
                 "source", "seq", "value", "reason", "field"
             )
@@ -245,6 +295,23 @@ def ingest_frames(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def extend_trade_log(spark: SparkSession, root: str) -> DataFrame:
+    """Captured frames appended to the existing trade log, with the place of every new record."""
+    use_utc(spark)
+    work = work_folder(spark, "extend_trade_log")
+    run_ingest_frames(
+        spark,
+        read_table_stream(spark, root, "feed_frames"),
+        f"{work}/trade_log",
+        f"{work}/dead_letter",
+        f"{work}/counts",
+        f"{work}/checkpoint",
+        after=last_positions(read_table(spark, root, "trade_log")),
+    )
+    written = "source string, seq bigint, partition int, offset bigint, value binary"
+    return _read_batches(spark, f"{work}/trade_log", written).select("source", "seq", "partition", "offset", "value")
+
+
 # --- trade log to the candle log --------------------------------------------------
 
 
@@ -292,7 +359,7 @@ def run_aggregate_trade_log(
     messages = CL.encode_candles(C.streaming_candles(trades, window=window, delay=delay))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(_as_log(batch, batch_id, "current_timestamp()", key="symbol"), candle_log, batch_id)
+        append_to_log(batch, candle_log, batch_id, "current_timestamp()", key="symbol")
 
     writer = messages.writeStream.outputMode("append").foreachBatch(write)
     return _finish(_start(writer, trigger, checkpoint), trigger)
@@ -343,7 +410,7 @@ def run_store_candle_log(
     error text).  ``counts`` takes the consumed and rejected messages of each
     batch, ``commits`` the last offset written per log partition.
 
-    A micro-batch is one write; ``read_kafka_stream`` bounds its messages.
+    A micro-batch is one write; ``read_log_stream`` and ``read_kafka_stream`` bound its messages.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = CL.decode_candle_messages(batch).persist()
@@ -403,23 +470,40 @@ def _seeded_table(spark: SparkSession, root: str, work: str) -> str:
     return path
 
 
+WRITE_ROWS = 500
+CONTINUOUS = {"processingTime": "0 seconds"}
+
+
+def _store_log(spark: SparkSession, root: str, table: str, work: str, after: dict[int, int | None] | None = None) -> DataFrame:
+    """The candle table after the candle log is read into it, from the records after ``after``, in small writes."""
+    log = read_log_stream(spark, table_path(root, "candle_log"), after, max_records=WRITE_ROWS)
+    query = run_store_candle_log(
+        spark, log, table, f"{work}/dead_letter", f"{work}/flushes", f"{work}/checkpoint",
+        trigger=CONTINUOUS, counts=f"{work}/counts", commits=f"{work}/commits",
+    )
+    drain(query)
+    return ST.read_candle_table(spark, table)
+
+
 def store_candle_log(spark: SparkSession, root: str) -> DataFrame:
-    """The candle table after streaming the whole candle log into it."""
+    """The candle table after streaming the whole candle log into it, at most 500 messages per write."""
     use_utc(spark)
     work = work_folder(spark, "store_candle_log")
-    table = _seeded_table(spark, root, work)
-    log = read_table_stream(spark, root, "candle_log")
-    run_store_candle_log(
-        spark,
-        log,
-        table,
-        f"{work}/dead_letter",
-        f"{work}/flushes",
-        f"{work}/checkpoint",
-        counts=f"{work}/counts",
-        commits=f"{work}/commits",
-    )
-    return ST.read_candle_table(spark, table)
+    return _store_log(spark, root, _seeded_table(spark, root, work), work)
+
+
+def resume_candle_writer(spark: SparkSession, root: str, table: str | None = None, work: str | None = None) -> DataFrame:
+    """The candle table after a new writer takes over from stopped ones, at the positions they committed.
+
+    Every partition of the candle log is read on from the highest offset
+    written by any of them; one without a commit from its start.  With ``table``
+    and ``work`` the live table is continued, and a restart goes on from this
+    writer's own progress.
+    """
+    use_utc(spark)
+    work = work or work_folder(spark, "resume_candle_writer")
+    commits = read_table(spark, root, "commit_log").groupBy("partition").agg(F.max("last_offset")).collect()
+    return _store_log(spark, root, table or _seeded_table(spark, root, work), work, {r[0]: r[1] for r in commits})
 
 
 # --- frames straight to the candle table --------------------------------------------
@@ -564,8 +648,7 @@ def run_candle_delivery_latency(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            messages = _as_log(CL.encode_candles(batch), batch_id, "current_timestamp()", key="symbol")
-            _write_batch(messages, candle_log, batch_id)
+            append_to_log(CL.encode_candles(batch), candle_log, batch_id, "current_timestamp()", key="symbol")
             stored_at = F.lit(datetime.now(timezone.utc))
             _write_batch(
                 batch.select(
