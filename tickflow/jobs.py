@@ -21,6 +21,9 @@ _STREAMS = [
     "ingest_frames",
     "aggregate_trade_log",
     "store_candle_log",
+    "resume_candle_writer",
+    "extend_trade_log",
+    "stream_connection_state",
     "frames_to_store",
     "candle_delivery_latency",
 ]

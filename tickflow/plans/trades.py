@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.time import floor_to, millis_to_timestamp, utc_date_of_millis
+from tickflow.operators import archive as AR
 from tickflow.operators import candles as C
 from tickflow.operators import trades as TR
 from tickflow.operators.candle_log import encode_candles
-from tickflow.sources.tables import materialize, read_table, use_utc
+from tickflow.sources.tables import materialize, read_table, use_utc, work_folder
 
 TRADE_FIELDS_FOR_CANDLES = ["symbol", "price", "quantity", "trade_time", "agg_trade_id"]
 
@@ -124,6 +125,14 @@ def late_trades(spark: SparkSession, root: str) -> DataFrame:
     return TR.late_trades(materialize(decoded))
 
 
+def archive_trades(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
+    """The typed trade history, each trade once, after archiving the trade log; a later run adds only new trades."""
+    use_utc(spark)
+    path = archive or work_folder(spark, "archive_trades")
+    AR.add_to_archive(read_table(spark, root, "trade_log"), path)
+    return AR.read_archive(spark, path)
+
+
 def missing_trades(spark: SparkSession, root: str) -> DataFrame:
     """Trades the exchange made but the log never received, as breaks in each symbol's trade ids."""
     trades = _trades(spark, root).select("symbol", "first_trade_id", "last_trade_id", "trade_time")

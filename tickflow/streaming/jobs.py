@@ -23,9 +23,9 @@ import json
 import time
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from tickflow.functions.protobuf import TRADE_COLUMNS, decode_trade_batches, encode_trade_columns
 from tickflow.functions.time import millis_to_timestamp
@@ -380,6 +380,72 @@ def aggregate_trade_log(spark: SparkSession, root: str) -> DataFrame:
     return CL.read_written_candles(written)
 
 
+# --- connection events to the state of every connection ------------------------------
+
+
+class ConnectionProcessor(StatefulProcessor):
+    """The state of one feed connection: connected, opens, since, last_seq, last_ts.
+
+    Events come in ``seq`` order; within a micro-batch they are sorted first.  An event
+    that is not newer than the last one is a copy.
+    """
+
+    def init(self, handle) -> None:
+        self.state = handle.getValueState("connection", "connected int, opens bigint, since timestamp, last_seq bigint, last_ts timestamp")
+
+    def handleInputRows(self, key, rows, timerValues):
+        events = sorted({row.seq: (row.seq, row.ts, row.event) for row in rows}.values())
+        connected, opens, since, last_seq, last_ts = self.state.get() or (0, 0, None, None, None)
+        for seq, ts, event in events:
+            if last_seq is not None and seq <= last_seq:
+                continue
+            after = {"open": 1, "close": 0}.get(event, connected)
+            since = ts if after != connected else since
+            connected, opens, last_seq, last_ts = after, opens + (event == "open"), seq, ts
+        self.state.update((connected, opens, since, last_seq, last_ts))
+        yield Row(source=key[0], connected=connected, reconnects=max(opens - 1, 0), since=since, last_seq=last_seq, last_ts=last_ts)
+
+    def close(self) -> None:
+        pass
+
+
+CONNECTIONS = "source string, connected int, reconnects bigint, since timestamp, last_seq bigint, last_ts timestamp"
+
+
+def run_connection_state(
+    spark: SparkSession, events: DataFrame, states: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
+) -> StreamingQuery:
+    """Keep the current state of every feed connection while its events arrive.
+
+    One small state per source lives in the checkpoint, so restarts and the
+    cut of the micro-batches change nothing.  Every batch writes the sources
+    it touched to ``states``; ``read_connection_states`` gives the newest of each.
+    """
+    current = (
+        events.select("source", "seq", "ts", "event")
+        .groupBy("source")
+        .transformWithState(ConnectionProcessor(), CONNECTIONS, "Update", "None")
+    )
+    writer = current.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: _write_batch(batch, states, batch_id))
+    return _finish(_start_large(spark, writer, trigger, checkpoint), trigger)
+
+
+def read_connection_states(spark: SparkSession, states: str) -> DataFrame:
+    """The newest state of every connection."""
+    columns = [c.split(" ")[0] for c in CONNECTIONS.split(", ")]
+    written = _read_batches(spark, states, CONNECTIONS)
+    newest = F.max_by(F.struct(*columns[1:]), "last_seq").alias("state")
+    return written.groupBy("source").agg(newest).select("source", "state.*")
+
+
+def stream_connection_state(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed connection as its stream of events leaves it: connected or not, since when, how often reconnected."""
+    use_utc(spark)
+    work = work_folder(spark, "stream_connection_state")
+    run_connection_state(spark, read_table_stream(spark, root, "connection_events"), f"{work}/states", f"{work}/checkpoint")
+    return read_connection_states(spark, f"{work}/states")
+
+
 # --- candle log to the candle table -----------------------------------------------
 
 FLUSH_OUT = (
