@@ -114,3 +114,26 @@ def test_live_connection_state_equals_the_replay(spark, data_dir, scratch):
         connected, since = replay.get(r.source, (0, 0, None))[:3:2]
         replay[r.source] = (r.connected, r.reconnects, r.ts if r.connected != connected else since, r.seq, r.ts)
     assert {r[0]: tuple(r[1:]) for r in got.collect()} == replay
+
+
+def test_continuous_frame_job_is_drained_and_restarted_without_loss(spark, data_dir, scratch):
+    frames = read_table(spark, str(data_dir / "sf0.001"), "feed_frames").orderBy("received_at").limit(120)
+    whole, table = f"{scratch}/whole", f"{scratch}/table"
+    for path in (whole, table):
+        ST.create_candle_table(spark, path)
+    frames.coalesce(1).write.parquet(f"{scratch}/all")
+    stream = spark.readStream.schema(frames.schema).parquet(f"{scratch}/all")
+    J.run_frames_to_store(spark, stream, whole, f"{scratch}/a", f"{scratch}/a/checkpoint")
+    times = [r[0] for r in frames.select("received_at").orderBy("received_at").collect()]
+    for piece in (F.col("received_at") <= times[60], F.col("received_at") > times[60]):
+        frames.where(piece).coalesce(1).write.mode("append").parquet(f"{scratch}/frames")
+        stream = spark.readStream.schema(frames.schema).parquet(f"{scratch}/frames")
+        both = J.run_frames_to_store(spark, stream, table, f"{scratch}/b", f"{scratch}/b/checkpoint", trigger=J.CONTINUOUS)
+        for query in both:
+            J.drain(query)
+        assert not any(query.isActive for query in both)
+    logs = [spark.read.parquet(f"{scratch}/{x}/trade_log").select("source", "seq", "value") for x in "ab"]
+    assert _rows(logs[0]) == _rows(logs[1])
+    # Frames that came late for the second piece may miss their window; none is counted twice.
+    trades = [ST.read_candle_table(spark, path).agg(F.sum("trade_count")).first()[0] or 0 for path in (whole, table)]
+    assert 0 < trades[1] <= trades[0]

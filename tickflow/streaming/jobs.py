@@ -585,14 +585,15 @@ def run_frames_to_store(
     window: str = "10 seconds",
     delay: str = "5 seconds",
     dedup_within: str | None = None,
-) -> StreamingQuery:
+) -> tuple[StreamingQuery, StreamingQuery]:
     """Parse frames, build closed candles and upsert them.
 
     Two checkpointed queries read the frames.  The first is ``run_ingest_frames``:
     trade log, rejected frames and outcome counts go to ``trade_log``,
-    ``dead_frames`` and ``frame_counts`` under ``work``.  The second, which is
-    returned, builds the candles; ``dead_candles`` and ``commits`` take the
-    rejected candles and the number of committed rows of every batch.
+    ``dead_frames`` and ``frame_counts`` under ``work``.  The second builds the
+    candles; ``dead_candles`` and ``commits`` take the rejected candles and the
+    number of committed rows of every batch.  Both are returned, to be watched and
+    drained.
 
     Frames repeated with the same (source, seq) count once; accepted
     frames are trades with event time trade_time; the watermark trails by
@@ -600,7 +601,7 @@ def run_frames_to_store(
     Candles with a NaN vwap (zero volume) go to the dead letter; the others
     are upserted into the table by micro-batch.
     """
-    run_ingest_frames(
+    ingest = run_ingest_frames(
         spark, frames, f"{work}/trade_log", f"{work}/dead_frames", f"{work}/frame_counts",
         f"{checkpoint}/frames", trigger, dedup_within=dedup_within,
     )
@@ -632,7 +633,7 @@ def run_frames_to_store(
             batch.unpersist()
 
     writer = candles.writeStream.outputMode("append").foreachBatch(write)
-    return _finish(_start_large(spark, writer, trigger, f"{checkpoint}/candles"), trigger)
+    return ingest, _finish(_start_large(spark, writer, trigger, f"{checkpoint}/candles"), trigger)
 
 
 def frames_to_store(spark: SparkSession, root: str) -> DataFrame:
