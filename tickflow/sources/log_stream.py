@@ -17,14 +17,16 @@ keeps to its own thread.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -42,7 +44,7 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
 
 
 @dataclass(frozen=True)
-class Piece(InputPartition):
+class Piece:
     """The offsets ``low`` to ``high`` that one row group holds of a partition."""
 
     path: str
@@ -132,19 +134,20 @@ class LogReader(DataSourceStreamReader):
         for partition, pieces in self.pieces.items():
             low, high = (x["next"].get(str(partition), 0) for x in (start, end))
             parts += [
-                Piece(p.path, p.row_group, partition, max(p.low, low), min(p.high, high - 1))
+                InputPartition(astuple(Piece(p.path, p.row_group, partition, max(p.low, low), min(p.high, high - 1))))
                 for p in pieces
                 if p.high >= low and p.low < high
             ]
         return parts
 
-    def read(self, partition: Piece) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        piece = Piece(*partition.value)
         system, _ = _open(self.path)
-        with system.open_input_file(partition.path) as source:
-            rows = pq.ParquetFile(source, pre_buffer=False).read_row_group(partition.row_group, columns=COLUMNS, use_threads=False)
+        with system.open_input_file(piece.path) as source:
+            rows = pq.ParquetFile(source, pre_buffer=False).read_row_group(piece.row_group, columns=COLUMNS, use_threads=False)
         offset = rows["offset"]
-        held = pc.and_(pc.greater_equal(offset, partition.low), pc.less_equal(offset, partition.high))
-        rows = rows.filter(pc.and_(held, pc.equal(rows["partition"], partition.partition))).select(COLUMNS)
+        held = pc.and_(pc.greater_equal(offset, piece.low), pc.less_equal(offset, piece.high))
+        rows = rows.filter(pc.and_(held, pc.equal(rows["partition"], piece.partition))).select(COLUMNS)
         yield from rows.cast(ARROW_SCHEMA).to_batches()
 
 
@@ -196,6 +199,8 @@ def read_log_stream(
     ordinary trigger, since ``availableNow`` takes a single batch of this source:
     ``drain`` ends it once everything is read.
     """
+    # The source travels whole: the process that plans batches may not find this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(LogSource)
     start = {str(p): offset + 1 for p, offset in (after or {}).items() if offset is not None}
     reader = spark.readStream.format(LogSource.name()).option("path", path).option("start", json.dumps(start))
