@@ -15,6 +15,7 @@ from tickflow.functions.protobuf import (
     decode_records,
     decode_trade,
     decode_trade_column,
+    encode_records,
     encode_trade,
     encode_trade_columns,
     TRADE_COLUMNS,
@@ -177,3 +178,15 @@ def test_bulk_and_single_readers_agree():
             except CorruptRecord:
                 want = (*[None] * 10, True)
             assert repr(tuple(row.values())) == repr(want)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(*[st.one_of(st.none(), s) for s in (texts, longs, texts, longs, doubles, doubles, longs, longs, longs, st.booleans())]) | trades))
+def test_bulk_writer_gives_the_same_bytes(rows):
+    kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
+    rows = [BASE, *rows, (BASE[0] * 40, *BASE[1:])]
+    columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
+    want = [None if None in r else encode_trade(r) for r in rows]
+    assert encode_records(*columns).to_pylist() == want
+    assert encode_records(*[c[1:] for c in columns]).to_pylist() == want[1:]
+    assert encode_records(*[c[:0] for c in columns]).to_pylist() == []

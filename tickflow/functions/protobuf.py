@@ -10,8 +10,8 @@ Message fields, by number::
 The image has no ``spark-protobuf`` package, so the wire format is read and
 written here, per Arrow batch: Spark ships only the columns a job needs to
 the Python worker and partitions the work like any other projection.  Reading
-goes field by field over all records of a batch at once; only unusual records
-are read one by one.
+and writing go field by field over all records of a batch at once; only unusual
+records are read one by one.
 On a cluster that has ``spark-protobuf``, ``from_protobuf`` / ``to_protobuf``
 with a descriptor file does the same in the JVM.
 
@@ -402,14 +402,73 @@ def decode_trade_batches(df, keep: list[str], value: str = "value"):
     return df.select(*columns).mapInArrow(decode, out_schema)
 
 
-def _encode_arrays(*cols: pa.Array) -> pa.Array:
-    out = []
-    for row in zip(*[c.to_pylist() for c in cols]):
-        out.append(None if any(v is None for v in row) else encode_trade(row))
-    return pa.array(out, type=pa.binary())
+def _varint_sizes(values: np.ndarray) -> np.ndarray:
+    """Bytes that each unsigned value takes as a varint."""
+    sizes = np.ones(len(values), np.int64)
+    for shift in range(7, 64, 7):
+        sizes += values >= np.uint64(1 << shift)
+    return sizes
 
 
-_encode_udf = F.arrow_udf(_encode_arrays, T.BinaryType())
+def _write_varints(out: np.ndarray, at: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> None:
+    for k in range(int(sizes.max(initial=0))):
+        rows = np.flatnonzero(sizes > k)
+        low = (values[rows] >> np.uint64(7 * k)).astype(np.uint8) & 0x7F
+        out[at[rows] + k] = low | np.where(sizes[rows] > k + 1, 0x80, 0).astype(np.uint8)
+
+
+def encode_records(*columns: pa.Array) -> pa.Array:
+    """``Trade`` messages of ten columns in ``TRADE_COLUMNS`` order; a row with a null gives null.
+
+    The lengths of all fields give every field its place in one buffer, into
+    which the fields are then written, each for all records at once.
+    """
+    n = len(columns[0])
+    if not n:
+        return pa.array([], pa.binary())
+    present = np.logical_and.reduce([c.is_valid().to_numpy(zero_copy_only=False) for c in columns])
+    fields, lengths = [], np.zeros(n, np.int64)
+    for number, (pos, wire, kind) in _FIELDS.items():
+        column, text = columns[pos], None
+        if kind == _STRING:
+            column = column.cast(pa.large_binary())
+            edges = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + n + 1]
+            text, values = (column.buffers()[2], edges), np.diff(edges).view(np.uint64)
+        elif kind == _BOOL:
+            values = column.fill_null(False).to_numpy(zero_copy_only=False).astype(np.uint64)
+        else:
+            values = column.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)
+        rows = np.flatnonzero(present & (values != 0))
+        values = values[rows]
+        sizes = np.full(len(rows), 8) if kind == _DOUBLE else _varint_sizes(values)
+        fields.append((number << 3 | wire, kind, rows, values, sizes, text))
+        lengths[rows] += 1 + sizes + (values.view(np.int64) if text else 0)
+
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    out, place = np.empty(offsets[-1], np.uint8), offsets[:-1].copy()
+    for tag, kind, rows, values, sizes, text in fields:
+        at = place[rows]
+        out[at] = tag
+        at += 1
+        if kind == _DOUBLE:
+            out[at[:, None] + np.arange(8)] = values.astype("<u8").view(np.uint8).reshape(-1, 8)
+        else:
+            _write_varints(out, at, values, sizes)
+        at += sizes
+        if text and len(rows):
+            data, edges = text
+            size = values.view(np.int64)
+            within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+            out[np.repeat(at, size) + within] = np.frombuffer(data, np.uint8)[np.repeat(edges[rows], size) + within]
+            at += size
+        place[rows] = at
+    messages = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), n, [pa.array(present).buffers()[1], pa.py_buffer(offsets), pa.py_buffer(out)]
+    )
+    return messages.cast(pa.binary())
+
+
+_encode_udf = F.arrow_udf(encode_records, T.BinaryType())
 
 
 def encode_trade_columns(*cols: Column | str) -> Column:
