@@ -24,6 +24,8 @@ _STREAMS = [
     "resume_candle_writer",
     "extend_trade_log",
     "stream_connection_state",
+    "candle_stream_losses",
+    "stream_counter_rate",
     "frames_to_store",
     "candle_delivery_latency",
 ]

@@ -7,7 +7,7 @@ Arrow batch (``mapInArrow``) on the columns a job needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.protobuf import decode_trade_batches
@@ -15,6 +15,16 @@ from tickflow.functions.time import floor_to, millis_to_timestamp
 from tickflow.operators.sequence import scan
 
 LOG_ORDER = ["timestamp", "partition", "offset"]
+# Epoch milliseconds of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def usable_time(millis: str) -> Column:
+    """A trade time in epoch milliseconds, null outside the years 1 to 9999.
+
+    One record with a time far ahead would close every window of a stream.
+    """
+    return F.when(F.col(millis).between(FIRST_MS, LAST_MS), F.col(millis))
 
 
 def decode_records(log: DataFrame, keep: list[str] | None = None) -> DataFrame:

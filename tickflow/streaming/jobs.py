@@ -32,7 +32,11 @@ from tickflow.functions.time import millis_to_timestamp
 from tickflow.operators import candle_log as CL
 from tickflow.operators import candles as C
 from tickflow.operators import frames as FR
+from tickflow.operators import losses as LO
+from tickflow.operators import metrics as M
 from tickflow.operators import store as ST
+from tickflow.operators.trades import usable_time
+from tickflow.plans import health
 from tickflow.sources.tables import (
     CANDLE_COLUMNS,
     materialize,
@@ -318,11 +322,11 @@ def extend_trade_log(spark: SparkSession, root: str) -> DataFrame:
 def _stream_trades(trade_log: DataFrame) -> DataFrame:
     """Decoded trades of a trade-log stream with event time.
 
-    Corrupt records, and trades whose time no timestamp holds, are skipped and
+    Corrupt records, and trades with a time outside the years 1 to 9999, are skipped and
     counted by the observed metric ``trade_log``.
     """
     decoded = decode_trade_batches(trade_log, ["timestamp", "partition", "offset"])
-    decoded = decoded.withColumn("rowtime", millis_to_timestamp("trade_time")).observe(
+    decoded = decoded.withColumn("rowtime", millis_to_timestamp(usable_time("trade_time"))).observe(
         "trade_log",
         F.count_if("corrupt").alias("corrupt"),
         F.count_if(~F.col("corrupt") & F.col("rowtime").isNull()).alias("untimed"),
@@ -347,6 +351,7 @@ def run_aggregate_trade_log(
     trigger: dict = AVAILABLE_NOW,
     window: str = "10 seconds",
     delay: str = "5 seconds",
+    losses: str | None = None,
 ) -> StreamingQuery:
     """Emit each closed candle once to the candle log.
 
@@ -354,14 +359,30 @@ def run_aggregate_trade_log(
     trade_time read so far by ``delay``; a window's candle is appended once
     the watermark passes its end.  Open and close follow log order.  The
     state of open windows lives in the checkpoint, so a restart loses none.
+
+    ``losses`` takes the counts that account for every record read
+    (``operators.losses``).  They are written with the candles of the same
+    micro-batch, so a restart neither loses nor repeats any; the records are
+    decoded a second time for them.
     """
-    trades = _stream_trades(trade_log)
-    messages = CL.encode_candles(C.streaming_candles(trades, window=window, delay=delay))
+    candles = C.streaming_candles(_stream_trades(trade_log), window=window, delay=delay)
+    columns = candles.columns
+    if losses:
+        candles = candles.unionByName(LO.tally_records(trade_log, window), allowMissingColumns=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_to_log(batch, candle_log, batch_id, "current_timestamp()", key="symbol")
+        if not losses:
+            append_to_log(CL.encode_candles(batch), candle_log, batch_id, "current_timestamp()", key="symbol")
+            return
+        batch = batch.persist()
+        try:
+            closed = batch.where("fate is null").select(*columns)
+            append_to_log(CL.encode_candles(closed), candle_log, batch_id, "current_timestamp()", key="symbol")
+            _write_batch(LO.batch_tallies(batch.where("fate is not null"), closed), losses, batch_id)
+        finally:
+            batch.unpersist()
 
-    writer = messages.writeStream.outputMode("append").foreachBatch(write)
+    writer = candles.writeStream.outputMode("append").foreachBatch(write)
     return _finish(_start(writer, trigger, checkpoint), trigger)
 
 
@@ -380,6 +401,48 @@ def aggregate_trade_log(spark: SparkSession, root: str) -> DataFrame:
     return CL.read_written_candles(written)
 
 
+def candle_stream_losses(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every trade-log record the candle stream read: emitted, open, late, corrupt or untimed."""
+    use_utc(spark)
+    work = work_folder(spark, "candle_stream_losses")
+    log = read_table_stream(spark, root, "trade_log")
+    run_aggregate_trade_log(spark, log, f"{work}/candle_log", f"{work}/checkpoint", losses=f"{work}/losses")
+    return read_stream_losses(spark, f"{work}/losses")
+
+
+def read_stream_losses(spark: SparkSession, losses: str) -> DataFrame:
+    """The fates of all records that the stream has read so far."""
+    return LO.record_fates(_read_batches(spark, losses, f"{LO.TALLY}, batch_id bigint"))
+
+
+# --- metric samples to counter rates ---------------------------------------------------
+
+RATES = "metric string, job string, service string, instance string, le string, ts timestamp, rate double"
+
+
+def run_counter_rates(
+    spark: SparkSession, samples: DataFrame, rates: str, checkpoint: str, trigger: dict = AVAILABLE_NOW, delay: str = "10 seconds"
+) -> StreamingQuery:
+    """Write the one-minute rate of every counter at every full minute, soon after the minute has ended.
+
+    Samples may come up to ``delay`` out of order.  Those of open minutes live
+    in the checkpoint, so restarts and the cut of the micro-batches change nothing.
+    """
+    counters = samples.where(M.ends_with_any("metric", M.COUNTER_SUFFIXES))
+    writer = M.streaming_counter_rates(counters, delay=delay).writeStream.outputMode("append")
+    writer = writer.foreachBatch(lambda batch, batch_id: _write_batch(batch, rates, batch_id))
+    return _finish(_start_large(spark, writer, trigger, checkpoint), trigger)
+
+
+def stream_counter_rate(spark: SparkSession, root: str) -> DataFrame:
+    """One-minute rate of every counter series at one-minute steps, computed while the samples arrive."""
+    use_utc(spark)
+    work = work_folder(spark, "stream_counter_rate")
+    run_counter_rates(spark, read_table_stream(spark, root, "metric_samples"), f"{work}/rates", f"{work}/checkpoint")
+    steps = F.col("ts").between(F.lit(health.RATE_START), F.lit(health.AXIS_END))
+    return _read_batches(spark, f"{work}/rates", RATES).where(steps).select("metric", "instance", "ts", "rate")
+
+
 # --- connection events to the state of every connection ------------------------------
 
 
