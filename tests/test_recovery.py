@@ -104,7 +104,7 @@ def test_crash_before_publishing_loses_nothing(spark, scratch, monkeypatch):
         raise OSError(reason)
 
     with monkeypatch.context() as m:
-        m.setattr(ST, "_publish", broken)
+        m.setattr(ST, "publish_state", broken)
         with pytest.raises(Exception):
             run()
     assert [r.symbol for r in ST.read_candle_table(spark, table).collect()] == ["OLD"]

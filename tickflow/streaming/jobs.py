@@ -243,6 +243,7 @@ def run_ingest_frames(
     trigger: dict = AVAILABLE_NOW,
     dedup_within: str | None = None,
     after: dict[int, int] | None = None,
+    by_arrival: bool = False,
 ) -> StreamingQuery:
     """Encode accepted frames into the trade log; dead-letter rejected ones.
 
@@ -252,6 +253,8 @@ def run_ingest_frames(
     ``Trade`` messages, rejected frames keep their text, reason and field,
     and the outcome counts of the batch are written next to them.  ``after``
     holds the last positions of an older trade log that this one continues.
+    With ``by_arrival`` the offsets of a micro-batch follow (received_at, source, seq),
+    at the cost of a sort.
     """
     frames = frames.select("source", "seq", "received_at", "value")
     classified = FR.classify_frames(frames, keep=["source", "seq", "received_at", "value"])
@@ -260,7 +263,10 @@ def run_ingest_frames(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            accepted = batch.where(F.col("status") == "accepted").select(
+            accepted = batch.where(F.col("status") == "accepted")
+            if by_arrival:
+                accepted = accepted.orderBy("received_at", "source", "seq")
+            accepted = accepted.select(
                 "source",
                 "seq",
                 "received_at",
@@ -651,12 +657,12 @@ def run_frames_to_store(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Parse frames, build closed candles and upsert them.
 
-    Two checkpointed queries read the frames.  The first is ``run_ingest_frames``:
+    Two checkpointed queries share the work.  The first is ``run_ingest_frames``:
     trade log, rejected frames and outcome counts go to ``trade_log``,
-    ``dead_frames`` and ``frame_counts`` under ``work``.  The second builds the
-    candles; ``dead_candles`` and ``commits`` take the rejected candles and the
-    number of committed rows of every batch.  Both are returned, to be watched and
-    drained.
+    ``dead_frames`` and ``frame_counts`` under ``work``.  The second reads that
+    trade log on from its own position and builds the candles; ``dead_candles``
+    and ``commits`` take the rejected candles and the number of committed rows of
+    every batch.  Both are returned, to be watched and drained in this order.
 
     Frames repeated with the same (source, seq) count once; accepted
     frames are trades with event time trade_time; the watermark trails by
@@ -666,25 +672,10 @@ def run_frames_to_store(
     """
     ingest = run_ingest_frames(
         spark, frames, f"{work}/trade_log", f"{work}/dead_frames", f"{work}/frame_counts",
-        f"{checkpoint}/frames", trigger, dedup_within=dedup_within,
-    )
-    frames = frames.select("source", "seq", "received_at", "value")
-    classified = FR.classify_frames(frames, keep=["source", "seq", "received_at", "value"])
-    accepted = classified.where(F.col("status") == "accepted")
-    distinct = _distinct_frames_stream(accepted, dedup_within, accepted.columns)
-    trades = distinct.select(
-        "source",
-        "seq",
-        "received_at",
-        "symbol",
-        "price",
-        "quantity",
-        "trade_time",
-        millis_to_timestamp("trade_time").alias("rowtime"),
-    ).where(F.col("rowtime").isNotNull())
-    candles = C.streaming_candles(
-        trades, window=window, delay=delay, order_by=("received_at", "source", "seq")
+        f"{checkpoint}/frames", trigger, dedup_within=dedup_within, by_arrival=True,
     )
+    trades = _stream_trades(read_log_stream(spark, f"{work}/trade_log"))
+    candles = C.streaming_candles(trades, window=window, delay=delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -696,7 +687,11 @@ def run_frames_to_store(
             batch.unpersist()
 
     writer = candles.writeStream.outputMode("append").foreachBatch(write)
-    return ingest, _finish(_start_large(spark, writer, trigger, f"{checkpoint}/candles"), trigger)
+    bounded = trigger.get("availableNow") or trigger.get("once")
+    stored = _start_large(spark, writer, CONTINUOUS if bounded else trigger, f"{checkpoint}/candles")
+    if bounded:  # the ordinary trigger also runs the last batch, which closes windows
+        drain(stored)
+    return ingest, stored
 
 
 def frames_to_store(spark: SparkSession, root: str) -> DataFrame:
