@@ -72,3 +72,12 @@ def test_reads_a_single_file(spark, data_dir):
     query = stream.writeStream.foreachBatch(lambda b, _: total.append(b.agg(F.count("*")).first()[0])).start()
     drain(query)
     assert sum(total) == spark.read.parquet(path).count() and max(total) <= 40
+
+
+def test_reads_a_store_that_only_spark_opens(spark, scratch):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.logs.link./in", f"file://{scratch}")
+    _append(spark, f"{scratch}/log", [(p, o) for p in (0, 1, 2) for o in range(10)])
+    got = _run(read_log_stream(spark, "viewfs://logs/in/log", {0: 7, 1: None, 2: 9}, max_records=4), f"{scratch}/checkpoint")
+    assert sorted(r for b in got for r in b) == [(0, 8), (0, 9)] + [(1, o) for o in range(10)]
+    everything = _run(read_log_stream(spark, "viewfs://logs/in/log"), f"{scratch}/other")
+    assert sum(map(len, everything)) == 30

@@ -137,3 +137,21 @@ def test_continuous_frame_job_is_drained_and_restarted_without_loss(spark, data_
     # Frames that came late for the second piece may miss their window; none is counted twice.
     trades = [ST.read_candle_table(spark, path).agg(F.sum("trade_count")).first()[0] or 0 for path in (whole, table)]
     assert 0 < trades[1] <= trades[0]
+
+
+def test_small_writes_run_side_by_side(spark, scratch):
+    # Made-up candle messages: 1,700 windows over two days.
+    text = (
+        "to_json(named_struct('symbol', 'S', 'window_start', date_format(at, 'yyyy-MM-dd HH:mm:ss'), 'window_end', "
+        "date_format(at + interval 10 seconds, 'yyyy-MM-dd HH:mm:ss'), 'vwap', 1.5D, 'volume', 1.0D, 'trade_count', 1, "
+        "'open', 1.0D, 'high', 2.0D, 'low', 1.0D, 'close', 2.0D))"
+    )
+    log = spark.range(1700).withColumn("at", F.expr("timestamp'2024-05-06 21:00:00' + make_interval(0,0,0,0,0,0,10 * id)"))
+    log.selectExpr("0 partition", "id offset", "at timestamp", "cast(null as binary) key", f"cast({text} as binary) value").write.parquet(f"{scratch}/candle_log.parquet")
+    table, work = f"{scratch}/table", f"{scratch}/work"
+    ST.create_candle_table(spark, table)
+    assert J._store_log(spark, str(scratch), table, work).count() == 1700
+    flushes = spark.read.parquet(f"{work}/flushes").collect()
+    assert len({r.batch_id for r in flushes}) == 1
+    assert max(r.row_count for r in flushes) <= 500 and sum(r.row_count for r in flushes) == 1700
+    assert len({r.batch_seq for r in flushes}) == len(flushes) and all(r.ok and r.duration_s > 0 for r in flushes)

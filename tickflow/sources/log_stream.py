@@ -11,7 +11,8 @@ the statistics of their row groups where these tell enough.
 
 The driver plans, the executors read, both through Arrow's file systems.  Both
 run in forked Python workers, where Arrow's thread pools do not work, so every read
-keeps to its own thread.
+keeps to its own thread.  A log in a store that Arrow cannot open is streamed by Spark's
+own reader, file by file.
 """
 
 from __future__ import annotations
@@ -28,8 +29,11 @@ import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from tickflow.sources.tables import MESSAGE_LOG, read_file_stream
+
 COLUMNS = ["partition", "offset", "timestamp", "key", "value"]
 SCHEMA = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
 
@@ -43,6 +47,14 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), path.removeprefix("file:")
 
 
+def _arrow_opens(path: str) -> bool:
+    try:
+        _open(path)
+    except (OSError, pa.ArrowInvalid):
+        return False
+    return True
+
+
 @dataclass(frozen=True)
 class Piece:
     """The offsets ``low`` to ``high`` that one row group holds of a partition."""
@@ -198,11 +210,17 @@ def read_log_stream(
     ``max_records`` no micro-batch holds more records.  Such a stream runs on the
     ordinary trigger, since ``availableNow`` takes a single batch of this source:
     ``drain`` ends it once everything is read.
+
+    In a store that only Spark can open, a micro-batch takes all new files whole,
+    whatever ``max_records`` says, and ``after`` applies to every run.
     """
+    start = {str(p): offset + 1 for p, offset in (after or {}).items() if offset is not None}
+    if not _arrow_opens(path):
+        first = F.coalesce(*[F.when(F.col("partition") == int(p), F.lit(n)) for p, n in start.items()], F.col("offset"))
+        return read_file_stream(spark, path, MESSAGE_LOG).select(*COLUMNS).where(F.col("offset") >= first)
     # The source travels whole: the process that plans batches may not find this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(LogSource)
-    start = {str(p): offset + 1 for p, offset in (after or {}).items() if offset is not None}
     reader = spark.readStream.format(LogSource.name()).option("path", path).option("start", json.dumps(start))
     if max_records:
         reader = reader.option("max_records", str(max_records))

@@ -521,6 +521,8 @@ FLUSH_OUT = (
     "sink string, batch_seq bigint, ts timestamp, row_count bigint, "
     "duration_s double, ok boolean, error string"
 )
+# Flush numbers that each micro-batch has for its writes, where it may have several.
+FLUSH_NUMBERS = 1_000_000
 
 
 def run_store_candle_log(
@@ -534,6 +536,7 @@ def run_store_candle_log(
     sink: str = "tickflow-store",
     counts: str | None = None,
     commits: str | None = None,
+    write_rows: int | None = None,
 ) -> StreamingQuery:
     """Validate candle messages and upsert the newest per key into the table.
 
@@ -546,11 +549,14 @@ def run_store_candle_log(
     batch, ``commits`` the last offset written per log partition.
 
     A micro-batch is one write; ``read_log_stream`` and ``read_kafka_stream`` bound its messages.
+    With ``write_rows`` it is as many writes as keep each to that many rows.  They run side by
+    side and become visible together; every one has its own flush record, whose duration
+    ends when its rows are visible.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = CL.decode_candle_messages(batch).persist()
         started = time.monotonic()
-        ok, error, rows = True, None, 0
+        ok, error, writes = True, None, []
         try:
             _write_batch(
                 CL.rejected_candles(decoded).select(
@@ -570,7 +576,7 @@ def run_store_candle_log(
                 )
             accepted = CL.accepted_candles(decoded).select("partition", "offset", *CANDLE_COLUMNS)
             winners = CL.latest_per_key(accepted, count_versions=False)
-            rows = ST.upsert_candle_table(spark, winners, table)
+            writes = ST.upsert_in_writes(spark, winners, table, write_rows)
             if commits:
                 _write_batch(
                     decoded.groupBy("partition").agg(F.max("offset").alias("last_offset")).select(
@@ -587,12 +593,13 @@ def run_store_candle_log(
             ok, error = False, str(exc)
             raise
         finally:
-            record = spark.createDataFrame(
-                [(sink, batch_id, datetime.now(timezone.utc), rows, time.monotonic() - started, ok, error)],
-                FLUSH_OUT,
+            first = batch_id * FLUSH_NUMBERS if write_rows else batch_id
+            ended, duration = datetime.now(timezone.utc), time.monotonic() - started
+            records = spark.createDataFrame(
+                [(sink, first + k, ended, rows, duration, ok, error) for k, rows in enumerate(writes or [0])], FLUSH_OUT
             )
             # Appended, so that a retry keeps the record of the failure before it.
-            record.write.mode("append").parquet(f"{flushes}/batch_id={batch_id}")
+            records.coalesce(1).write.mode("append").parquet(f"{flushes}/batch_id={batch_id}")
             decoded.unpersist()
 
     writer = candle_log.writeStream.foreachBatch(write)
@@ -606,22 +613,24 @@ def _seeded_table(spark: SparkSession, root: str, work: str) -> str:
 
 
 WRITE_ROWS = 500
+# Full writes that a micro-batch has messages for.  They run side by side, so this bounds what a restart repeats.
+BATCH_WRITES = 1000
 CONTINUOUS = {"processingTime": "0 seconds"}
 
 
 def _store_log(spark: SparkSession, root: str, table: str, work: str, after: dict[int, int | None] | None = None) -> DataFrame:
     """The candle table after the candle log is read into it, from the records after ``after``, in small writes."""
-    log = read_log_stream(spark, table_path(root, "candle_log"), after, max_records=WRITE_ROWS)
+    log = read_log_stream(spark, table_path(root, "candle_log"), after, max_records=WRITE_ROWS * BATCH_WRITES)
     query = run_store_candle_log(
         spark, log, table, f"{work}/dead_letter", f"{work}/flushes", f"{work}/checkpoint",
-        trigger=CONTINUOUS, counts=f"{work}/counts", commits=f"{work}/commits",
+        trigger=CONTINUOUS, counts=f"{work}/counts", commits=f"{work}/commits", write_rows=WRITE_ROWS,
     )
     drain(query)
     return ST.read_candle_table(spark, table)
 
 
 def store_candle_log(spark: SparkSession, root: str) -> DataFrame:
-    """The candle table after streaming the whole candle log into it, at most 500 messages per write."""
+    """The candle table after streaming the whole candle log into it, at most 500 rows per write."""
     use_utc(spark)
     work = work_folder(spark, "store_candle_log")
     return _store_log(spark, root, _seeded_table(spark, root, work), work)
